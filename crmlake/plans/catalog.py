@@ -156,3 +156,51 @@ def catalog_options_flat(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("o.display_order").alias("display_order"),
         F.col("o.hidden").alias("hidden"),
     ).distinct()
+
+
+# --- reference SQL ------------------------------------------------------------
+
+_SCOPE = """
+scope AS (
+  SELECT d.*, NULL AS custom_object_name FROM property_definitions d
+  WHERE d.object_type IN ('contacts', 'deals')
+  UNION ALL
+  SELECT d.*, s.name AS custom_object_name FROM property_definitions d
+  JOIN object_schemas s ON s.object_type_id = d.object_type
+  WHERE d.object_type NOT IN ('contacts', 'deals')
+)"""
+
+# The property catalog rows in output order of columns.
+PROPERTY_CATALOG_SQL = "WITH" + _SCOPE + """
+SELECT object_type, referenced_object_type, name AS property_name, label, type, display_order,
+       field_type, group_name, description, hidden, form_field, calculated, calculation_formula,
+       has_unique_value, created_at, created_user_id, updated_at, updated_user_id,
+       external_options, hubspot_defined, archived, archived_at, show_currency_symbol,
+       created_at IS NOT NULL AS is_custom, CAST(custom_object_name AS VARCHAR) AS custom_object_name
+FROM scope"""
+
+# Row and column count of the catalog.
+CATALOG_SHAPE_SQL = "WITH" + _SCOPE + """
+SELECT CAST(count(*) AS BIGINT) AS row_count, CAST(25 AS INTEGER) AS column_count FROM scope"""
+
+# Per object type counts of distinct catalog properties.
+CATALOG_SUMMARY_SQL = "WITH" + _SCOPE + """,
+one AS (SELECT object_type, name, any_value(custom_object_name) AS custom_object_name,
+               bool_or(created_at IS NOT NULL) AS is_custom, bool_or(coalesce(calculated, false)) AS calculated,
+               bool_or(coalesce(hidden, false)) AS hidden, bool_or(type = 'enumeration') AS enumeration,
+               bool_or(coalesce(archived, false)) AS archived
+        FROM scope GROUP BY object_type, name)
+SELECT object_type, CAST(any_value(custom_object_name) AS VARCHAR) AS custom_object_name,
+       CAST(count(*) AS BIGINT) AS properties,
+       CAST(count(*) FILTER (WHERE is_custom) AS BIGINT) AS custom,
+       CAST(count(*) FILTER (WHERE calculated) AS BIGINT) AS calculated,
+       CAST(count(*) FILTER (WHERE hidden) AS BIGINT) AS hidden,
+       CAST(count(*) FILTER (WHERE enumeration) AS BIGINT) AS enumerations,
+       CAST(count(*) FILTER (WHERE archived) AS BIGINT) AS archived
+FROM one GROUP BY object_type"""
+
+# Distinct options of the catalog's properties.
+CATALOG_OPTIONS_FLAT_SQL = "WITH" + _SCOPE + """
+SELECT DISTINCT object_type, name AS property_name, o.value AS option_value,
+       o.label AS option_label, o.display_order AS display_order, o.hidden AS hidden
+FROM (SELECT object_type, name, unnest(options) AS o FROM scope)"""

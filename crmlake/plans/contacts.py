@@ -13,6 +13,7 @@ from crmlake.functions import email_domain, email_key, phone_key, strip_ws
 from crmlake.operators.components import connected_components
 from crmlake.operators.latest import pick_per_key
 from crmlake.operators.neighbors import with_neighbors
+from crmlake.plans import sqlparts as sql
 from crmlake.plans.common import contact_records, current_contacts
 from crmlake.schemas import CONTACT_PROPERTIES, CONTACTS_TABLE
 from crmlake.session import work_dir
@@ -185,3 +186,50 @@ __all__ = [
     "extract_contacts",
     "marketable_contacts_by_company",
 ]
+
+
+# --- reference SQL ------------------------------------------------------------
+
+# Every non-archived contact record of the usable pages.
+CONTACTS_EXTRACT_SQL = "WITH" + sql.CONTACT_RECORDS + f"""
+SELECT id, firstname, lastname, email, phone, company, hs_marketable_status,
+       {sql.iso_ts('created_text')} AS created_at, {sql.iso_ts('updated_text')} AS updated_at
+FROM crec WHERE archived IS DISTINCT FROM true"""
+
+# The newest version of every contact.
+CONTACTS_SYNC_SQL = "WITH" + sql.CURRENT_CONTACTS + """
+SELECT id, firstname, lastname, email, phone, company, hs_marketable_status, archived,
+       ct AS created_at, ut AS updated_at
+FROM ccur"""
+
+_EMAIL_KEY = f"lower({sql.strip('email')})"
+
+# Email keys shared by two or more current contacts.
+CONTACT_DUPLICATES_BY_EMAIL_SQL = "WITH" + sql.CURRENT_CONTACTS + f"""
+SELECT k AS email_key, CAST(count(*) AS BIGINT) AS contacts, list_sort(list(id)) AS contact_ids
+FROM (SELECT id, {_EMAIL_KEY} AS k FROM ccur WHERE archived IS DISTINCT FROM true)
+WHERE k IS NOT NULL AND length(k) > 0 AND contains(k, '@')
+GROUP BY k HAVING count(*) >= 2"""
+
+# Current and marketable contacts per loosely matched company.
+MARKETABLE_CONTACTS_BY_COMPANY_SQL = "WITH" + sql.CURRENT_CONTACTS + f"""
+SELECT CASE WHEN length(k) > 0 THEN k END AS company_key, CAST(count(*) AS BIGINT) AS contacts,
+       CAST(count(*) FILTER (WHERE lower({sql.strip('hs_marketable_status')}) = 'true') AS BIGINT) AS marketable
+FROM (SELECT *, lower({sql.strip('company')}) AS k FROM ccur WHERE archived IS DISTINCT FROM true)
+GROUP BY 1"""
+
+# Changes of tracked contact fields between consecutive versions.
+CONTACT_FIELD_CHANGES_SQL = "WITH" + sql.CONTACT_RECORDS + f""",
+v AS (SELECT * FROM (SELECT *, {sql.iso_ts('updated_text')} AS ut,
+        row_number() OVER (PARTITION BY id, {sql.iso_ts('updated_text')} ORDER BY page_id, pos) AS rn
+      FROM crec) WHERE rn = 1 AND ut IS NOT NULL),
+p AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ut) AS k,
+             lag(email) OVER w AS p_email, lag(phone) OVER w AS p_phone,
+             lag(company) OVER w AS p_company, lag(hs_marketable_status) OVER w AS p_status
+      FROM v WINDOW w AS (PARTITION BY id ORDER BY ut))
+SELECT id, 'email' AS field, ut AS updated_at, p_email AS old_value, email AS new_value
+FROM p WHERE k > 1 AND p_email IS DISTINCT FROM email
+UNION ALL SELECT id, 'phone', ut, p_phone, phone FROM p WHERE k > 1 AND p_phone IS DISTINCT FROM phone
+UNION ALL SELECT id, 'company', ut, p_company, company FROM p WHERE k > 1 AND p_company IS DISTINCT FROM company
+UNION ALL SELECT id, 'hs_marketable_status', ut, p_status, hs_marketable_status FROM p
+WHERE k > 1 AND p_status IS DISTINCT FROM hs_marketable_status"""

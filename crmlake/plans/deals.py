@@ -14,6 +14,7 @@ from crmlake.functions import parse_amount, parse_iso_timestamp, utc_date
 from crmlake.operators.latest import latest_per_key, pick_per_key
 from crmlake.operators.merge import change_set, outcome_counts, upsert
 from crmlake.operators.shape import conform, discover_keys, flatten_properties
+from crmlake.plans import sqlparts as sql
 from crmlake.plans.common import ARRIVAL, contact_records, non_blank_id
 from crmlake.schemas import (
     DEAL_DEFAULT_PROPERTIES,
@@ -263,3 +264,92 @@ def flatten_discovered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = discover_keys(records)
     base = records.select(*ARRIVAL, "id", "archived", "created_at", "updated_at", "properties")
     return flatten_properties(base, keys, prefix="", keep_map=False)
+
+
+# --- reference SQL ------------------------------------------------------------
+
+_MERGE_CTES = f"""
+src AS (
+  SELECT id, dealname, amount, pipeline, updated_at FROM (
+    SELECT id, {sql.prop('dealname')} AS dealname, {sql.amount(sql.prop('amount'))} AS amount,
+           {sql.prop('pipeline')} AS pipeline, updated_at,
+           row_number() OVER (PARTITION BY id
+             ORDER BY updated_at DESC NULLS LAST, run_id, page_no, pos) AS rn
+    FROM deal_records
+    WHERE NOT archived AND id IS NOT NULL AND length({sql.strip('id')}) > 0)
+  WHERE rn = 1
+),
+m AS (
+  SELECT coalesce(s.id, t.id) AS id,
+    CASE WHEN t.id IS NULL THEN 'insert'
+         WHEN s.id IS NULL THEN 'target_only'
+         WHEN s.updated_at IS NOT NULL AND t.updated_at IS NOT NULL
+              AND s.updated_at > t.updated_at THEN 'update'
+         ELSE 'kept' END AS outcome,
+    s.dealname AS s_dealname, s.amount AS s_amount, s.pipeline AS s_pipeline,
+    s.updated_at AS s_updated_at,
+    t.dealname AS t_dealname, t.amount AS t_amount, t.pipeline AS t_pipeline,
+    t.updated_at AS t_updated_at
+  FROM src s FULL OUTER JOIN {{target}} t ON s.id = t.id
+)"""
+
+_MERGED_COLUMNS = ",\n".join(
+    f"  CASE WHEN outcome IN ('insert', 'update') THEN s_{c} ELSE t_{c} END AS {c}"
+    for c in ("dealname", "amount", "pipeline", "updated_at")
+)
+
+# The current deals table after the full load.
+DEALS_SYNC_SQL = (
+    "WITH" + _MERGE_CTES.replace("{target}", "deals_current")
+    + "\nSELECT id,\n" + _MERGED_COLUMNS + "\nFROM m"
+)
+
+# The current deals table rebuilt from the records alone.
+DEALS_REBUILD_SQL = (
+    "WITH" + _MERGE_CTES.replace("{target}", "(SELECT * FROM deals_current WHERE false)")
+    + "\nSELECT id,\n" + _MERGED_COLUMNS + "\nFROM m"
+)
+
+# The rows the full load inserts or updates, with the values written.
+MERGE_CHANGE_SET_SQL = (
+    "WITH" + _MERGE_CTES.replace("{target}", "deals_current")
+    + """
+SELECT id, outcome AS action, s_dealname AS dealname, s_amount AS amount,
+       s_pipeline AS pipeline, s_updated_at AS updated_at
+FROM m WHERE outcome IN ('insert', 'update')"""
+)
+
+# Number of ids per merge outcome, all four outcomes present.
+MERGE_OUTCOME_COUNTS_SQL = (
+    "WITH" + _MERGE_CTES.replace("{target}", "deals_current")
+    + """
+SELECT o.label AS outcome, CAST(count(m.id) AS BIGINT) AS ids
+FROM (VALUES ('insert', 'inserted'), ('update', 'updated'), ('kept', 'kept'),
+             ('target_only', 'target_only')) o(code, label)
+LEFT JOIN m ON m.outcome = o.code
+GROUP BY o.label"""
+)
+
+# The first five non-archived deliveries in arrival order.
+PREVIEW_HEAD_SQL = f"""
+SELECT run_id, page_no, pos, id, updated_at, {sql.prop('dealname')} AS dealname,
+       {sql.prop('amount')} AS amount, {sql.prop('dealstage')} AS dealstage
+FROM deal_records WHERE NOT archived
+ORDER BY run_id, page_no, pos LIMIT 5"""
+
+# Non-archived records delivered per object type.
+COUNT_RECORDS_SQL = (
+    "WITH" + sql.CONTACT_RECORDS
+    + """
+SELECT 'deals' AS object_type, CAST(count(*) AS BIGINT) AS records
+FROM deal_records WHERE NOT archived
+UNION ALL
+SELECT 'contacts', CAST(count(*) AS BIGINT) FROM crec WHERE archived IS DISTINCT FROM true"""
+)
+
+# UTC dates of creation and version of every delivered record.
+DEAL_DATES_SQL = """
+SELECT run_id, page_no, pos, id,
+       CAST(timezone('UTC', created_at) AS DATE) AS created_date,
+       CAST(timezone('UTC', updated_at) AS DATE) AS updated_date
+FROM deal_records"""

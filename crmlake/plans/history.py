@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from crmlake.operators.latest import newest_version_order, pick_per_key
 from crmlake.operators.neighbors import with_neighbors
+from crmlake.plans import sqlparts as sql
 from crmlake.plans.common import deal_versions, with_deal_fields
 from crmlake.session import work_dir
 from crmlake.sinks.files import publish_snapshot
@@ -125,11 +126,14 @@ def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     reached = versions.groupBy("pipeline", "dealstage").agg(F.countDistinct("id").alias("deals"))
     newest = pick_per_key(versions, ["id"], [F.col("updated_at")], ["pipeline", "dealstage"])
     now = newest.groupBy("pipeline", "dealstage").agg(F.count(F.lit(1)).alias("current_deals"))
-    return reached.join(now, ["pipeline", "dealstage"], "left").select(
-        "pipeline",
-        "dealstage",
-        "deals",
-        F.coalesce(F.col("current_deals"), F.lit(0)).cast("bigint").alias("current_deals"),
+    on = reached["pipeline"].eqNullSafe(now["pipeline"]) & reached["dealstage"].eqNullSafe(
+        now["dealstage"]
+    )
+    return reached.join(now, on, "left").select(
+        reached["pipeline"],
+        reached["dealstage"],
+        reached["deals"],
+        F.coalesce(now["current_deals"], F.lit(0)).cast("bigint").alias("current_deals"),
     )
 
 
@@ -152,3 +156,75 @@ def deals_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT
         "id", "dealname", "dealstage", "pipeline",
         F.col("amount_value").alias("amount"), "archived", "updated_at",
     )
+
+
+# --- reference SQL ------------------------------------------------------------
+
+_VER = "WITH" + sql.VERSIONS
+
+# One row per deal version with its validity interval.
+DEAL_HISTORY_SQL = _VER + f"""
+SELECT id, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) AS valid_to,
+       lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) IS NULL AS is_current,
+       {sql.prop('dealname')} AS dealname, {sql.prop('dealstage')} AS dealstage,
+       {sql.prop('pipeline')} AS pipeline, {sql.prop('closedate')} AS closedate,
+       {sql.amount(sql.prop('amount'))} AS amount, archived
+FROM ver"""
+
+# Changes of amount between consecutive versions.
+AMOUNT_CHANGES_SQL = _VER + f"""
+, v AS (SELECT id, updated_at, {sql.amount(sql.prop('amount'))} AS amt,
+               row_number() OVER (PARTITION BY id ORDER BY updated_at) AS k FROM ver),
+p AS (SELECT *, lag(amt) OVER (PARTITION BY id ORDER BY updated_at) AS prev FROM v)
+SELECT id, updated_at, prev AS old_amount, amt AS new_amount,
+       CAST(amt - prev AS DECIMAL(38,6)) AS delta
+FROM p WHERE k > 1 AND prev IS DISTINCT FROM amt"""
+
+# Consecutive versions whose close date moved later.
+CLOSEDATE_SLIPS_SQL = _VER + f"""
+, v AS (SELECT id, updated_at, {sql.iso_ts(sql.prop('closedate'))} AS cd FROM ver),
+p AS (SELECT *, lag(cd) OVER (PARTITION BY id ORDER BY updated_at) AS prev FROM v)
+SELECT id, updated_at, prev AS old_closedate, cd AS new_closedate,
+       CAST(floor((epoch_us(cd) - epoch_us(prev)) / 86400000000.0) AS INTEGER) AS slip_days
+FROM p WHERE prev IS NOT NULL AND cd IS NOT NULL AND cd > prev"""
+
+# Stage-to-stage moves per pipeline of the later version.
+STAGE_TRANSITIONS_SQL = _VER + f"""
+, v AS (SELECT id, updated_at, {sql.prop('dealstage')} AS stage,
+               {sql.prop('pipeline')} AS pipeline FROM ver),
+p AS (SELECT *, lag(stage) OVER (PARTITION BY id ORDER BY updated_at) AS prev FROM v)
+SELECT pipeline, prev AS from_stage, stage AS to_stage,
+       CAST(count(*) AS BIGINT) AS transitions, CAST(count(DISTINCT id) AS BIGINT) AS deals
+FROM p WHERE prev IS NOT NULL AND stage IS NOT NULL AND prev <> stage
+GROUP BY 1, 2, 3"""
+
+# Every stay of a deal in a stage.
+TIME_IN_STAGE_SQL = _VER + f"""
+, v AS (SELECT id, updated_at, {sql.prop('dealstage')} AS stage,
+               row_number() OVER (PARTITION BY id ORDER BY updated_at) AS k FROM ver),
+p AS (SELECT *, lag(stage) OVER (PARTITION BY id ORDER BY updated_at) AS prev FROM v),
+s AS (SELECT id, stage, updated_at FROM p WHERE k = 1 OR prev IS DISTINCT FROM stage),
+l AS (SELECT *, lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) AS left_at FROM s)
+SELECT id, stage AS dealstage, updated_at AS entered_at, left_at,
+       CAST(floor((epoch_us(left_at) - epoch_us(updated_at)) / 1000000.0) AS BIGINT) AS seconds
+FROM l"""
+
+# Deals that ever reached, and now sit at, each pipeline and stage.
+STAGE_FUNNEL_SQL = _VER + f"""
+, v AS (SELECT id, updated_at, {sql.prop('pipeline')} AS pipeline,
+               {sql.prop('dealstage')} AS dealstage,
+               row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS newest FROM ver)
+SELECT pipeline, dealstage, CAST(count(DISTINCT id) AS BIGINT) AS deals,
+       CAST(count(*) FILTER (WHERE newest = 1) AS BIGINT) AS current_deals
+FROM v GROUP BY pipeline, dealstage"""
+
+# Every deal's state as of 2026-01-01T00:00:00Z.
+DEALS_AS_OF_SQL = f"""
+SELECT id, {sql.prop('dealname')} AS dealname, {sql.prop('dealstage')} AS dealstage,
+       {sql.prop('pipeline')} AS pipeline, {sql.amount(sql.prop('amount'))} AS amount,
+       archived, updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY id
+                ORDER BY updated_at DESC, run_id, page_no, pos) AS rn
+      FROM deal_records WHERE updated_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00')
+WHERE rn = 1"""

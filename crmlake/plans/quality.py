@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crmlake.functions import parse_amount, parse_bool, parse_iso_timestamp, strip_ws
 from crmlake.operators.latest import newest_version_order, pick_per_key
 from crmlake.operators.shape import property_key_counts
+from crmlake.plans import sqlparts as sql
 from crmlake.plans.common import ARRIVAL, contact_records, non_blank_id
 from crmlake.schemas import CONTACT_PROPERTIES, DEAL_PROPERTIES
 from crmlake.sources.tables import (
@@ -264,3 +265,155 @@ def typed_property_values(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     )
     return typed.withColumn("parse_ok", ~(present & F.coalesce(failed, F.lit(False))))
+
+
+# --- reference SQL ------------------------------------------------------------
+
+# Deliveries older than a version delivered in an earlier run.
+STALE_DELIVERIES_SQL = """
+WITH r AS (SELECT * FROM deal_records WHERE updated_at IS NOT NULL)
+SELECT a.id, a.run_id, a.page_no, a.pos, a.updated_at, b.newest_before
+FROM r a
+JOIN (SELECT x.id, x.run_id, max(y.updated_at) AS newest_before
+      FROM (SELECT DISTINCT id, run_id FROM r) x JOIN r y ON x.id = y.id AND y.run_id < x.run_id
+      GROUP BY x.id, x.run_id) b
+  ON a.id = b.id AND a.run_id = b.run_id
+WHERE a.updated_at < b.newest_before"""
+
+# Versions delivered more than once.
+DUPLICATE_DELIVERIES_SQL = """
+SELECT id, updated_at, CAST(count(*) AS BIGINT) AS deliveries,
+       CAST(count(DISTINCT run_id) AS BIGINT) AS runs,
+       min(run_id) AS first_run, max(run_id) AS last_run
+FROM deal_records WHERE updated_at IS NOT NULL
+GROUP BY id, updated_at HAVING count(*) > 1"""
+
+# Deals whose latest version is archived but which stay in the target.
+ARCHIVED_IN_TARGET_SQL = """
+SELECT l.id, l.archived_at, l.updated_at, t.updated_at AS stored_updated_at
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id
+        ORDER BY updated_at DESC NULLS LAST, run_id, page_no, pos) AS rn FROM deal_records)
+      WHERE rn = 1 AND archived) l
+JOIN deals_current t ON t.id = l.id"""
+
+# Target rows whose deal was never delivered.
+TARGET_ORPHANS_SQL = """
+SELECT id, dealname, amount, updated_at FROM deals_current t
+WHERE NOT EXISTS (SELECT 1 FROM deal_records r WHERE r.id = t.id)"""
+
+# Deliveries with a null or blank id, or without a version.
+REJECTED_RECORDS_SQL = f"""
+SELECT run_id, page_no, pos, id, 'null_id' AS reason FROM deal_records
+WHERE id IS NULL OR length({sql.strip('id')}) = 0
+UNION ALL
+SELECT run_id, page_no, pos, id, 'no_version' FROM deal_records WHERE updated_at IS NULL"""
+
+# Present but unparseable amounts and create dates.
+DEAL_VALUE_QUARANTINE_SQL = f"""
+WITH r AS (SELECT run_id, page_no, pos, id, {sql.prop('amount')} AS a,
+                  {sql.prop('createdate')} AS c FROM deal_records WHERE NOT archived)
+SELECT run_id, page_no, pos, id, 'amount' AS field, a AS raw_value FROM r
+WHERE a IS NOT NULL AND length({sql.strip('a')}) > 0 AND {sql.amount('a')} IS NULL
+UNION ALL
+SELECT run_id, page_no, pos, id, 'createdate', c FROM r
+WHERE c IS NOT NULL AND length({sql.strip('c')}) > 0 AND {sql.iso_ts('c')} IS NULL"""
+
+_ENTRIES = """
+e AS (SELECT run_id, page_no, pos, id, kv.key AS property_name, kv.value AS value
+      FROM (SELECT *, unnest(map_entries(properties)) AS kv FROM deal_records WHERE NOT archived))"""
+
+# Enumeration values outside the allowed options.
+INVALID_ENUM_VALUES_SQL = "WITH" + _ENTRIES + """,
+allowed AS (SELECT DISTINCT name, o.value AS v
+            FROM (SELECT name, unnest(options) AS o FROM property_definitions
+                  WHERE object_type = 'deals' AND type = 'enumeration' AND len(options) > 0)),
+enums AS (SELECT DISTINCT name FROM allowed)
+SELECT run_id, page_no, pos, id, property_name, value FROM e
+WHERE value IS NOT NULL AND property_name IN (SELECT name FROM enums)
+  AND NOT EXISTS (SELECT 1 FROM allowed a WHERE a.name = e.property_name AND a.v = e.value)"""
+
+_KEY_COUNTS = (
+    "WITH" + sql.CONTACT_RECORDS + """,
+kc AS (
+  SELECT 'deals' AS object_type, k AS property_name, CAST(count(*) AS BIGINT) AS records
+  FROM (SELECT unnest(map_keys(properties)) AS k FROM deal_records) GROUP BY k
+  UNION ALL
+  SELECT 'contacts', k, CAST(count(*) AS BIGINT)
+  FROM (SELECT unnest(prop_keys) AS k FROM crec) GROUP BY k
+)"""
+)
+
+# Property keys found in deal and contact records.
+DISCOVER_PROPERTY_KEYS_SQL = _KEY_COUNTS + "\nSELECT * FROM kc"
+
+# Record keys the catalog does not define for the object type.
+UNKNOWN_PROPERTY_KEYS_SQL = _KEY_COUNTS + """
+SELECT * FROM kc WHERE NOT EXISTS (
+  SELECT 1 FROM property_definitions d
+  WHERE d.object_type = kc.object_type AND d.name = kc.property_name)"""
+
+
+def _fill_sql(object_type: str, source: str, keys: list[str], has_key, value) -> str:
+    parts = []
+    for k in keys:
+        v = value(k)
+        parts.append(
+            f"SELECT '{object_type}' AS object_type, '{k}' AS property_name, "
+            f"CAST(count(*) AS BIGINT) AS records, "
+            f"CAST(count(*) FILTER (WHERE {has_key(k)}) AS BIGINT) AS with_key, "
+            f"CAST(count(*) FILTER (WHERE {v} IS NOT NULL AND length({sql.strip(v)}) > 0) AS BIGINT) AS filled "
+            f"FROM {source}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Presence and fill rates of the requested properties.
+PROPERTY_FILL_RATES_SQL = (
+    "WITH" + sql.CONTACT_RECORDS + ",\nf AS (\n"
+    + _fill_sql("deals", "deal_records", DEAL_PROPERTIES,
+                lambda k: f"list_contains(map_keys(properties), '{k}')", lambda k: sql.prop(k))
+    + "\nUNION ALL\n"
+    + _fill_sql("contacts", "crec", CONTACT_PROPERTIES,
+                lambda k: f"list_contains(prop_keys, '{k}')",
+                lambda k: f"json_extract_string(r, '$.properties.{k}')")
+    + """)
+SELECT object_type, property_name, records, with_key, filled,
+       CASE WHEN records > 0 THEN filled / records ELSE 0.0 END AS fill_rate
+FROM f"""
+)
+
+# The five most frequent values of each categorical property.
+TOP_PROPERTY_VALUES_SQL = (
+    "WITH" + sql.CONTACT_RECORDS + """,
+v AS (
+  SELECT 'deals' AS object_type, 'dealstage' AS property_name, properties['dealstage'] AS value FROM deal_records
+  UNION ALL SELECT 'deals', 'pipeline', properties['pipeline'] FROM deal_records
+  UNION ALL SELECT 'deals', 'dealtype', properties['dealtype'] FROM deal_records
+  UNION ALL SELECT 'contacts', 'company', company FROM crec
+  UNION ALL SELECT 'contacts', 'hs_marketable_status', hs_marketable_status FROM crec
+),
+c AS (SELECT object_type, property_name, value, CAST(count(*) AS BIGINT) AS records
+      FROM v WHERE value IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY object_type, property_name
+                                    ORDER BY records DESC, value) AS rank FROM c)
+SELECT object_type, property_name, CAST(rank AS INTEGER) AS rank, value, records
+FROM r WHERE rank <= 5"""
+)
+
+# Every defined deal property value typed by its definition.
+TYPED_PROPERTY_VALUES_SQL = "WITH" + _ENTRIES + f""",
+d AS (SELECT DISTINCT name, type FROM property_definitions WHERE object_type = 'deals'),
+t AS (
+  SELECT e.run_id, e.page_no, e.pos, e.id, e.property_name, d.type, e.value AS value_text,
+    CASE WHEN d.type = 'number' THEN {sql.amount('e.value')} END AS value_number,
+    CASE WHEN d.type IN ('date', 'datetime') THEN {sql.iso_ts('e.value')} END AS value_time,
+    CASE WHEN d.type = 'bool' THEN
+      CASE lower({sql.strip('e.value')}) WHEN 'true' THEN true WHEN 'false' THEN false END
+    END AS value_bool
+  FROM e JOIN d ON d.name = e.property_name
+)
+SELECT *, NOT (value_text IS NOT NULL AND length({sql.strip('value_text')}) > 0 AND (
+    (type = 'number' AND value_number IS NULL)
+    OR (type IN ('date', 'datetime') AND value_time IS NULL)
+    OR (type = 'bool' AND value_bool IS NULL))) AS parse_ok
+FROM t"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crmlake.functions import utc_date, utc_month
 from crmlake.operators.latest import pick_per_key
 from crmlake.operators.quantiles import exact_median
+from crmlake.plans import sqlparts as sql
 from crmlake.plans.common import current_deals
 from crmlake.session import work_dir
 from crmlake.sinks.files import publish_snapshot
@@ -208,3 +209,110 @@ def deals_report_ready(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
     path = publish_snapshot(table, os.path.join(out, "deals_report"), 0)
     return spark.read.parquet(path)
+
+
+# --- reference SQL ------------------------------------------------------------
+
+_CUR = "WITH" + sql.CURRENT_DEALS
+
+# Current deals and total amount per pipeline and stage.
+STAGE_AMOUNT_SUMMARY_SQL = _CUR + f"""
+SELECT pipeline, dealstage, CAST(count(*) AS BIGINT) AS deals,
+       CAST(sum(amt) AS DECIMAL(38,6)) AS amount_total,
+       CAST(count(*) FILTER (WHERE amt IS NULL) AS BIGINT) AS amount_missing
+FROM (SELECT {sql.prop('pipeline')} AS pipeline, {sql.prop('dealstage')} AS dealstage,
+             {sql.amount(sql.prop('amount'))} AS amt FROM cur)
+GROUP BY pipeline, dealstage"""
+
+# Won and lost amounts per UTC close month.
+MONTHLY_CLOSED_AMOUNTS_SQL = _CUR + f"""
+SELECT CAST(date_trunc('month', timezone('UTC', cd)) AS DATE) AS close_month,
+       stage AS outcome, CAST(count(*) AS BIGINT) AS deals,
+       CAST(sum(amt) AS DECIMAL(38,6)) AS amount_total
+FROM (SELECT {sql.prop('dealstage')} AS stage, {sql.iso_ts(sql.prop('closedate'))} AS cd,
+             {sql.amount(sql.prop('amount'))} AS amt FROM cur)
+WHERE stage IN ('closedwon', 'closedlost') AND cd IS NOT NULL
+GROUP BY 1, 2"""
+
+# Sales cycle length of closed deals per pipeline and outcome.
+DEAL_CYCLE_DAYS_SQL = _CUR + f"""
+SELECT pipeline, stage AS outcome, CAST(count(*) AS BIGINT) AS deals,
+       avg(d) AS avg_days, min(d) AS min_days, max(d) AS max_days
+FROM (SELECT {sql.prop('pipeline')} AS pipeline, {sql.prop('dealstage')} AS stage,
+             (epoch_us({sql.iso_ts(sql.prop('closedate'))})
+              - epoch_us({sql.iso_ts(sql.prop('createdate'))})) / 86400000000.0 AS d
+      FROM cur)
+WHERE stage IN ('closedwon', 'closedlost') AND d IS NOT NULL
+GROUP BY pipeline, stage"""
+
+# Current deals far from their pipeline's median amount.
+AMOUNT_OUTLIER_FLAGS_SQL = _CUR + f"""
+, a AS (SELECT id, {sql.prop('pipeline')} AS pipeline, {sql.amount(sql.prop('amount'))} AS amount
+        FROM cur),
+a2 AS (SELECT * FROM a WHERE amount IS NOT NULL),
+med AS (SELECT pipeline, quantile_cont(CAST(amount AS DOUBLE), 0.5) AS median_amount
+        FROM a2 GROUP BY pipeline),
+dev AS (SELECT a2.*, med.median_amount,
+               abs(CAST(a2.amount AS DOUBLE) - med.median_amount) AS abs_dev
+        FROM a2 JOIN med ON a2.pipeline IS NOT DISTINCT FROM med.pipeline),
+mad AS (SELECT pipeline, quantile_cont(abs_dev, 0.5) AS mad FROM dev GROUP BY pipeline)
+SELECT dev.id, dev.pipeline, dev.amount, dev.median_amount, mad.mad,
+       dev.abs_dev / mad.mad AS score
+FROM dev JOIN mad ON dev.pipeline IS NOT DISTINCT FROM mad.pipeline
+WHERE mad.mad > 0 AND dev.abs_dev > 5 * mad.mad"""
+
+# Current, open and total amount per owner and pipeline.
+OWNER_DEAL_TOTALS_SQL = _CUR + f"""
+SELECT owner, pipeline, CAST(count(*) AS BIGINT) AS deals,
+       CAST(count(*) FILTER (WHERE stage IS NULL OR stage NOT IN ('closedwon', 'closedlost'))
+            AS BIGINT) AS open_deals,
+       CAST(sum(amt) AS DECIMAL(38,6)) AS amount_total
+FROM (SELECT {sql.prop('owner_id')} AS owner, {sql.prop('pipeline')} AS pipeline,
+             {sql.prop('dealstage')} AS stage, {sql.amount(sql.prop('amount'))} AS amt FROM cur)
+GROUP BY owner, pipeline"""
+
+# Deliveries, distinct versions and distinct deals per UTC day.
+DAILY_CHANGE_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', updated_at) AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS deliveries,
+       CAST(count(DISTINCT (id, updated_at)) AS BIGINT) AS versions,
+       CAST(count(DISTINCT id) AS BIGINT) AS deals
+FROM deal_records WHERE updated_at IS NOT NULL GROUP BY 1"""
+
+# The ten deals with the most versions.
+MOST_UPDATED_DEALS_SQL = """
+SELECT id, CAST(rank AS INTEGER) AS rank, versions, deliveries FROM (
+  SELECT id, versions, deliveries,
+         row_number() OVER (ORDER BY versions DESC, id) AS rank
+  FROM (SELECT id, CAST(count(DISTINCT updated_at) AS BIGINT) AS versions,
+               CAST(count(*) AS BIGINT) AS deliveries
+        FROM deal_records WHERE updated_at IS NOT NULL GROUP BY id))
+WHERE rank <= 10"""
+
+# Reporting-ready current deals with option labels.
+DEALS_REPORT_READY_SQL = _CUR + f"""
+, opts AS (
+  SELECT name, o.value AS value, o.label AS label, o.display_order AS display_order
+  FROM (SELECT name, unnest(options) AS o FROM property_definitions
+        WHERE object_type = 'deals' AND name IN ('pipeline', 'dealstage', 'dealtype'))
+),
+lab AS (
+  SELECT name, value, label FROM (
+    SELECT *, row_number() OVER (PARTITION BY name, value ORDER BY display_order, label) AS rn
+    FROM opts) WHERE rn = 1
+),
+c AS (
+  SELECT id, {sql.prop('dealname')} AS dealname, {sql.prop('pipeline')} AS pipeline,
+         {sql.prop('dealstage')} AS dealstage, {sql.prop('dealtype')} AS dealtype,
+         {sql.amount(sql.prop('amount'))} AS amount,
+         {sql.iso_ts(sql.prop('createdate'))} AS createdate,
+         {sql.iso_ts(sql.prop('closedate'))} AS closedate, updated_at
+  FROM cur
+)
+SELECT c.id, c.dealname, c.pipeline, lp.label AS pipeline_label, c.dealstage,
+       ls.label AS stage_label, c.dealtype, lt.label AS dealtype_label, c.amount,
+       c.createdate, c.closedate, c.updated_at
+FROM c
+LEFT JOIN lab lp ON lp.name = 'pipeline' AND lp.value = c.pipeline
+LEFT JOIN lab ls ON ls.name = 'dealstage' AND ls.value = c.dealstage
+LEFT JOIN lab lt ON lt.name = 'dealtype' AND lt.value = c.dealtype"""

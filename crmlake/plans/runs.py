@@ -247,3 +247,102 @@ def incomplete_contact_scans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("contacts_before", F.lit(0)).cast("bigint").alias("contacts_before"),
         F.coalesce("contacts_after", F.lit(0)).cast("bigint").alias("contacts_after"),
     )
+
+
+# --- reference SQL ------------------------------------------------------------
+
+_LATEST_OK = """
+lok AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, page_no
+          ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM page_fetches WHERE status = 200)
+        WHERE rn = 1)"""
+
+# Every run's pages 0..M enumerated, each checked for completeness.
+_GAPS = "WITH" + _LATEST_OK + """,
+pg AS (SELECT run_id, page_no FROM deal_records UNION SELECT run_id, page_no FROM page_fetches),
+mx AS (SELECT run_id, max(page_no) AS m FROM pg GROUP BY run_id),
+allp AS (SELECT run_id, m, unnest(range(0, m + 1)) AS page_no FROM mx),
+landed AS (SELECT run_id, page_no, count(DISTINCT pos) AS npos FROM deal_records GROUP BY ALL),
+chk AS (SELECT a.run_id, a.m, a.page_no,
+               l.n_results IS NOT NULL AND l.n_results = coalesce(d.npos, 0) AS complete
+        FROM allp a LEFT JOIN lok l USING (run_id, page_no) LEFT JOIN landed d USING (run_id, page_no)),
+g AS (SELECT c.run_id, c.m,
+             coalesce(min(c.page_no) FILTER (WHERE NOT c.complete),
+                      CASE WHEN any_value(l.next_after) IS NOT NULL THEN c.m + 1 END) AS gap
+      FROM chk c LEFT JOIN lok l ON l.run_id = c.run_id AND l.page_no = c.m
+      GROUP BY c.run_id, c.m)"""
+
+# What each run read before its first gap.
+PARTIAL_DEAL_SCAN_SQL = _GAPS + """
+SELECT r.id, r.run_id, r.page_no, r.pos, r.archived, r.created_at, r.updated_at
+FROM deal_records r JOIN g USING (run_id)
+WHERE g.gap IS NULL OR r.page_no < g.gap"""
+
+# Runs whose chain breaks, with rows on each side of the break.
+INCOMPLETE_CHAINS_SQL = _GAPS + """
+SELECT g.run_id,
+       (SELECT any_value(run_mode) FROM page_fetches f WHERE f.run_id = g.run_id) AS run_mode,
+       CAST(g.gap AS INTEGER) AS first_gap_page, CAST(g.m + 1 AS INTEGER) AS pages,
+       CAST((SELECT count(*) FROM deal_records r WHERE r.run_id = g.run_id AND r.page_no < g.gap) AS BIGINT) AS rows_kept,
+       CAST((SELECT count(*) FROM deal_records r WHERE r.run_id = g.run_id AND r.page_no >= g.gap) AS BIGINT) AS rows_after
+FROM g WHERE g.gap IS NOT NULL"""
+
+# Pages requested with a cursor other than their predecessor's.
+CURSOR_CHAIN_CHECK_SQL = "WITH" + _LATEST_OK + """
+SELECT a.run_id, a.page_no, a.after, b.next_after AS expected_after
+FROM lok a LEFT JOIN lok b ON b.run_id = a.run_id AND b.page_no = a.page_no - 1
+WHERE a.page_no > 0 AND a.after IS DISTINCT FROM b.next_after"""
+
+# Per-run reconciliation of requests and landed records.
+RUN_RECONCILIATION_SQL = "WITH" + _LATEST_OK + """,
+runs AS (SELECT run_id FROM page_fetches UNION SELECT run_id FROM deal_records),
+f AS (SELECT run_id, any_value(run_mode) AS run_mode, count(*) AS requests,
+             count(*) FILTER (WHERE status <> 200) AS failed_requests,
+             count(DISTINCT page_no) FILTER (WHERE status = 200) AS pages_ok
+      FROM page_fetches GROUP BY run_id),
+rep AS (SELECT run_id, sum(coalesce(n_results, 0)) AS records_reported FROM lok GROUP BY run_id),
+d AS (SELECT run_id, count(*) AS records_landed, count(DISTINCT (page_no, pos)) AS distinct_landed
+      FROM deal_records GROUP BY run_id)
+SELECT runs.run_id, f.run_mode,
+  CAST(coalesce(f.requests, 0) AS BIGINT) AS requests,
+  CAST(coalesce(f.failed_requests, 0) AS BIGINT) AS failed_requests,
+  CAST(coalesce(f.pages_ok, 0) AS BIGINT) AS pages_ok,
+  CAST(coalesce(rep.records_reported, 0) AS BIGINT) AS records_reported,
+  CAST(coalesce(d.records_landed, 0) AS BIGINT) AS records_landed,
+  CAST(coalesce(d.distinct_landed, 0) AS BIGINT) AS distinct_landed,
+  CAST(coalesce(d.records_landed, 0) - coalesce(d.distinct_landed, 0) AS BIGINT) AS duplicate_rows,
+  CAST(coalesce(rep.records_reported, 0) - coalesce(d.distinct_landed, 0) AS BIGINT) AS missing_records
+FROM runs LEFT JOIN f USING (run_id) LEFT JOIN rep USING (run_id) LEFT JOIN d USING (run_id)"""
+
+# Seconds from a version's update to the start of its delivering run.
+DELIVERY_LATENCY_SQL = """
+WITH s AS (SELECT run_id, min(fetched_at) AS st, any_value(run_mode) AS run_mode
+           FROM page_fetches GROUP BY run_id),
+l AS (SELECT s.run_mode, (epoch_us(s.st) - epoch_us(r.updated_at)) / 1000000.0 AS lat
+      FROM deal_records r JOIN s USING (run_id) WHERE r.updated_at IS NOT NULL)
+SELECT run_mode, CAST(count(*) AS BIGINT) AS deliveries, avg(lat) AS avg_latency_s,
+       min(lat) AS min_latency_s, max(lat) AS max_latency_s
+FROM l GROUP BY run_mode"""
+
+# Contact scans whose chain breaks, with contacts on each side.
+INCOMPLETE_CONTACT_SCANS_SQL = """
+WITH okp AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, page_no ORDER BY page_id) AS rn
+                 FROM contact_pages
+                 WHERE status = 200 AND body IS NOT NULL AND json_valid(body)
+                   AND json_type(body, '$.results') = 'ARRAY')
+  WHERE rn = 1),
+mx AS (SELECT run_id, max(page_no) AS m FROM contact_pages GROUP BY run_id),
+allp AS (SELECT run_id, m, unnest(range(0, m + 1)) AS page_no FROM mx),
+chk AS (SELECT a.run_id, a.m, a.page_no, o.page_id IS NOT NULL AS good,
+               json_array_length(o.body, '$.results') AS n,
+               json_extract_string(o.body, '$.paging.next.after') AS nxt
+        FROM allp a LEFT JOIN okp o USING (run_id, page_no)),
+b AS (SELECT run_id, m,
+             coalesce(min(page_no) FILTER (WHERE NOT good),
+                      CASE WHEN any_value(nxt) FILTER (WHERE page_no = m) IS NOT NULL THEN m + 1 END) AS bad
+      FROM chk GROUP BY run_id, m)
+SELECT b.run_id, CAST(b.bad AS INTEGER) AS bad_page, CAST(b.m + 1 AS INTEGER) AS pages,
+       CAST(coalesce(sum(c.n) FILTER (WHERE c.good AND c.page_no < b.bad), 0) AS BIGINT) AS contacts_before,
+       CAST(coalesce(sum(c.n) FILTER (WHERE c.good AND c.page_no > b.bad), 0) AS BIGINT) AS contacts_after
+FROM b JOIN chk c USING (run_id) WHERE b.bad IS NOT NULL
+GROUP BY b.run_id, b.bad, b.m"""

@@ -103,3 +103,21 @@ def streaming_request_metrics(
     if not snaps:
         return hourly_request_metrics(spark.createDataFrame([], stream.schema))
     return spark.read.parquet(snaps[-1])
+
+
+# --- reference SQL ------------------------------------------------------------
+
+# The earliest delivery of every deal version.
+STREAMING_DEDUP_DELIVERIES_SQL = """
+SELECT id, updated_at, run_id, page_no, pos FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, updated_at ORDER BY run_id, page_no, pos) AS rn
+  FROM deal_records WHERE updated_at IS NOT NULL)
+WHERE rn = 1"""
+
+# Requests, failures and reported records per UTC hour.
+STREAMING_REQUEST_METRICS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start,
+       CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE status <> 200) AS BIGINT) AS failed,
+       CAST(sum(coalesce(n_results, 0)) AS BIGINT) AS records_reported
+FROM page_fetches GROUP BY 1"""
