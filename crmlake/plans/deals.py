@@ -102,8 +102,11 @@ def sync_deals(
     load_seq = int(time.time() * 1000) if load_seq is None else load_seq
     cleaned = clean_deals(records, keep=tuple(ARRIVAL))
     rejected = rejected_ids(cleaned)
-    write_json(rejected.drop("properties", "associations", "properties_with_history"),
-               os.path.join(output_dir, "rejected", f"load_seq={load_seq}"))
+    write_json(
+        rejected.drop("properties", "associations", "properties_with_history"),
+        os.path.join(output_dir, "rejected", f"load_seq={load_seq}"),
+        skip_empty=False,
+    )
     staging_path = os.path.join(output_dir, "staging")
     append_staging(cleaned.where(non_blank_id()), staging_path, load_seq)
     staged = spark.read.parquet(staging_path)
