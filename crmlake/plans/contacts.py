@@ -164,14 +164,18 @@ def contact_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_email_domains(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct contacts per email domain (HyperLogLog++)."""
+def approx_distinct_email_domains(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct contacts per email domain.
+
+    A DataSketches HLL sketch per domain, merged map-side; exact for small
+    domains, about 1.04 / sqrt(2 ** lg_k) relative error for large ones.
+    """
     recs = contact_records(read_contact_pages(spark, data_dir))
     keyed = recs.select("id", email_domain("email").alias("domain")).where(
         F.col("domain").isNotNull()
     )
     return keyed.groupBy("domain").agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("contacts_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("double").alias("contacts_approx")
     )
 
 

@@ -116,11 +116,16 @@ def amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 100_000
     )
 
 
-def approx_changed_deals_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct deals changed per UTC day (HyperLogLog++)."""
+def approx_changed_deals_per_day(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct deals changed per UTC day.
+
+    Uses a DataSketches HLL sketch per day, merged map-side: small days are
+    counted exactly (the sketch keeps individual hashes until it fills), and
+    large days within about 1.04 / sqrt(2 ** lg_k) relative standard error.
+    """
     records = read_deal_records(spark, data_dir).where(F.col("updated_at").isNotNull())
     return records.groupBy(utc_date("updated_at").alias("day")).agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("deals_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("double").alias("deals_approx")
     )
 
 
