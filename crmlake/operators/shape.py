@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def col(name: str):
+    """A column by its exact name, dots and all."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def flatten_properties(
     df: DataFrame,
     keys: Sequence[str],
@@ -23,7 +28,7 @@ def flatten_properties(
     """
     base = [c for c in df.columns if keep_map or c != column]
     return df.select(
-        *[F.col(c) for c in base],
+        *[col(c) for c in base],
         *[
             F.try_element_at(F.col(column), F.lit(k)).alias(f"{prefix}{k}")
             for k in keys
@@ -69,13 +74,13 @@ def conform(
     cols = []
     for f in schema.fields:
         if f.name in present:
-            c = F.col(f.name)
+            c = col(f.name)
             if df.schema[f.name].dataType != f.dataType:
                 c = c.try_cast(f.dataType)
             cols.append(c.alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols, *[F.col(k) for k in keep])
+    return df.select(*cols, *[col(k) for k in keep])
 
 
 def to_json_columns(df: DataFrame) -> DataFrame:
@@ -83,9 +88,9 @@ def to_json_columns(df: DataFrame) -> DataFrame:
     nested = (T.MapType, T.StructType, T.ArrayType)
     return df.select(
         *[
-            F.to_json(F.col(f.name)).alias(f.name)
+            F.to_json(col(f.name)).alias(f.name)
             if isinstance(f.dataType, nested)
-            else F.col(f.name)
+            else col(f.name)
             for f in df.schema.fields
         ]
     )
@@ -103,10 +108,10 @@ def flatten_struct_columns(df: DataFrame, sep: str = ".") -> DataFrame:
             for f in dtype.fields:
                 out += walk(f.dataType, path + [f.name])
             return out
-        col = F.col(path[0])
+        c = col(path[0])
         for p in path[1:]:
-            col = col.getField(p)
-        return [col.alias(sep.join(path))]
+            c = c.getField(p)
+        return [c.alias(sep.join(path))]
 
     cols = []
     for f in df.schema.fields:

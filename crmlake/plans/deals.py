@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crmlake.functions import parse_amount, parse_iso_timestamp, utc_date
 from crmlake.operators.latest import latest_per_key, pick_per_key
 from crmlake.operators.merge import change_set, outcome_counts, upsert
-from crmlake.operators.shape import conform, discover_keys, flatten_properties
+from crmlake.operators.shape import conform, discover_keys, flatten_properties, to_json_columns
 from crmlake.plans import sqlparts as sql
 from crmlake.plans.common import ARRIVAL, contact_records, non_blank_id
 from crmlake.schemas import (
@@ -24,7 +24,7 @@ from crmlake.schemas import (
     STAGING_PROPERTY_FIELDS,
 )
 from crmlake.session import work_dir
-from crmlake.sinks.files import append_staging, publish_snapshot, write_csv, write_json
+from crmlake.sinks.files import append_staging, publish_snapshot, read_csv, write_csv, write_json
 from crmlake.sources.json_export import read_deals_json
 from crmlake.sources.tables import (
     deal_property,
@@ -183,20 +183,21 @@ def deal_csv_export(records: DataFrame) -> DataFrame:
     return flat.drop(*ARRIVAL)
 
 
-def deals_extract(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, str]:
-    """Write the deal extract as a flattened CSV folder and a JSON folder.
+def deals_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the deal extract as a flattened CSV folder and a nested JSON
+    folder, and return the CSV read back.
 
-    Nothing is written when no deal qualifies. Returns the written paths.
+    Nothing is written when no deal qualifies; the result is then empty.
+    Nested envelope fields are written to the CSV as JSON text.
     """
+    out = output_dir or work_dir(spark, "deals_extract")
     records = read_deal_records(spark, data_dir)
-    paths = {}
-    csv_path = os.path.join(output_dir, "deals_csv")
-    if write_csv(deal_csv_export(records), csv_path):
-        paths["csv"] = csv_path
-    json_path = os.path.join(output_dir, "deals_json")
-    if write_json(deal_json_export(records), json_path):
-        paths["json"] = json_path
-    return paths
+    flat = to_json_columns(deal_csv_export(records))
+    write_json(deal_json_export(records), os.path.join(out, "deals_json"))
+    csv_path = os.path.join(out, "deals_csv")
+    if not write_csv(flat, csv_path):
+        return spark.createDataFrame([], flat.schema)
+    return read_csv(spark, csv_path, flat.schema)
 
 
 def reload_deals_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -277,3 +277,14 @@ def test_catalog_always_has_custom_object_name(spark, sf001, scratch):
     cat = catalog.build_catalog(catalog.read_property_definitions(spark, sf001), empty_schemas)
     assert cat.columns[-1] == "custom_object_name" and len(cat.columns) == 25
     assert cat.where("object_type NOT IN ('contacts', 'deals')").count() == 0
+
+
+def test_deals_extract_csv_round_trip(spark, sf001, scratch):
+    from crmlake.operators.shape import to_json_columns
+    from tests.oracle import rows
+
+    got = deals.deals_extract(spark, sf001, scratch)
+    want = to_json_columns(deals.deal_csv_export(read_deal_records(spark, sf001)))
+    assert got.columns == want.columns
+    assert rows(got.toPandas()) == rows(want.toPandas())
+    assert os.path.isdir(os.path.join(scratch, "deals_json"))
