@@ -56,7 +56,14 @@ def with_neighbors(
         *([F.lag("_last").over(across).alias("_prev_edge")] if prev else []),
         *([F.lead("_first").over(across).alias("_next_edge")] if next else []),
     )
-    joined = local.join(edges, [key, "_bucket"], "left")
+    # Null-safe keys: a null key is a key like any other, and no null filter
+    # is inferred on one side only, so both sides keep the same input plan
+    # and Spark can compute that input once and reuse its shuffle.
+    e = edges.withColumnRenamed(key, "_edge_key").withColumnRenamed("_bucket", "_edge_bucket")
+    on = F.col(key).eqNullSafe(F.col("_edge_key")) & F.col("_bucket").eqNullSafe(
+        F.col("_edge_bucket")
+    )
+    joined = local.join(e, on, "left")
     out_cols = [F.col(c) for c in df.columns]
     if prev:
         p = F.coalesce(F.col("_prev_in"), F.col("_prev_edge"))
