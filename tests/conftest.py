@@ -5,7 +5,12 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, REPO)
+# Python workers import the package too (data sources run on executors).
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p
+)
 
 
 def data_root() -> str:
