@@ -5,7 +5,9 @@ Implements the alternating large-star / small-star rounds of Kiveris et al.,
 pair of aggregations and joins over the edge list, so a node of very high
 degree (one company linked to many deals) is combined map-side instead of
 being gathered in one task; adaptive execution splits what remains skewed.
-The edge list is checkpointed every round to keep the plan from growing.
+The edge list is checkpointed after every star step, which keeps the plan
+from growing and lets a lost executor's work be recomputed from the last
+step instead of from the start.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmlake.session import checkpoint_root
+from crmlake.session import materialize
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -61,13 +63,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     component.
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
     nodes = edges.select(F.col("u").alias("node")).union(edges.select(F.col("v").alias("node"))).distinct()
-    e = _canonical(edges.select("u", "v")).checkpoint()
+    e = materialize(_canonical(edges.select("u", "v")))
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
-        e = _small_star(_large_star(e)).checkpoint()
+        # Each star step reads its input more than once; materialising it
+        # keeps a step from recomputing the previous one.
+        e = materialize(_small_star(materialize(_large_star(e))))
     else:
         if not _is_star_forest(e):
             raise RuntimeError(f"components did not converge in {max_rounds} rounds")

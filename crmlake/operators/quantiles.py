@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crmlake.session import checkpoint_root
+from crmlake.session import materialize
 
 _LOCAL_BITS = 33
 
@@ -31,8 +31,7 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
 def rank_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Non-null ``value``s with their 1-based rank ``_rank`` within the group
     in ascending order (ties ranked arbitrarily), and the group size ``_n``."""
-    checkpoint_root(df.sparkSession)
-    s = (
+    s = materialize(
         df.select(*groups, value)
         .where(F.col(value).isNotNull())
         .orderBy(*groups, value)
@@ -43,7 +42,6 @@ def rank_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
             F.shiftrightunsigned("_id", _LOCAL_BITS).alias("_pid"),
             (F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))).alias("_local"),
         )
-        .checkpoint()
     )
     blocks = s.groupBy("_pid", *groups).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first")

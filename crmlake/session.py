@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. They are applied only where the
 # session has no value of its own, so a cluster's configuration wins.
@@ -55,3 +56,18 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark)
     return os.path.join(root, "crmlake", job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return a DataFrame reading it.
+
+    This cuts the lineage, so later stages and recomputation after a lost
+    executor start from the written data. The rows are persisted while being
+    checkpointed, since writing a checkpoint otherwise computes them twice.
+    """
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
