@@ -93,25 +93,23 @@ def sync_deals(
 ) -> DataFrame:
     """Run the full load and return the published final table.
 
-    Steps: clean the records to the staging layout; quarantine rows with a
-    null or blank id; append the rest to the staging table under
-    ``output_dir/staging`` with a load sequence; reduce the staged rows to
-    one per id; merge them into ``target`` (newer version wins); publish
-    the result as a new snapshot under ``output_dir/final``.
+    Steps: clean the records to the staging layout and append them to the
+    staging table under ``output_dir/staging`` with a load sequence; list
+    the staged rows with a null or blank id in a quarantine folder; reduce
+    the other staged rows to one per id; merge them into ``target`` (newer
+    version wins); publish the result as a new snapshot under
+    ``output_dir/final``. The records are read once.
     """
     load_seq = int(time.time() * 1000) if load_seq is None else load_seq
-    cleaned = clean_deals(records, keep=tuple(ARRIVAL))
-    rejected = rejected_ids(cleaned)
-    write_json(
-        rejected.drop("properties", "associations", "properties_with_history"),
-        os.path.join(output_dir, "rejected", f"load_seq={load_seq}"),
-        skip_empty=False,
-    )
     staging_path = os.path.join(output_dir, "staging")
-    append_staging(cleaned.where(non_blank_id()), staging_path, load_seq)
+    append_staging(clean_deals(records, keep=tuple(ARRIVAL)), staging_path, load_seq)
     staged = spark.read.parquet(staging_path)
-    final = upsert(target.select(*DEALS_CURRENT.names), merge_source(staged),
-                   columns=MERGE_COLUMNS)
+    # The quarantine reads only the id and arrival columns of the staged rows.
+    rejected = rejected_ids(staged.where(F.col("load_seq") == load_seq)).select(
+        "load_seq", *ARRIVAL, "id"
+    )
+    write_json(rejected, os.path.join(output_dir, "rejected", f"load_seq={load_seq}"), skip_empty=False)
+    final = upsert(target.select(*DEALS_CURRENT.names), merge_source(staged), columns=MERGE_COLUMNS)
     path = publish_snapshot(final, os.path.join(output_dir, "final"), load_seq)
     return spark.read.schema(DEALS_CURRENT).parquet(path)
 

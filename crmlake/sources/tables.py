@@ -29,11 +29,25 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's parallelism when it has fewer splits.
+
+    A file written as one row group is read by a single task, which would
+    then do all of a job's per-row parsing alone. Such a scan is dealt out
+    round-robin; a scan with at least as many splits as cores is left as it
+    is, so large inputs pay nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one saved extract table with its declared schema."""
     schema = TABLE_SCHEMAS[name]
     df = spark.read.schema(schema).parquet(table_path(data_dir, name))
-    return df.select(*schema.names)
+    return spread(df.select(*schema.names))
 
 
 def read_deal_records(spark: SparkSession, data_dir: str) -> DataFrame:
