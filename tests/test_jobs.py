@@ -14,7 +14,9 @@ from tests.oracle import run_sql
 from tests.test_operators import _union_find
 
 
-def test_association_components_match_union_find(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_association_components_match_union_find(spark, which):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], which)
     got = associations.association_components(spark, sf001).collect()
     links = associations.association_links(read_deal_records(spark, sf001)).collect()
     edges = [(f"deal:{r['deal_id']}", f"{r['node_type']}:{r['node_id']}") for r in links]
@@ -28,7 +30,9 @@ def test_association_components_match_union_find(spark, sf001):
     assert {(r["node_type"], r["node_id"]): (r["component_id"], r["component_size"]) for r in got} == want
 
 
-def test_contact_identity_clusters_match_union_find(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_contact_identity_clusters_match_union_find(spark, which):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], which)
     cur = run_sql(
         "WITH" + contacts.sql.CURRENT_CONTACTS + " SELECT id, email, phone FROM ccur "
         "WHERE archived IS DISTINCT FROM true",
@@ -114,7 +118,9 @@ def _split_by_run(spark, data_dir, folder, runs_per_file=50, reverse=False):
     return paths
 
 
-def test_incremental_upsert_equals_run_by_run_merge_with_restart(spark, sf0001, scratch):
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_incremental_upsert_equals_run_by_run_merge_with_restart(spark, which, scratch):
+    sf0001 = os.path.join(os.environ["TEST_DATA_DIR"], which)
     from crmlake.schemas import DEAL_RECORDS
     from crmlake.sources.tables import read_deals_current
     from crmlake.streaming.sources import read_stream
