@@ -164,6 +164,32 @@ def contact_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+HISTORY_FIELDS = [*CONTACT_PROPERTIES, "archived"]
+
+
+def contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per contact version with the interval in which it was current.
+
+    Versions are the distinct non-null ``updatedAt`` instants of a contact,
+    each with the record of the smallest page_id, then earliest position.
+    ``valid_to`` is the next version's instant, null for the newest.
+    """
+    recs = contact_records(read_contact_pages(spark, data_dir)).where(
+        F.col("updated_at").isNotNull()
+    )
+    versions = pick_per_key(
+        recs, ["id", "updated_at"], [F.col("page_id"), F.col("pos")], HISTORY_FIELDS, largest=False
+    )
+    paired = with_neighbors(versions, "id", "updated_at", [], prev=False, next=True)
+    return paired.select(
+        "id",
+        F.col("updated_at").alias("valid_from"),
+        F.col("next_updated_at").alias("valid_to"),
+        F.col("next_updated_at").isNull().alias("is_current"),
+        *HISTORY_FIELDS,
+    )
+
+
 def approx_distinct_email_domains(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct contacts per email domain.
 
@@ -184,6 +210,7 @@ __all__ = [
     "approx_distinct_email_domains",
     "contact_duplicates_by_email",
     "contact_field_changes",
+    "contact_history",
     "contact_identity_clusters",
     "contacts_extract",
     "contacts_sync",
@@ -237,3 +264,13 @@ UNION ALL SELECT id, 'phone', ut, p_phone, phone FROM p WHERE k > 1 AND p_phone
 UNION ALL SELECT id, 'company', ut, p_company, company FROM p WHERE k > 1 AND p_company IS DISTINCT FROM company
 UNION ALL SELECT id, 'hs_marketable_status', ut, p_status, hs_marketable_status FROM p
 WHERE k > 1 AND p_status IS DISTINCT FROM hs_marketable_status"""
+
+# Every contact version with its validity interval.
+CONTACT_HISTORY_SQL = "WITH" + sql.CONTACT_RECORDS + f""",
+v AS (SELECT * FROM (SELECT *, {sql.iso_ts('updated_text')} AS ut,
+        row_number() OVER (PARTITION BY id, {sql.iso_ts('updated_text')} ORDER BY page_id, pos) AS rn
+      FROM crec) WHERE rn = 1 AND ut IS NOT NULL)
+SELECT id, ut AS valid_from, lead(ut) OVER (PARTITION BY id ORDER BY ut) AS valid_to,
+       lead(ut) OVER (PARTITION BY id ORDER BY ut) IS NULL AS is_current,
+       firstname, lastname, email, phone, company, hs_marketable_status, archived
+FROM v"""

@@ -72,6 +72,7 @@ def test_parse_bool(spark):
 
 
 def test_email_and_phone_keys(spark):
+    # Made-up addresses and numbers for the test.
     emails = [" Ana@Example.COM ", "n/a", "", None, "x@", "ÉLODIE@exämple.fr"]
     assert _one_col(spark, emails, email_key) == [
         "ana@example.com", None, None, None, "x@", "élodie@exämple.fr"
