@@ -198,13 +198,25 @@ def deals_extract(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return read_csv(spark, csv_path, flat.schema)
 
 
+# Columns of the reloaded export: scalar envelope fields, then the nested ones.
+RELOAD_COLUMNS = [
+    "archived",
+    "archived_at",
+    "id",
+    "object_write_trace_id",
+    "properties",
+    "associations",
+    "properties_with_history",
+]
+
+
 def reload_deals_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the deals as JSON, then load the export back with its declared
     schema, as the loader does instead of calling the service again."""
     out = output_dir or work_dir(spark, "reload_deals_json")
     path = os.path.join(out, "deals_json")
     write_json(deal_json_export(read_deal_records(spark, data_dir)), path, skip_empty=False)
-    return read_deals_json(spark, path)
+    return read_deals_json(spark, path).select(*RELOAD_COLUMNS)
 
 
 # --- preview and counts ------------------------------------------------------
