@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crmlake.session import work_dir
 from crmlake.sinks.files import committed_snapshots, publish_snapshot
 from crmlake.streaming.sources import read_table_stream
+from crmlake.streaming.upserts import read_changes
 
 FIRST_DELIVERY_COLUMNS = ["id", "updated_at", "run_id", "page_no", "pos"]
 
@@ -32,9 +33,9 @@ def streaming_dedup_deliveries(
     A streaming aggregation keeps the earliest (run_id, page_no, pos) per
     (id, updated_at) in the state store, so a late delivery that is earlier
     in that order still wins. Each batch appends only the versions it
-    changed, under its own batch folder; reading the folder and keeping the
-    earliest row per version gives the result. A replayed batch rewrites its
-    own folder only.
+    changed, under its own batch folder, committed by its marker; reading the
+    committed folders and keeping the earliest row per version gives the
+    result. A replayed batch rewrites its own folder only.
     """
     out = output_dir or work_dir(spark, "streaming_dedup_deliveries")
     changes_root = os.path.join(out, "changes")
@@ -46,7 +47,7 @@ def streaming_dedup_deliveries(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(changes_root, f"batch={batch_id}"))
+        publish_snapshot(batch, changes_root, batch_id)
 
     query = (
         firsts.writeStream.outputMode("update")
@@ -56,7 +57,10 @@ def streaming_dedup_deliveries(
         .start()
     )
     query.awaitTermination()
-    return first_deliveries(spark.read.parquet(changes_root))
+    changes = read_changes(spark, changes_root)
+    if changes is None:
+        changes = spark.createDataFrame([], firsts.schema)
+    return first_deliveries(changes)
 
 
 def hourly_request_metrics(fetches: DataFrame) -> DataFrame:

@@ -1,24 +1,32 @@
 """Incremental upserts of current-state tables from record streams.
 
-Each micro-batch is merged into the table's newest snapshot and published as
-a new snapshot named by the batch id. The stream's checkpoint records which
-files each batch read; a batch replayed after a failure reads the snapshot
-of the batch before it and writes its own snapshot again, so its effect is
-applied exactly once. Snapshots are never overwritten by a later batch.
+The merge rules reduce to aggregates per key that do not depend on arrival
+order, so Structured Streaming's state store keeps them: each micro-batch
+updates the aggregates of the keys it touches, and the sink writes only
+those keys' resulting rows, as a change folder named by the batch id. The
+current table is the base table with each key's row from its latest change
+folder laid over it. A batch costs work in proportion to what it touches,
+not to the size of the table.
+
+The stream's checkpoint records which files each batch read and the state
+after it; a batch replayed after a failure rewrites its own change folder,
+so its effect is applied exactly once. A change folder counts only once its
+``_SUCCESS`` marker is written, so readers never see a half-written batch.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.functions import parse_amount
+from crmlake.operators.latest import pick_per_key
 from crmlake.plans.common import non_blank_id
 from crmlake.schemas import CONTACTS_TABLE, DEALS_CURRENT
 from crmlake.session import work_dir
-from crmlake.sinks.files import committed_snapshots, publish_snapshot, write_json
+from crmlake.sinks.files import committed_snapshots, publish_snapshot
 from crmlake.sources.contact_pages import bad_pages, page_records, with_contact_properties
 from crmlake.sources.tables import deal_property, read_deals_current
 from crmlake.streaming.sources import read_table_stream
@@ -26,25 +34,24 @@ from crmlake.streaming.sources import read_table_stream
 DEAL_FIELDS = ["dealname", "amount", "pipeline", "updated_at"]
 
 
-def snapshot_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    """The newest committed snapshot written by a batch before ``batch_id``."""
-    older = [p for p in committed_snapshots(spark, root) if int(os.path.basename(p)[2:]) < batch_id]
-    return older[-1] if older else None
+# --- deals --------------------------------------------------------------------
 
 
-def merge_deal_runs(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of deal records into ``state`` as if each extraction run
-    were merged in ascending run_id order.
-
-    Each run is reduced to one row per id (greatest version, nulls last,
-    ties to the smallest page and position). Applied run by run, the rule
-    "insert if unseen, else take a strictly newer non-null version" leaves,
-    per id, the starting row when its version is null, else the newest
-    candidate if it is newer, ties going to the earliest run. The starting
-    row is the stored one, or for an unseen id its earliest run's candidate.
-    That result is computed here with two aggregates and one join.
+def deal_candidates(records: DataFrame) -> DataFrame:
+    """Per id, the two rows the run-ordered merge can end with.
+
+    Applying runs in ascending run_id order, each reduced to one row per id
+    (greatest version, nulls last, ties to the smallest page and position),
+    with the rule "insert if unseen, else take a strictly newer non-null
+    version", leaves per id: the starting row when its version is null,
+    else the newest candidate if it is newer, ties going to the earliest
+    run. The starting row is the stored one, or for an unseen id its
+    earliest run's row. So two aggregates suffice: ``first`` (the earliest
+    run's row) and ``best`` (the newest non-null version, earliest on ties).
+    Both are associative, so they can be combined map-side and kept in a
+    streaming state store.
     """
-    rows = batch.where(~F.col("archived") & non_blank_id()).select(
+    rows = records.where(~F.col("archived") & non_blank_id()).select(
         "id",
         "run_id",
         "page_no",
@@ -62,26 +69,71 @@ def merge_deal_runs(state: DataFrame, batch: DataFrame) -> DataFrame:
     best_order = F.when(
         v.isNotNull(), F.struct(v, -F.col("run_id"), -F.col("page_no"), -F.col("pos"))
     )
-    cands = rows.groupBy("id").agg(
+    return rows.groupBy("id").agg(
         F.min_by(payload, first_order).alias("first"), F.max_by(payload, best_order).alias("best")
     )
-    s = state.select("id", F.struct(*[F.col(c) for c in DEAL_FIELDS]).alias("stored"))
-    m = cands.join(s, "id", "full_outer")
-    start = F.coalesce(F.col("stored"), F.col("first"))
+
+
+def _resolve(stored: Column, first: Column, best: Column) -> tuple[Column, Column]:
+    """The merged row, and whether it differs from the stored one."""
+    start = F.coalesce(stored, first)
     newer = (
-        start.updated_at.isNotNull()
-        & F.col("best").isNotNull()
-        & (F.col("best.updated_at") > start.updated_at)
+        start.updated_at.isNotNull() & best.isNotNull() & (best.updated_at > start.updated_at)
     )
-    final = F.when(newer, F.col("best")).otherwise(start)
+    changed = stored.isNull() | newer
+    return F.when(newer, best).otherwise(start), changed
+
+
+def _stored(table: DataFrame) -> DataFrame:
+    return table.select("id", F.struct(*[F.col(c) for c in DEAL_FIELDS]).alias("stored"))
+
+
+def merge_deal_runs(state: DataFrame, batch: DataFrame) -> DataFrame:
+    """The whole table after merging a batch of deal records into ``state``,
+    each extraction run applied in ascending run_id order."""
+    m = deal_candidates(batch).join(_stored(state), "id", "full_outer")
+    final, _ = _resolve(F.col("stored"), F.col("first"), F.col("best"))
     return m.select("id", final.alias("f")).select(
         "id", *[F.col(f"f.{c}").alias(c) for c in DEAL_FIELDS]
     )
 
 
-def _run_available(stream: DataFrame, handler, checkpoint: str) -> None:
+def deal_changes(candidates: DataFrame, base: DataFrame) -> DataFrame:
+    """The rows that differ from ``base`` for the ids in ``candidates``.
+
+    Only the touched ids are looked up in the base table (a semi-join on the
+    small candidate side), so the base is scanned but never shuffled whole.
+    """
+    touched = base.join(candidates.select("id"), "id", "left_semi")
+    m = candidates.join(_stored(touched), "id", "left")
+    final, changed = _resolve(F.col("stored"), F.col("first"), F.col("best"))
+    return m.where(changed).select("id", final.alias("f")).select(
+        "id", *[F.col(f"f.{c}").alias(c) for c in DEAL_FIELDS]
+    )
+
+
+def read_changes(spark: SparkSession, root: str) -> DataFrame | None:
+    """The committed change folders under ``root`` with their batch id ``v``."""
+    paths = committed_snapshots(spark, root)
+    if not paths:
+        return None
+    return spark.read.option("basePath", root).parquet(*paths)
+
+
+def current_table(spark: SparkSession, base: DataFrame, root: str, key: str = "id") -> DataFrame:
+    """The base table with each key's row from its latest change laid over it."""
+    columns = base.columns
+    changes = read_changes(spark, root)
+    if changes is None:
+        return base
+    latest = pick_per_key(changes, [key], [F.col("v")], [c for c in columns if c != key])
+    return base.join(latest.select(key), key, "left_anti").unionByName(latest.select(*columns))
+
+
+def _run_available(stream: DataFrame, handler, checkpoint: str, mode: str = "update") -> None:
     query = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -92,23 +144,19 @@ def _run_available(stream: DataFrame, handler, checkpoint: str) -> None:
 def upsert_deal_stream(
     spark: SparkSession,
     stream: DataFrame,
-    initial: DataFrame,
-    table_root: str,
+    base: DataFrame,
+    changes_root: str,
     checkpoint: str,
 ) -> DataFrame:
     """Run the incremental deal upsert over everything available in
-    ``stream`` and return the newest published table."""
+    ``stream`` and return the current table."""
+    base = base.select(*DEALS_CURRENT.names)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = snapshot_before(spark, table_root, batch_id)
-        state = spark.read.schema(DEALS_CURRENT).parquet(prev) if prev else initial
-        publish_snapshot(merge_deal_runs(state, batch), table_root, batch_id)
+        publish_snapshot(deal_changes(batch, base), changes_root, batch_id)
 
-    _run_available(stream, handle, checkpoint)
-    snaps = committed_snapshots(spark, table_root)
-    if not snaps:
-        return initial.select(*DEALS_CURRENT.names)
-    return spark.read.schema(DEALS_CURRENT).parquet(snaps[-1])
+    _run_available(deal_candidates(stream), handle, checkpoint)
+    return current_table(spark, base, changes_root)
 
 
 def incremental_upsert(
@@ -125,34 +173,38 @@ def incremental_upsert(
         spark,
         stream,
         read_deals_current(spark, data_dir),
-        os.path.join(out, "deals"),
+        os.path.join(out, "changes"),
         os.path.join(out, "checkpoint"),
     )
 
 
-CONTACT_STATE_COLUMNS = [*CONTACTS_TABLE.names, "page_id", "pos"]
+# --- contacts -----------------------------------------------------------------
 
+CONTACT_FIELDS = [c for c in CONTACTS_TABLE.names if c != "id"]
 
-def merge_contacts(state: DataFrame, pages: DataFrame) -> DataFrame:
-    """Merge a batch of contact pages into the contacts state.
 
-    A stored contact is replaced only by a newer version; among equal
-    versions the smallest page_id, then position, is kept. The state carries
-    page_id and pos so the result does not depend on batch boundaries.
-    """
+def contact_latest(pages: DataFrame) -> DataFrame:
+    """Per contact id, the newest version (ties to the smallest page_id, then
+    position), as an aggregate that does not depend on arrival order."""
     recs = with_contact_properties(page_records(pages)).where(F.col("updated_at").isNotNull())
-    cols = [c for c in CONTACT_STATE_COLUMNS if c != "id"]
     rank = F.struct(F.col("updated_at"), -F.col("page_id"), -F.col("pos"))
-    new = recs.groupBy("id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("n")
+    latest = recs.groupBy("id").agg(
+        F.max_by(F.struct(*[F.col(c) for c in CONTACT_FIELDS]), rank).alias("c")
+    )
+    return latest.select("id", *[F.col(f"c.{c}").alias(c) for c in CONTACT_FIELDS])
+
+
+def merge_contacts(state: DataFrame, pages: DataFrame) -> DataFrame:
+    """The contacts table after a batch of pages: a stored contact is replaced
+    only by a newer version."""
+    new = contact_latest(pages).select("id", F.struct(*CONTACT_FIELDS).alias("n"))
+    old = state.select("id", F.struct(*CONTACT_FIELDS).alias("s"))
+    m = new.join(old, "id", "full_outer")
+    take_new = F.col("s").isNull() | (
+        F.col("n").isNotNull() & (F.col("n.updated_at") > F.col("s.updated_at"))
     )
-    s = state.select("id", F.struct(*[F.col(c) for c in cols]).alias("s"))
-    m = new.join(s, "id", "full_outer")
-    n_rank = F.struct(F.col("n.updated_at"), -F.col("n.page_id"), -F.col("n.pos"))
-    s_rank = F.struct(F.col("s.updated_at"), -F.col("s.page_id"), -F.col("s.pos"))
-    take_new = F.col("s").isNull() | (F.col("n").isNotNull() & (n_rank > s_rank))
     final = F.when(take_new, F.col("n")).otherwise(F.col("s"))
-    return m.select("id", final.alias("f")).select("id", *[F.col(f"f.{c}").alias(c) for c in cols])
+    return m.select("id", final.alias("f")).select("id", *[F.col(f"f.{c}").alias(c) for c in CONTACT_FIELDS])
 
 
 def streaming_contacts_upsert(
@@ -161,24 +213,29 @@ def streaming_contacts_upsert(
     output_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep the current contacts table up to date from the contact page
-    stream. Pages whose body cannot be used are set aside per batch."""
+    """Keep the current contacts table up to date from the contact page stream.
+
+    Two queries read the stream: one sets aside pages whose body cannot be
+    used, the other keeps each contact's newest version in the state store
+    and writes the contacts each batch changed.
+    """
     out = output_dir or work_dir(spark, "streaming_contacts_upsert")
-    table_root = os.path.join(out, "contacts")
+    changes_root = os.path.join(out, "changes")
     stream = read_table_stream(spark, data_dir, "contact_pages", max_files_per_trigger)
-    empty = spark.createDataFrame([], CONTACTS_TABLE).withColumn(
-        "page_id", F.lit(None).cast("bigint")
-    ).withColumn("pos", F.lit(None).cast("int"))
+
+    set_aside = (
+        bad_pages(stream)
+        .writeStream.format("json")
+        .option("path", os.path.join(out, "bad_pages"))
+        .option("checkpointLocation", os.path.join(out, "checkpoint_bad_pages"))
+        .trigger(availableNow=True)
+        .start()
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_json(bad_pages(batch), os.path.join(out, "bad_pages", f"batch={batch_id}"))
-        prev = snapshot_before(spark, table_root, batch_id)
-        state = spark.read.parquet(prev) if prev else empty
-        publish_snapshot(merge_contacts(state, batch), table_root, batch_id)
-        batch.unpersist()
-
-    _run_available(stream, handle, os.path.join(out, "checkpoint"))
-    snaps = committed_snapshots(spark, table_root)
-    table = spark.read.parquet(snaps[-1]) if snaps else empty
-    return table.select(*CONTACTS_TABLE.names)
+        publish_snapshot(batch, changes_root, batch_id)
+
+    _run_available(contact_latest(stream), handle, os.path.join(out, "checkpoint"))
+    set_aside.awaitTermination()
+    empty = spark.createDataFrame([], CONTACTS_TABLE)
+    return current_table(spark, empty, changes_root).select(*CONTACTS_TABLE.names)
