@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from crmlake.functions import parse_amount
 from crmlake.operators.latest import pick_per_key
+from crmlake.plans import sqlparts as sql
 from crmlake.plans.common import non_blank_id
 from crmlake.schemas import CONTACTS_TABLE, DEALS_CURRENT
 from crmlake.session import work_dir
@@ -239,3 +240,36 @@ def streaming_contacts_upsert(
     set_aside.awaitTermination()
     empty = spark.createDataFrame([], CONTACTS_TABLE)
     return current_table(spark, empty, changes_root).select(*CONTACTS_TABLE.names)
+
+
+# --- reference SQL ------------------------------------------------------------
+
+# The current deals table after merging every run, in run order, into the
+# stored table: per id, the stored row (or the earliest run's row for a new
+# id) unless a strictly newer non-null version arrived, the earliest such
+# run winning ties.
+INCREMENTAL_UPSERT_SQL = f"""
+WITH r AS (
+  SELECT id, run_id, page_no, pos, properties['dealname'] AS dealname,
+         {sql.amount("properties['amount']")} AS amount, properties['pipeline'] AS pipeline, updated_at
+  FROM deal_records WHERE NOT archived AND id IS NOT NULL AND length({sql.strip('id')}) > 0),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id
+        ORDER BY run_id, updated_at DESC NULLS LAST, page_no, pos) AS rn FROM r) WHERE rn = 1),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id
+        ORDER BY updated_at DESC, run_id, page_no, pos) AS rn FROM r WHERE updated_at IS NOT NULL)
+      WHERE rn = 1),
+s AS (
+  SELECT coalesce(t.id, f.id) AS id,
+    CASE WHEN t.id IS NOT NULL THEN t.dealname ELSE f.dealname END AS dealname,
+    CASE WHEN t.id IS NOT NULL THEN t.amount ELSE f.amount END AS amount,
+    CASE WHEN t.id IS NOT NULL THEN t.pipeline ELSE f.pipeline END AS pipeline,
+    CASE WHEN t.id IS NOT NULL THEN t.updated_at ELSE f.updated_at END AS updated_at
+  FROM deals_current t FULL OUTER JOIN f ON t.id = f.id)
+SELECT s.id,
+  CASE WHEN newer THEN b.dealname ELSE s.dealname END AS dealname,
+  CASE WHEN newer THEN b.amount ELSE s.amount END AS amount,
+  CASE WHEN newer THEN b.pipeline ELSE s.pipeline END AS pipeline,
+  CASE WHEN newer THEN b.updated_at ELSE s.updated_at END AS updated_at
+FROM (SELECT s.*, s.updated_at IS NOT NULL AND b.updated_at IS NOT NULL
+             AND b.updated_at > s.updated_at AS newer, b.id AS bid FROM s LEFT JOIN b ON b.id = s.id) s
+LEFT JOIN b ON b.id = s.id"""
