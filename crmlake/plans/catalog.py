@@ -75,6 +75,7 @@ def build_catalog(
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The property catalog rows of the tables in ``data_dir``."""
     return build_catalog(read_property_definitions(spark, data_dir), read_object_schemas(spark, data_dir))
 
 

@@ -206,7 +206,6 @@ def approx_distinct_email_domains(spark: SparkSession, data_dir: str, lg_k: int
 
 
 __all__ = [
-    "CONTACT_PROPERTIES",
     "approx_distinct_email_domains",
     "contact_duplicates_by_email",
     "contact_field_changes",

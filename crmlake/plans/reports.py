@@ -254,12 +254,12 @@ GROUP BY pipeline, stage"""
 AMOUNT_OUTLIER_FLAGS_SQL = _CUR + f"""
 , a AS (SELECT id, {sql.prop('pipeline')} AS pipeline, {sql.amount(sql.prop('amount'))} AS amount
         FROM cur),
-a2 AS (SELECT * FROM a WHERE amount IS NOT NULL),
+priced AS (SELECT * FROM a WHERE amount IS NOT NULL),
 med AS (SELECT pipeline, quantile_cont(CAST(amount AS DOUBLE), 0.5) AS median_amount
-        FROM a2 GROUP BY pipeline),
-dev AS (SELECT a2.*, med.median_amount,
-               abs(CAST(a2.amount AS DOUBLE) - med.median_amount) AS abs_dev
-        FROM a2 JOIN med ON a2.pipeline IS NOT DISTINCT FROM med.pipeline),
+        FROM priced GROUP BY pipeline),
+dev AS (SELECT priced.*, med.median_amount,
+               abs(CAST(priced.amount AS DOUBLE) - med.median_amount) AS abs_dev
+        FROM priced JOIN med ON priced.pipeline IS NOT DISTINCT FROM med.pipeline),
 mad AS (SELECT pipeline, quantile_cont(abs_dev, 0.5) AS mad FROM dev GROUP BY pipeline)
 SELECT dev.id, dev.pipeline, dev.amount, dev.median_amount, mad.mad,
        dev.abs_dev / mad.mad AS score

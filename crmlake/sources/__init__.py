@@ -1,7 +1,8 @@
 """Sources: saved extract tables, raw contact pages, the deal JSON export, JDBC."""
 
 from crmlake.sources.contact_pages import bad_pages, page_records, parse_pages
-from crmlake.sources.json_export import read_deals_json, read_jdbc
+from crmlake.sources.jdbc import read_jdbc
+from crmlake.sources.json_export import read_deals_json
 from crmlake.sources.paged import PagedSource, saved_page_fetcher
 from crmlake.sources.tables import (
     deal_property,

@@ -1,4 +1,4 @@
-"""Reading the nested deal JSON export back, and reading JDBC tables."""
+"""Reading the nested deal JSON export back."""
 
 from __future__ import annotations
 
@@ -16,17 +16,3 @@ def read_deals_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DEAL_JSON_EXPORT).json(
         path, mode="FAILFAST", timestampFormat=TIMESTAMP_FORMAT
     )
-
-
-def read_jdbc(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    properties: dict[str, str] | None = None,
-    predicates: list[str] | None = None,
-) -> DataFrame:
-    """Read a database table, split into one task per predicate when given."""
-    props = dict(properties or {})
-    if predicates:
-        return spark.read.jdbc(url, table, predicates=predicates, properties=props)
-    return spark.read.jdbc(url, table, properties=props)

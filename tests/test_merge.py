@@ -9,23 +9,23 @@ from crmlake.operators.latest import latest_per_key
 from crmlake.operators.merge import change_set, classify_merge, outcome_counts, upsert
 from crmlake.schemas import DEALS_CURRENT
 
-T1 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-T2 = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
-T3 = dt.datetime(2024, 1, 3, tzinfo=dt.timezone.utc)
+EARLY = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+MIDDLE = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
+LATE = dt.datetime(2024, 1, 3, tzinfo=dt.timezone.utc)
 
 # (case, target row or None, staged rows, expected (amount, version) or None)
 CASES = [
-    ("new id", None, [(10, T1)], (10, T1)),
+    ("new id", None, [(10, EARLY)], (10, EARLY)),
     ("new id, null version", None, [(10, None)], (10, None)),
-    ("newer", (1, T1), [(10, T2)], (10, T2)),
-    ("newer, null value", (1, T1), [(None, T2)], (None, T2)),
-    ("same version", (1, T1), [(10, T1)], (1, T1)),
-    ("older", (1, T2), [(10, T1)], (1, T2)),
-    ("null source version", (1, T1), [(10, None)], (1, T1)),
-    ("null target version", (1, None), [(10, T2)], (1, None)),
-    ("not staged", (1, T1), [], (1, T1)),
-    ("staged twice", (1, T1), [(20, T3), (10, T2)], (20, T3)),
-    ("staged twice, tied", None, [(10, T2), (20, T2)], (10, T2)),
+    ("newer", (1, EARLY), [(10, MIDDLE)], (10, MIDDLE)),
+    ("newer, null value", (1, EARLY), [(None, MIDDLE)], (None, MIDDLE)),
+    ("same version", (1, EARLY), [(10, EARLY)], (1, EARLY)),
+    ("older", (1, MIDDLE), [(10, EARLY)], (1, MIDDLE)),
+    ("null source version", (1, EARLY), [(10, None)], (1, EARLY)),
+    ("null target version", (1, None), [(10, MIDDLE)], (1, None)),
+    ("not staged", (1, EARLY), [], (1, EARLY)),
+    ("staged twice", (1, EARLY), [(20, LATE), (10, MIDDLE)], (20, LATE)),
+    ("staged twice, tied", None, [(10, MIDDLE), (20, MIDDLE)], (10, MIDDLE)),
 ]
 
 
