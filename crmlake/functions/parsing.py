@@ -19,14 +19,18 @@ WHITE_SPACE = " \t\n\r\f\u000b"
 # optional exponent such as 1.5e3.
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
-# An ISO-8601 calendar date, optionally followed by a time of day and a zone
-# designator (Z or an offset such as +07:00).
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
-ISO_ZONED_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})$"
+# An ISO-8601 calendar date, optionally followed by a time of day (hours and
+# minutes, optional seconds and fraction) and a zone designator: Z, or an
+# offset as +hh:mm, +hhmm or +hh. Groups: date, hour, minute, second,
+# fraction, zone.
+ISO_PATTERN = (
+    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d{1,9})?)?"
+    r"(Z|[+-]\d{2}(?::?\d{2})?)?)?$"
 )
 
+# Text already in the canonical form: date, T, full time, explicit zone.
+CANONICAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -49,20 +53,42 @@ def parse_amount(c: Column | str) -> Column:
     return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast(AMOUNT_TYPE))
 
 
+def _group(s: Column, i: int, default: str) -> Column:
+    g = F.regexp_extract(s, ISO_PATTERN, i)
+    return F.when(g == "", F.lit(default)).otherwise(g)
+
+
 def parse_iso_timestamp(c: Column | str) -> Column:
     """Read ISO-8601 text as an instant; anything else is null.
 
     A zone designator is applied; text without one is read as UTC, and a
     bare date is midnight UTC. Epoch numbers, words and impossible dates
-    give null. The result does not depend on the session time zone.
+    give null. Text not yet in canonical form (full time, explicit offset) is
+    rewritten to it first, so the result does not depend on the session
+    time zone; canonical text, the common case, costs one pattern match.
     """
     s = _col(c)
-    normalised = (
-        F.when(s.rlike(ISO_ZONED_PATTERN), s)
-        .when(s.rlike(ISO_LOCAL_PATTERN), F.concat(s, F.lit("Z")))
-        .when(s.rlike(ISO_DATE_PATTERN), F.concat(s, F.lit("T00:00:00Z")))
+    zone = F.regexp_extract(s, ISO_PATTERN, 6)
+    digits = F.regexp_replace(zone, r"[^0-9]", "")
+    offset = F.concat(
+        F.substring(zone, 1, 1),
+        F.substring(digits, 1, 2),
+        F.lit(":"),
+        F.when(F.length(digits) == 4, F.substring(digits, 3, 2)).otherwise(F.lit("00")),
+    )
+    canonical = F.concat(
+        F.regexp_extract(s, ISO_PATTERN, 1),
+        F.lit("T"),
+        _group(s, 2, "00"),
+        F.lit(":"),
+        _group(s, 3, "00"),
+        F.lit(":"),
+        _group(s, 4, "00"),
+        F.regexp_extract(s, ISO_PATTERN, 5),
+        F.when((zone == "") | (zone == "Z"), F.lit("Z")).otherwise(offset),
     )
-    return normalised.try_cast("timestamp")
+    text = F.when(s.rlike(CANONICAL_PATTERN), s).when(s.rlike(ISO_PATTERN), canonical)
+    return text.try_cast("timestamp")
 
 
 def parse_bool(c: Column | str) -> Column:

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 _WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 _DECIMAL_RE = r"'[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?'"
-_ZONED_RE = r"'\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})'"
-_LOCAL_RE = r"'\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?'"
-_DATE_RE = r"'\d{4}-\d{2}-\d{2}'"
+_ISO_RE = (
+    r"'^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d{1,9})?)?"
+    r"(Z|[+-]\d{2}(?::?\d{2})?)?)?$'"
+)
 
 
 def strip(x: str) -> str:
@@ -30,10 +31,24 @@ def amount(x: str) -> str:
 
 def iso_ts(x: str) -> str:
     """SQL: the ISO-8601 rule for dates and date-times, as an instant."""
+
+    def g(i: int, default: str = "") -> str:
+        e = f"regexp_extract({x}, {_ISO_RE}, {i})"
+        return e if not default else f"(CASE WHEN {e} = '' THEN '{default}' ELSE {e} END)"
+
+    zone = g(6)
+    digits = f"regexp_replace({zone}, '[^0-9]', '', 'g')"
+    offset = (
+        f"(substr({zone}, 1, 1) || substr({digits}, 1, 2) || ':' || "
+        f"CASE WHEN length({digits}) = 4 THEN substr({digits}, 3, 2) ELSE '00' END)"
+    )
+    canonical = (
+        f"({g(1)} || 'T' || {g(2, '00')} || ':' || {g(3, '00')} || ':' || {g(4, '00')} || {g(5)} || "
+        f"CASE WHEN {zone} IN ('', 'Z') THEN 'Z' ELSE {offset} END)"
+    )
     return (
-        f"(CASE WHEN regexp_full_match({x}, {_ZONED_RE}) THEN TRY_CAST({x} AS TIMESTAMPTZ) "
-        f"WHEN regexp_full_match({x}, {_LOCAL_RE}) THEN TRY_CAST({x} || 'Z' AS TIMESTAMPTZ) "
-        f"WHEN regexp_full_match({x}, {_DATE_RE}) THEN TRY_CAST({x} || 'T00:00:00Z' AS TIMESTAMPTZ) END)"
+        f"(CASE WHEN regexp_full_match({x}, {_ISO_RE}) AND {g(2)} <> '24' "
+        f"THEN TRY_CAST({canonical} AS TIMESTAMPTZ) END)"
     )
 
 

@@ -37,6 +37,10 @@ def test_parse_iso_timestamp(spark):
         "2024-03-01T17:15:30+07:00",
         "2024-03-01",
         "2024-03-01T10:15:30",
+        "2024-03-01T17:15:30+0700",
+        "2024-03-01T17:15:30+07",
+        "2024-03-01T10:15Z",
+        "2024-03-01 10:15:30.1234567Z",
         "",
         "2024-02-30",
         "03/01/2024",
@@ -46,6 +50,7 @@ def test_parse_iso_timestamp(spark):
         "epoch",
         "not-a-date",
         None,
+        "2024-03-01T24:00:00Z",
     ]
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
@@ -62,7 +67,11 @@ def test_parse_iso_timestamp(spark):
         micros(2024, 3, 1, 10, 15, 30),
         micros(2024, 3, 1),
         micros(2024, 3, 1, 10, 15, 30),
-    ] + [None] * 9
+        micros(2024, 3, 1, 10, 15, 30),
+        micros(2024, 3, 1, 10, 15, 30),
+        micros(2024, 3, 1, 10, 15),
+        micros(2024, 3, 1, 10, 15, 30) + 123_456,
+    ] + [None] * 10
     assert got == want
 
 
