@@ -78,7 +78,9 @@ def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     keeps the edge count linear in the number of contacts, where pairing all
     contacts of a popular key would be quadratic.
     """
-    cur = current_contacts(read_contact_pages(spark, data_dir), drop_archived=True)
+    cur = current_contacts(read_contact_pages(spark, data_dir), drop_archived=True).where(
+        F.col("id").isNotNull()
+    )
     keys = cur.select(
         "id",
         F.array_compact(
