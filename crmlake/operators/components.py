@@ -62,9 +62,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     ``node``, ``component``. Nodes only linked to themselves form their own
     component.
     """
-    spark = edges.sparkSession
+    edges = materialize(edges.select("u", "v"))
     nodes = edges.select(F.col("u").alias("node")).union(edges.select(F.col("v").alias("node"))).distinct()
-    e = materialize(_canonical(edges.select("u", "v")))
+    e = materialize(_canonical(edges))
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
