@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crmlake.functions import utc_month
 from crmlake.operators.latest import newest_version_order, pick_per_key
 from crmlake.operators.neighbors import with_neighbors
 from crmlake.plans import sqlparts as sql
@@ -137,6 +138,39 @@ def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def month_end_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals and amount per pipeline and stage as they stood at the end of
+    every month of the delivered history.
+
+    A deal counts at the end of month m when its version current at that
+    instant (the newest with updated_at before the next month begins) is not
+    archived. Months run from the first to the last month holding a version.
+    Each version is exploded over the month ends it spans, which are
+    bounded by the history's length, so no range join is needed; the
+    one-row month range is the only broadcast.
+    """
+    versions = deal_versions(
+        read_deal_records(spark, data_dir), ["pipeline", "dealstage", "amount_value"]
+    )
+    paired = with_neighbors(versions, "id", "updated_at", [], prev=False, next=True)
+    span = versions.agg(F.max(utc_month("updated_at")).alias("last_month"))
+    first = utc_month("updated_at")
+    last = F.coalesce(
+        F.add_months(utc_month("next_updated_at"), -1), F.col("last_month")
+    )
+    spans = paired.crossJoin(F.broadcast(span)).where(~F.col("archived"))
+    months = spans.where(last >= first).select(
+        F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        "pipeline",
+        "dealstage",
+        "amount_value",
+    )
+    return months.groupBy("month", "pipeline", "dealstage").agg(
+        F.count(F.lit(1)).alias("deals"),
+        F.sum("amount_value").cast("decimal(38,6)").alias("amount_total"),
+    )
+
+
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -228,3 +262,21 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id
                 ORDER BY updated_at DESC, run_id, page_no, pos) AS rn
       FROM deal_records WHERE updated_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00')
 WHERE rn = 1"""
+
+# Deals and amount per pipeline and stage at the end of every month.
+MONTH_END_PIPELINE_SQL = _VER + f"""
+, h AS (SELECT id, updated_at AS valid_from,
+               lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) AS valid_to,
+               {sql.prop('pipeline')} AS pipeline, {sql.prop('dealstage')} AS dealstage,
+               {sql.amount(sql.prop('amount'))} AS amount, archived FROM ver),
+months AS (
+  SELECT unnest(generate_series(min(date_trunc('month', timezone('UTC', updated_at))),
+                                max(date_trunc('month', timezone('UTC', updated_at))),
+                                INTERVAL 1 MONTH)) AS m
+  FROM ver),
+ends AS (SELECT CAST(m AS DATE) AS month, timezone('UTC', m + INTERVAL 1 MONTH) AS end_at FROM months)
+SELECT ends.month, h.pipeline, h.dealstage, CAST(count(*) AS BIGINT) AS deals,
+       CAST(sum(h.amount) AS DECIMAL(38,6)) AS amount_total
+FROM ends JOIN h ON h.valid_from < ends.end_at AND (h.valid_to IS NULL OR h.valid_to >= ends.end_at)
+WHERE NOT h.archived
+GROUP BY 1, 2, 3"""
