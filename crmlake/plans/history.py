@@ -84,6 +84,18 @@ def closedate_slips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def owner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner reassignments: consecutive versions of a deal whose raw
+    ``owner_id`` differs (null against a value counts, null against null
+    does not)."""
+    versions = deal_versions(read_deal_records(spark, data_dir), ["owner_id"])
+    paired = with_neighbors(versions, "id", "updated_at", ["owner_id"])
+    old, new = F.col("prev_owner_id"), F.col("owner_id")
+    return paired.where(F.col("prev_updated_at").isNotNull() & ~old.eqNullSafe(new)).select(
+        "id", "updated_at", old.alias("old_owner"), new.alias("new_owner")
+    )
+
+
 def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage-to-stage moves between consecutive versions, per pipeline."""
     versions = deal_versions(read_deal_records(spark, data_dir), ["dealstage", "pipeline"])
@@ -280,3 +292,11 @@ SELECT ends.month, h.pipeline, h.dealstage, CAST(count(*) AS BIGINT) AS deals,
 FROM ends JOIN h ON h.valid_from < ends.end_at AND (h.valid_to IS NULL OR h.valid_to >= ends.end_at)
 WHERE NOT h.archived
 GROUP BY 1, 2, 3"""
+
+# Owner reassignments between consecutive versions.
+OWNER_CHANGES_SQL = _VER + f"""
+, v AS (SELECT id, updated_at, {sql.prop('owner_id')} AS owner,
+               row_number() OVER (PARTITION BY id ORDER BY updated_at) AS k FROM ver),
+p AS (SELECT *, lag(owner) OVER (PARTITION BY id ORDER BY updated_at) AS prev FROM v)
+SELECT id, updated_at, prev AS old_owner, owner AS new_owner
+FROM p WHERE k > 1 AND prev IS DISTINCT FROM owner"""
