@@ -7,6 +7,8 @@ from crmlake.streaming.monitors import (
 )
 from crmlake.streaming.sources import read_stream, read_table_stream
 from crmlake.streaming.upserts import (
+    compact,
+    current_table,
     incremental_upsert,
     merge_contacts,
     merge_deal_runs,
@@ -15,6 +17,8 @@ from crmlake.streaming.upserts import (
 )
 
 __all__ = [
+    "compact",
+    "current_table",
     "hourly_request_metrics",
     "incremental_upsert",
     "merge_contacts",

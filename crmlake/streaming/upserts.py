@@ -131,6 +131,18 @@ def current_table(spark: SparkSession, base: DataFrame, root: str, key: str = "i
     return base.join(latest.select(key), key, "left_anti").unionByName(latest.select(*columns))
 
 
+def compact(
+    spark: SparkSession, base: DataFrame, changes_root: str, output_root: str, version: str | int
+) -> str:
+    """Write the current table (base plus latest changes) as a new base
+    snapshot under ``output_root`` and return its path.
+
+    Readers of the new base need no change folders up to the stream's
+    latest batch; the stream itself keeps its state and carries on.
+    """
+    return publish_snapshot(current_table(spark, base, changes_root), output_root, version)
+
+
 def _run_available(stream: DataFrame, handler, checkpoint: str, mode: str = "update") -> None:
     query = (
         stream.writeStream.outputMode(mode)

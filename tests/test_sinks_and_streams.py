@@ -93,3 +93,17 @@ def test_contacts_extract_reports_bad_pages(spark, sf001, scratch):
     bad = spark.read.json(os.path.join(out, "bad_pages"))
     assert bad.where("reason = 'unparseable'").count() >= 0
     assert set(r["reason"] for r in bad.collect()) <= {"status", "unparseable", "no_results"}
+
+
+def test_compacted_base_equals_current_table(spark, sf0001, scratch):
+    from crmlake.streaming.upserts import compact, current_table, incremental_upsert
+    from crmlake.sources.tables import read_deals_current
+
+    out = os.path.join(scratch, "inc")
+    current = incremental_upsert(spark, sf0001, out)
+    base = read_deals_current(spark, sf0001)
+    path = compact(spark, base, os.path.join(out, "changes"), os.path.join(scratch, "base"), 1)
+    compacted = spark.read.parquet(path)
+    assert rows(compacted.toPandas()) == rows(current.toPandas())
+    again = current_table(spark, compacted, os.path.join(scratch, "no-changes-yet"))
+    assert rows(again.toPandas()) == rows(current.toPandas())
