@@ -65,12 +65,16 @@ def page_records(pages: DataFrame) -> DataFrame:
     ``archived``, ``createdAt`` and ``updatedAt`` text, and ``created_at`` and
     ``updated_at`` read as UTC instants.
     """
-    p = parse_pages(pages).where("body_ok")
+    p = parse_pages(pages)
+    # Exploding the results of usable pages only (null explodes to no rows)
+    # keeps the validity check and the parse in one projection, so each body
+    # is parsed once; a separate filter would be pushed below the parse and
+    # parse the body again.
     rec = p.select(
         "page_id",
         "run_id",
         "page_no",
-        F.posexplode("parsed.results").alias("pos", "r"),
+        F.posexplode(F.when(F.col("body_ok"), F.col("parsed.results"))).alias("pos", "r"),
     )
     return rec.select(
         "page_id",
