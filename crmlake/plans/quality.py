@@ -84,8 +84,7 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(F.col("updated_at").isNull(), F.lit("no_version")),
         )
     )
-    flagged = rows.select(*ARRIVAL, "id", reasons.alias("reasons")).where(F.size("reasons") > 0)
-    return flagged.select(*ARRIVAL, "id", F.explode("reasons").alias("reason"))
+    return rows.select(*ARRIVAL, "id", F.explode(reasons).alias("reason"))
 
 
 def deal_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +103,9 @@ def deal_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.struct(F.lit("createdate").alias("field"), created.alias("raw_value"))),
         )
     )
-    flagged = rows.select(*ARRIVAL, "id", failures.alias("f")).where(F.size("f") > 0)
-    exploded = flagged.select(*ARRIVAL, "id", F.explode("f").alias("x"))
+    # Exploding the (usually empty) array of failures drops clean records
+    # without a separate filter, which would parse the values a second time.
+    exploded = rows.select(*ARRIVAL, "id", F.explode(failures).alias("x"))
     return exploded.select(*ARRIVAL, "id", F.col("x.field").alias("field"), F.col("x.raw_value").alias("raw_value"))
 
 
