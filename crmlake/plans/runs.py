@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.operators.latest import pick_per_key
+from crmlake.session import materialize
 from crmlake.sources.contact_pages import parse_pages
 from crmlake.sources.tables import read_contact_pages, read_deal_records, read_page_fetches
 
@@ -37,7 +38,7 @@ def landed_pages(records: DataFrame) -> DataFrame:
     )
 
 
-def run_gaps(records: DataFrame, fetches: DataFrame) -> DataFrame:
+def run_gaps(records: DataFrame, fetches: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """The first gap of every run that has one: ``run_id``, ``first_gap_page``
     and ``pages`` (M + 1, M the run's largest page number in either table).
 
@@ -46,9 +47,10 @@ def run_gaps(records: DataFrame, fetches: DataFrame) -> DataFrame:
     is the smallest incomplete or missing page; when all pages are complete
     but the last one returned a next cursor, the gap is M + 1. Missing pages
     are found as successors of present pages that are not present, so no
-    page range is ever materialised.
+    page range is ever materialised. ``landed`` may pass in
+    ``landed_pages(records)`` when the caller needs it too.
     """
-    landed = landed_pages(records)
+    landed = landed_pages(records) if landed is None else landed
     fetched = latest_ok_fetches(fetches)
     present = (
         landed.select("run_id", "page_no")
@@ -102,8 +104,10 @@ def incomplete_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs whose page chain breaks, where, and how many rows lie on each side."""
     records = read_deal_records(spark, data_dir)
     fetches = read_page_fetches(spark, data_dir)
-    gaps = run_gaps(records, fetches)
-    per_page = landed_pages(records)
+    # One row per (run, page): written once and used twice, so the records
+    # are aggregated once.
+    per_page = materialize(landed_pages(records))
+    gaps = run_gaps(records, fetches, per_page)
     sides = per_page.join(gaps.select("run_id", "first_gap_page"), "run_id").groupBy("run_id").agg(
         F.sum(F.when(F.col("page_no") < F.col("first_gap_page"), F.col("rows")).otherwise(0))
         .cast("bigint").alias("rows_kept"),
