@@ -50,7 +50,9 @@ def run_gaps(records: DataFrame, fetches: DataFrame, landed: DataFrame | None =
     page range is ever materialised. ``landed`` may pass in
     ``landed_pages(records)`` when the caller needs it too.
     """
-    landed = landed_pages(records) if landed is None else landed
+    # Used more than once below; one row per (run, page), so writing it once
+    # is cheap and keeps the records from being aggregated twice.
+    landed = materialize(landed_pages(records)) if landed is None else landed
     fetched = latest_ok_fetches(fetches)
     present = (
         landed.select("run_id", "page_no")
