@@ -208,16 +208,20 @@ def incomplete_contact_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact scans whose page chain breaks at a rate-limited, unparseable
     or missing page, with the contacts read before and after the break."""
     pages = parse_pages(read_contact_pages(spark, data_dir))
-    good = pick_per_key(
-        pages.where("body_ok").select(
-            "run_id", "page_no", "page_id",
-            F.size("parsed.results").alias("contacts"),
-            F.col("parsed.paging.next.after").alias("next_after"),
-        ),
-        ["run_id", "page_no"],
-        [F.col("page_id")],
-        ["contacts", "next_after"],
-        largest=False,
+    # The first usable copy of each page: min_by skips rows whose ordering is
+    # null, so unusable copies drop out without a filter below the parse
+    # (which would parse every body again).
+    usable_id = F.when(F.col("body_ok"), F.col("page_id"))
+    page = F.struct(
+        F.size("parsed.results").alias("contacts"),
+        F.col("parsed.paging.next.after").alias("next_after"),
+    )
+    # One row per page, used several times below: written once.
+    good = materialize(
+        pages.groupBy("run_id", "page_no")
+        .agg(F.min_by(page, usable_id).alias("g"), F.min(usable_id).alias("page_id"))
+        .where(F.col("page_id").isNotNull())
+        .select("run_id", "page_no", "g.contacts", "g.next_after")
     )
     present = pages.select("run_id", "page_no").distinct()
     last = present.groupBy("run_id").agg(F.max("page_no").alias("m"))
