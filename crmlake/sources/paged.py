@@ -15,8 +15,11 @@ saved extracts are replayed.
 Options: ``chains`` (comma-separated, required), ``fetcher`` (required),
 ``limit`` (page size, default 100), ``properties`` (comma-separated keys to
 request), ``archived`` (``false`` by default: ask only for live records),
-``on_error`` (``fail`` by default; ``stop`` keeps what a chain read before a
-failed page and ends that chain).
+``retries`` (default 0) and ``retry_wait`` (seconds, default 1, doubled per
+attempt): how often a failed request (an exception or a body that is not a
+page) is sent again with the same cursor; ``on_error`` (``fail`` by
+default; ``stop`` keeps what a chain read before a page that still fails
+and ends that chain).
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from __future__ import annotations
 import importlib
 import json
 import os
+import time
 from collections.abc import Callable, Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -65,16 +69,23 @@ class PagedReader(DataSourceReader):
         props = [p for p in self.options.get("properties", "").split(",") if p]
         archived = self.options.get("archived", "false").lower() == "true"
         stop_on_error = self.options.get("on_error", "fail") == "stop"
+        retries = int(self.options.get("retries", "0"))
+        wait = float(self.options.get("retry_wait", "1"))
         after = None
         page_no = 0
         while True:
-            try:
-                body = json.loads(fetch(partition.chain, after, limit, props, archived))
-                results = body["results"]
-            except Exception:
-                if stop_on_error:
-                    return
-                raise
+            for attempt in range(retries + 1):
+                try:
+                    body = json.loads(fetch(partition.chain, after, limit, props, archived))
+                    results = body["results"]
+                    break
+                except Exception:
+                    if attempt < retries:
+                        time.sleep(wait * (2**attempt))
+                        continue
+                    if stop_on_error:
+                        return
+                    raise
             for pos, r in enumerate(results):
                 bag = r.get("properties") or {}
                 if props:

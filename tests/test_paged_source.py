@@ -77,3 +77,46 @@ def test_paged_source_fails_on_a_broken_page_by_default(spark, scratch):
         reader.load().collect()
     kept = reader.option("on_error", "stop").load().collect()
     assert [(r["page_no"], r["id"], r["properties"]) for r in kept] == [(0, "1", {"email": "a@x.io"})]
+
+
+_CALLS: dict = {}
+
+
+def flaky_fetcher(options: dict):
+    """A made-up service for the test: every page fails on its first request."""
+    inner = paged.saved_page_fetcher(options)
+
+    def fetch(chain, after, limit, properties, archived):
+        key = (chain, after)
+        _CALLS[key] = _CALLS.get(key, 0) + 1
+        if _CALLS[key] == 1:
+            return '{"status": "error", "category": "RATE_LIMITS"}'
+        return inner(chain, after, limit, properties, archived)
+
+    return fetch
+
+
+def test_paged_source_retries_failed_requests(spark, scratch):
+    paged.register(spark)
+    # Made-up pages for the test, saved under two chain names so that each
+    # read below starts with fresh failure counts.
+    for chain in ("c1", "c2"):
+        os.makedirs(os.path.join(scratch, chain))
+        with open(os.path.join(scratch, chain, "first.json"), "w") as fh:
+            fh.write(json.dumps({"results": [{"id": "1"}], "paging": {"next": {"after": "p2"}}}))
+        with open(os.path.join(scratch, chain, "p2.json"), "w") as fh:
+            fh.write(json.dumps({"results": [{"id": "2"}, {"id": "3", "archived": True}]}))
+
+    def reader(chain):
+        return (
+            spark.read.format("crm_pages")
+            .option("chains", chain)
+            .option("fetcher", "tests.test_paged_source:flaky_fetcher")
+            .option("pages_dir", scratch)
+            .option("retry_wait", "0")
+        )
+
+    with pytest.raises(Exception):
+        reader("c1").load().collect()
+    got = reader("c2").option("retries", "2").load().collect()
+    assert sorted((r["page_no"], r["id"]) for r in got) == [(0, "1"), (1, "2")]
