@@ -24,10 +24,21 @@ def _canonical(edges: DataFrame) -> DataFrame:
     return e.select("u", "v").union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _node_stats(e: DataFrame) -> DataFrame:
+    """Per node: its smallest neighbour and how many neighbours are smaller
+    and larger. One aggregation serves both the convergence test and the
+    next large-star step."""
+    return e.groupBy("u").agg(
+        F.min("v").alias("mn"),
+        F.sum((F.col("v") < F.col("u")).cast("int")).alias("lo"),
+        F.sum((F.col("v") > F.col("u")).cast("int")).alias("hi"),
+    )
+
+
+def _large_star(e: DataFrame, stats: DataFrame) -> DataFrame:
     # m(u): the smallest label among u and its neighbours; each larger
     # neighbour v of u is re-linked to m(u).
-    m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = stats.select("u", F.least(F.col("mn"), F.col("u")).alias("m"))
     out = e.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return _canonical(out)
 
@@ -42,17 +53,13 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(relink.union(own))
 
 
-def _is_star_forest(e: DataFrame) -> bool:
+def _is_star_forest(stats: DataFrame) -> bool:
     """True when every component is a star around its smallest node.
 
     That holds when no node has two smaller neighbours, and no node has both
     a smaller and a larger neighbour.
     """
-    degrees = e.groupBy("u").agg(
-        F.sum((F.col("v") < F.col("u")).cast("int")).alias("lo"),
-        F.sum((F.col("v") > F.col("u")).cast("int")).alias("hi"),
-    )
-    return degrees.where((F.col("lo") >= 2) | ((F.col("lo") >= 1) & (F.col("hi") >= 1))).isEmpty()
+    return stats.where((F.col("lo") >= 2) | ((F.col("lo") >= 1) & (F.col("hi") >= 1))).isEmpty()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -65,15 +72,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     edges = materialize(edges.select("u", "v"))
     nodes = edges.select(F.col("u").alias("node")).union(edges.select(F.col("v").alias("node"))).distinct()
     e = materialize(_canonical(edges))
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
+    for _ in range(max_rounds + 1):
+        stats = materialize(_node_stats(e))
+        if _is_star_forest(stats):
             break
         # Each star step reads its input more than once; materialising it
         # keeps a step from recomputing the previous one.
-        e = materialize(_small_star(materialize(_large_star(e))))
+        e = materialize(_small_star(materialize(_large_star(e, stats))))
     else:
-        if not _is_star_forest(e):
-            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     labels = e.where(F.col("v") < F.col("u")).groupBy("u").agg(F.min("v").alias("component"))
     return (
         nodes.join(labels.withColumnRenamed("u", "node"), "node", "left")
