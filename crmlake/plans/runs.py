@@ -47,7 +47,7 @@ def run_gaps(records: DataFrame, fetches: DataFrame, landed: DataFrame | None =
     is the smallest incomplete or missing page; when all pages are complete
     but the last one returned a next cursor, the gap is M + 1. Missing pages
     are found as successors of present pages that are not present, so no
-    page range is ever materialised. ``landed`` may pass in
+    range of page numbers is ever generated. ``landed`` may pass in
     ``landed_pages(records)`` when the caller needs it too.
     """
     # Used more than once below; one row per (run, page), so writing it once
