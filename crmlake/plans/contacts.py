@@ -41,7 +41,8 @@ def contacts_extract(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     out = output_dir or work_dir(spark, "contacts_extract")
     pages = read_contact_pages(spark, data_dir)
-    write_json(bad_pages(pages), os.path.join(out, "bad_pages"))
+    # Written even when empty: checking first would parse every body again.
+    write_json(bad_pages(pages), os.path.join(out, "bad_pages"), skip_empty=False)
     csv_path = os.path.join(out, "contacts_csv")
     if not write_csv(extract_contacts(pages), csv_path):
         return spark.createDataFrame([], CONTACT_EXTRACT)
