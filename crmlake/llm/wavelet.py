@@ -30,6 +30,11 @@ _BLOCK = 64  # bytes of a plane per entry of its count directory
 _HEAD = struct.Struct("<QB")
 
 
+def _by_bit(bit: np.ndarray) -> np.ndarray:
+    """Positions of zeros, then of ones."""
+    return np.concatenate([np.flatnonzero(~bit), np.flatnonzero(bit)])
+
+
 class WaveletMatrix:
     """Random access, counting and search over one packed sequence of ids."""
 
@@ -50,7 +55,7 @@ class WaveletMatrix:
         for level in range(levels):
             bit = (now & now.dtype.type(1 << (levels - 1 - level))) != 0
             planes[level] = np.packbits(bit)
-            now = np.concatenate([now[~bit], now[bit]])
+            now = now.take(_by_bit(bit))
         return cls(len(ids), planes)
 
     def to_bytes(self) -> bytes:
@@ -119,10 +124,9 @@ class WaveletMatrix:
         now = np.zeros(self.length, dtype=np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level in reversed(range(len(self.planes))):
             bit = np.unpackbits(self.planes[level], count=self.length).view(bool)
-            zeros = int(self.zeros[level])
+            now[int(self.zeros[level]) :] |= now.dtype.type(1 << (len(self.planes) - 1 - level))
             above = np.empty_like(now)
-            above[~bit] = now[:zeros]
-            above[bit] = now[zeros:] | now.dtype.type(1 << (len(self.planes) - 1 - level))
+            above[_by_bit(bit)] = now
             now = above
         return now
 
