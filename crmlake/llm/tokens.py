@@ -44,6 +44,9 @@ class Encoder:
         # How the vocabulary spells a blank and each plain letter.
         letters = [chr(c) for c in range(0x20, 0x100) if c == 0x20 or _PLAIN_WORD.fullmatch(chr(c))]
         self.spelling = {ord(c): self._spelled(c + "a").removesuffix(self._spelled("a")) for c in letters}
+        # Where case makes no difference, a word is remembered once. Only the
+        # Greek sigma depends on its neighbours.
+        self.one_case = self._spelled("A") == self._spelled("a")
         self.known: dict[str, bytes] = {}
 
     def _spelled(self, text: str) -> str:
@@ -68,6 +71,8 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """All ids of each text; null has none."""
+        if self.one_case:
+            texts = [t.lower() if t and "Σ" not in t else t for t in texts]
         pieces = [self.pattern.findall(t or "") for t in texts]
         known = self.known
         words = set().union(*pieces)

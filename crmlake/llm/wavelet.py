@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crmlake.llm.common import read_documents
+from crmlake.llm.common import read_documents, stored
 from crmlake.llm.tokens import encoder, in_portions
 from crmlake.session import work_dir
 
@@ -177,9 +177,9 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     parts = sizes.groupBy("part").agg(F.sum("n").alias("n"))
     # One row per written partition, then one per shard of a partition.
     parts = parts.select("part", F.coalesce(F.sum("n").over(upto.orderBy("part")), F.lit(0)).alias("first"))
-    starts = sizes.join(parts, "part").select(
-        "part", "shard", (F.col("first") + F.coalesce(F.sum("n").over(upto.partitionBy("part").orderBy("shard")), F.lit(0))).alias("start")
-    )
+    before = F.coalesce(F.sum("n").over(upto.partitionBy("part").orderBy("shard")), F.lit(0))
+    # Written first, so that its size is known before it meets the shards.
+    starts = stored(sizes.join(parts, "part").select("part", "shard", (F.col("first") + before).alias("start")), "shard-starts")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
