@@ -16,7 +16,7 @@ from crmlake.llm.common import read_documents, stored
 from crmlake.llm.exact import exact_duplicates
 from crmlake.llm.language import UNDETERMINED, identify_languages, learn_languages
 from crmlake.llm.mixing import mix
-from crmlake.llm.packing import packed_sequences
+from crmlake.llm.packing import in_sequences, numbered_pieces
 from crmlake.llm.simhash import near_duplicates
 
 # Texts whose words fit no language clearly better than the others are rejected.
@@ -60,7 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents and pack them into training sequences."""
-    return packed_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return in_sequences(numbered_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
 
 
 STAGES = [

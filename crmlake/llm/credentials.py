@@ -102,13 +102,20 @@ def learn_characters(samples: DataFrame) -> list[float]:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     size = len(ALPHABET)
-    counts = {True: [[0.5] * size for _ in ALPHABET], False: [[0.5] * size for _ in ALPHABET]}
+    counts = {label: [[0.0] * size for _ in ALPHABET] for label in (True, False)}
     for row in pairs.collect():
         a, b = ALPHABET.find(row["pair"][0]), ALPHABET.find(row["pair"][1])
         if a >= 0 and b >= 0:
             counts[row["random"]][a][b] += row["n"]
-    logs = {label: [[math.log(n / sum(row)) for n in row] for row in table] for label, table in counts.items()}
-    return [r - o for first, second in zip(logs[True], logs[False]) for r, o in zip(first, second)]
+    random, ordinary = _transitions(counts[True]), _transitions(counts[False])
+    return [r - o for first, second in zip(random, ordinary) for r, o in zip(first, second)]
+
+
+def _transitions(counts: list[list[float]], weight: float = 2.0) -> list[list[float]]:
+    """Log probability of each next character; rare transitions lean on the character's own frequency."""
+    total = sum(map(sum, counts)) + 0.5 * len(counts)
+    own = [(sum(column) + 0.5) / total for column in zip(*counts)]
+    return [[math.log((n + weight * p) / (sum(row) + weight)) for n, p in zip(row, own)] for row in counts]
 
 
 def randomness(value: Column, ratios: Column) -> Column:

@@ -215,17 +215,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     )
 
 
-def packed_sequences(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
-    """All documents as token pieces with their place in a sequence.
+def numbered_pieces(docs: DataFrame, tokenizer_path: str, **options) -> DataFrame:
+    """:func:`token_pieces`, written, with a unique number ``item`` for each piece."""
+    return stored(token_pieces(docs, tokenizer_path, **options).withColumn("item", F.monotonically_increasing_id()), "token-pieces")
 
-    Adds ``sequence_id`` and ``offset`` to the columns of :func:`token_pieces`.
-    """
-    pieces = stored(
-        token_pieces(docs, tokenizer_path, id_col, text_col, size, end_id).withColumn("item", F.monotonically_increasing_id()),
-        "token-pieces",
-    )
-    places = stored(pack(pieces, size=size), "piece-places")
-    return pieces.join(places, "item").drop("item")
+
+def in_sequences(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Numbered pieces with their ``sequence_id`` and ``offset``; ``item`` is dropped."""
+    return pieces.join(stored(pack(pieces, size=size), "piece-places"), "item").drop("item")
 
 
 def document_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -234,6 +231,8 @@ def document_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str |
     The tokenizer defaults to ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packed_sequences(read_documents(spark, data_dir), path).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    pieces = numbered_pieces(read_documents(spark, data_dir), path)
+    # The checksum is taken before the join, which then needn't move the ids.
+    return in_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
