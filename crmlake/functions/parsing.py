@@ -17,7 +17,7 @@ WHITE_SPACE = " \t\n\r\f\u000b"
 
 # A decimal number: optional sign, digits with an optional fraction, and an
 # optional exponent such as 1.5e3.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 # An ISO-8601 calendar date, optionally followed by a time of day (hours and
 # minutes, optional seconds and fraction) and a zone designator: Z, or an
@@ -25,11 +25,11 @@ DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # fraction, zone.
 ISO_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d{1,9})?)?"
-    r"(Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+    r"(Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
 )
 
 # Text already in the canonical form: date, T, full time, explicit zone.
-CANONICAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+CANONICAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

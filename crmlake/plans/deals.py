@@ -134,10 +134,22 @@ def _source_and_target(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return merge_source(cleaned), read_deals_current(spark, data_dir)
 
 
-def merge_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows a full load writes to a database target: inserts and updates."""
+def merge_change_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The rows a full load writes: inserts and updates, applied to the target.
+
+    The change set is written to ``output_dir/changes``. The target with these
+    rows applied is published as one snapshot under ``output_dir/final``, which
+    readers see whole or not at all.
+    """
+    out = output_dir or work_dir(spark, "merge_change_set")
     source, target = _source_and_target(spark, data_dir)
-    return change_set(target, source, columns=MERGE_COLUMNS)
+    found = change_set(target, source, columns=MERGE_COLUMNS)
+    path = os.path.join(out, "changes")
+    found.write.parquet(path)
+    changes = spark.read.schema(found.schema).parquet(path)
+    stays = target.select(*DEALS_CURRENT.names).join(changes.select("id"), "id", "left_anti")
+    publish_snapshot(stays.unionByName(changes.select(*DEALS_CURRENT.names)), os.path.join(out, "final"), 1)
+    return changes
 
 
 def merge_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from crmlake.operators.shape import property_key_counts
 from crmlake.plans import sqlparts as sql
 from crmlake.plans.common import ARRIVAL, contact_records, non_blank_id
 from crmlake.schemas import CONTACT_PROPERTIES, DEAL_PROPERTIES
+from crmlake.session import work_dir
 from crmlake.sources.tables import (
     deal_property,
     read_contact_pages,
@@ -23,17 +24,36 @@ from crmlake.sources.tables import (
 )
 
 
+# Runs whose versions of one deal are compared in one task.
+RUNS_PER_BLOCK = 500
+
+
+def set_apart(found: DataFrame, job: str, output_dir: str | None) -> DataFrame:
+    """Write a quarantine to its own folder, apart from any load, and return it as written."""
+    path = output_dir or work_dir(found.sparkSession, job)
+    found.write.parquet(path)
+    return found.sparkSession.read.schema(found.schema).parquet(path)
+
+
 def stale_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries older than a version already delivered in an earlier run.
 
-    The newest version per (id, run) is an aggregate; the running maximum
-    over earlier runs is then a window over one row per (id, run), so a deal
-    delivered in every run contributes one row per run, not per delivery.
+    A deal may be delivered in nearly every run, so no task reads all runs of
+    one deal: the running maximum is taken inside blocks of runs, and the
+    maxima of whole blocks are carried over to later ones.
     """
     rows = read_deal_records(spark, data_dir).where(F.col("updated_at").isNotNull())
     per_run = rows.groupBy("id", "run_id").agg(F.max("updated_at").alias("run_max"))
-    earlier = Window.partitionBy("id").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_run.select("id", "run_id", F.max("run_max").over(earlier).alias("newest_before"))
+    per_run = per_run.withColumn("block", F.floor(F.col("run_id") / RUNS_PER_BLOCK))
+    upto = Window.rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.max("run_max").over(upto.partitionBy("id", "block").orderBy("run_id"))
+    blocks = per_run.groupBy("id", "block").agg(F.max("run_max").alias("block_max"))
+    carried = blocks.select("id", "block", F.max("block_max").over(upto.partitionBy("id").orderBy("block")).alias("carried"))
+    before = (
+        per_run.withColumn("inside", inside)
+        .join(carried, ["id", "block"])
+        .select("id", "run_id", F.greatest("inside", "carried").alias("newest_before"))
+    )
     joined = rows.join(before, ["id", "run_id"])
     return joined.where(F.col("updated_at") < F.col("newest_before")).select(
         "id", "run_id", "page_no", "pos", "updated_at", "newest_before"
@@ -75,7 +95,7 @@ def target_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.join(delivered, "id", "left_anti").select("id", "dealname", "amount", "updated_at")
 
 
-def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deliveries the load refuses (null or blank id) or cannot version."""
     rows = read_deal_records(spark, data_dir)
     reasons = F.array_compact(
@@ -84,10 +104,10 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(F.col("updated_at").isNull(), F.lit("no_version")),
         )
     )
-    return rows.select(*ARRIVAL, "id", F.explode(reasons).alias("reason"))
+    return set_apart(rows.select(*ARRIVAL, "id", F.explode(reasons).alias("reason")), "rejected_records", output_dir)
 
 
-def deal_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_value_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Amounts and create dates that are present but do not parse."""
     rows = read_deal_records(spark, data_dir).where(~F.col("archived"))
     amount, created = deal_property("amount"), deal_property("createdate")
@@ -106,7 +126,8 @@ def deal_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     # Exploding the (usually empty) array of failures drops clean records
     # without a separate filter, which would parse the values a second time.
     exploded = rows.select(*ARRIVAL, "id", F.explode(failures).alias("x"))
-    return exploded.select(*ARRIVAL, "id", F.col("x.field").alias("field"), F.col("x.raw_value").alias("raw_value"))
+    failed = exploded.select(*ARRIVAL, "id", F.col("x.field").alias("field"), F.col("x.raw_value").alias("raw_value"))
+    return set_apart(failed, "deal_value_quarantine", output_dir)
 
 
 def _entries(records: DataFrame) -> DataFrame:
@@ -116,7 +137,7 @@ def _entries(records: DataFrame) -> DataFrame:
     )
 
 
-def invalid_enum_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_enum_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deal property values that are not allowed options of their enumeration.
 
     Enumerations become one row per property name with its allowed values;
@@ -134,9 +155,10 @@ def invalid_enum_values(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_deal_records(spark, data_dir).where(~F.col("archived"))
     entries = _entries(rows).where(F.col("value").isNotNull())
     checked = entries.join(allowed, "property_name")
-    return checked.where(~F.array_contains("allowed", F.col("value"))).select(
+    invalid = checked.where(~F.array_contains("allowed", F.col("value"))).select(
         *ARRIVAL, "id", "property_name", "value"
     )
+    return set_apart(invalid, "invalid_enum_values", output_dir)
 
 
 def _record_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,16 +116,15 @@ CONTACT_PAGES = T.StructType(
     ]
 )
 
-# JSON body of one page of contacts as the service returns it. The corrupt
-# record column receives bodies that do not parse.
-CORRUPT_COLUMN = "_corrupt_record"
+# JSON body of one page of contacts as the service returns it. Scalars are
+# read as text, so one oddly typed field does not spoil a page.
 CONTACT_RECORD = T.StructType(
     [
         T.StructField("id", T.StringType()),
         T.StructField("properties", PROPERTIES_TYPE),
         T.StructField("createdAt", T.StringType()),
         T.StructField("updatedAt", T.StringType()),
-        T.StructField("archived", T.BooleanType()),
+        T.StructField("archived", T.StringType()),
         T.StructField("archivedAt", T.StringType()),
     ]
 )
@@ -143,7 +142,6 @@ CONTACT_PAGE_BODY = T.StructType(
                 ]
             ),
         ),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
     ]
 )
 

@@ -20,6 +20,16 @@ from crmlake.schemas import TIMESTAMP_FORMAT
 # Text written for a null field; an empty string is written as "".
 CSV_NULL = "\\N"
 
+# A value that looks like the null text, after any number of backslashes, gets
+# one more when written and loses it when read.
+_LIKE_NULL = r"^(\\+N)\z"
+
+
+def _for_texts(df: DataFrame, change) -> DataFrame:
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.rlike(F.col(f"`{c}`"), F.lit(_LIKE_NULL)), change(F.col(f"`{c}`"))).otherwise(F.col(f"`{c}`")) for c in texts})
+
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -60,7 +70,8 @@ def write_csv(
     """
     if skip_empty and df.isEmpty():
         return False
-    w = to_json_columns(df).write.mode("overwrite").options(**CSV_OPTIONS)
+    escaped = _for_texts(to_json_columns(df), lambda c: F.concat(F.lit("\\"), c))
+    w = escaped.write.mode("overwrite").options(**CSV_OPTIONS)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)
@@ -69,7 +80,8 @@ def write_csv(
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by ``write_csv`` with a declared schema."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    read = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return _for_texts(read, lambda c: F.substring(c, 2, 1_000_000_000))
 
 
 def write_json(df: DataFrame, path: str, skip_empty: bool = True) -> bool:

@@ -57,7 +57,7 @@ def merge_statement(
         f"WHEN MATCHED AND src.{action_column} = 'update' "
         f"AND tgt.{version} IS NOT NULL AND src.{version} > tgt.{version} "
         f"THEN UPDATE SET {set_list} "
-        f"WHEN NOT MATCHED THEN INSERT ({insert_cols}) VALUES ({insert_vals})"
+        f"WHEN NOT MATCHED THEN INSERT ({insert_cols}) VALUES ({insert_vals});"
     )
 
 

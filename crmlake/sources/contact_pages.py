@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from crmlake.functions import parse_iso_timestamp
-from crmlake.schemas import CONTACT_PAGE_BODY, CONTACT_PROPERTIES, CORRUPT_COLUMN
+from crmlake.functions import parse_bool, parse_iso_timestamp
+from crmlake.schemas import CONTACT_PAGE_BODY, CONTACT_PROPERTIES
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+# The body sits inside this frame while it is parsed, since a JSON parser stops
+# at the end of the first value and would accept any text after a bare body.
+_FRAMED = T.ArrayType(T.StructType([T.StructField("page", CONTACT_PAGE_BODY)]))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -22,14 +25,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``body_ok`` is true when the response has status 200 and its body is
     complete, valid JSON carrying a ``results`` array.
     """
-    parsed = F.from_json(F.col("body"), CONTACT_PAGE_BODY, _PARSE_OPTIONS)
+    framed = F.from_json(F.concat(F.lit('[{"page":'), F.col("body"), F.lit("}]")), _FRAMED)
+    parsed = F.get(framed, F.lit(0))["page"]
     return (
         pages.withColumn("parsed", parsed)
         .withColumn(
             "body_ok",
             (F.col("status") == 200)
-            & F.col("body").isNotNull()
-            & F.col(f"parsed.{CORRUPT_COLUMN}").isNull()
             & F.col("parsed.results").isNotNull(),
         )
     )
@@ -46,13 +48,13 @@ def bad_pages(pages: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("status") != 200, F.lit("status"))
         .when(
-            F.col("body").isNull() | F.col(f"parsed.{CORRUPT_COLUMN}").isNotNull(),
+            F.col("parsed").isNull(),
             F.lit("unparseable"),
         )
         .when(F.col("parsed.results").isNull(), F.lit("no_results"))
     )
     return (
-        p.where(~F.col("body_ok"))
+        p.where(~F.coalesce("body_ok", F.lit(False)))
         .select("page_id", "run_id", "page_no", "status", "fetched_at", reason.alias("reason"))
     )
 
@@ -83,7 +85,7 @@ def page_records(pages: DataFrame) -> DataFrame:
         "pos",
         F.col("r.id").alias("id"),
         F.col("r.properties").alias("properties"),
-        F.col("r.archived").alias("archived"),
+        parse_bool(F.col("r.archived")).alias("archived"),
         F.col("r.createdAt").alias("createdAt"),
         F.col("r.updatedAt").alias("updatedAt"),
         parse_iso_timestamp(F.col("r.createdAt")).alias("created_at"),

@@ -19,7 +19,8 @@ request), ``archived`` (``false`` by default: ask only for live records),
 attempt): how often a failed request (an exception or a body that is not a
 page) is sent again with the same cursor; ``on_error`` (``fail`` by
 default; ``stop`` keeps what a chain read before a page that still fails
-and ends that chain).
+and ends that chain with a row that names the missing page and holds no
+record: its ``pos`` is null).
 """
 
 from __future__ import annotations
@@ -84,6 +85,8 @@ class PagedReader(DataSourceReader):
                         time.sleep(wait * (2**attempt))
                         continue
                     if stop_on_error:
+                        # The gap: a row for the missing page, without a record.
+                        yield (partition.chain, page_no, *[None] * 7)
                         return
                     raise
             for pos, r in enumerate(results):

@@ -35,6 +35,7 @@ def test_paged_source_reads_whole_chains(spark, sf001, scratch):
         .option("pages_dir", scratch)
         .option("on_error", "stop")
         .load()
+        .where("pos IS NOT NULL")
     )
     got = sorted((r["chain"], r["page_no"], r["id"], r["updatedAt"]) for r in df.collect())
     assert got, "no records read"
@@ -76,7 +77,7 @@ def test_paged_source_fails_on_a_broken_page_by_default(spark, scratch):
     with pytest.raises(Exception):
         reader.load().collect()
     kept = reader.option("on_error", "stop").load().collect()
-    assert [(r["page_no"], r["id"], r["properties"]) for r in kept] == [(0, "1", {"email": "a@x.io"})]
+    assert [(r["page_no"], r["id"], r["properties"]) for r in kept] == [(0, "1", {"email": "a@x.io"}), (1, None, None)]
 
 
 _CALLS: dict = {}

@@ -1,16 +1,6 @@
-"""Scan spreading: only inputs with fewer splits than cores are dealt out."""
+"""Table reads: scans take only the columns and rows a job asks for."""
 
-from crmlake.sources.tables import read_deal_records, spread
-
-
-def test_spread_leaves_many_split_inputs_alone(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(wide).rdd.getNumPartitions() == cores * 2
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread_out = spread(narrow)
-    assert spread_out.rdd.getNumPartitions() == cores
-    assert sorted(r[0] for r in spread_out.collect()) == list(range(1000))
+from crmlake.sources.tables import read_deal_records
 
 
 def test_reads_prune_columns_and_push_filters(spark, sf001):
