@@ -19,15 +19,11 @@ from crmlake.llm.mixing import mix
 from crmlake.llm.packing import in_sequences, numbered_pieces
 from crmlake.llm.simhash import near_duplicates
 
-# Texts whose words fit no language clearly better than the others are rejected.
-CLEAR = 0.4
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or of no clear language; ``lang`` becomes the predicted one."""
+    """Drop documents that have no language, being without letters; ``lang`` becomes the predicted one."""
     found = identify_languages(docs, learn_languages(docs))
-    clear = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= CLEAR))
-    return clear.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return found.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
