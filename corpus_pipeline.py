@@ -30,26 +30,29 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Of documents with equal texts, keep the one with the largest id."""
     found = stored(exact_duplicates(docs).where("kept").select("doc_id", "digest"), "pipeline-exact")
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
-    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d.digest") == F.col("k.digest"))
-    kept = docs.withColumn("digest", digest).alias("d").join(found.alias("k"), same, "left_semi").select(*docs.columns)
+    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d._digest") == F.col("k.digest"))
+    kept = docs.withColumn("_digest", digest).alias("d").join(found.alias("k"), same, "left_semi").select(*[F.col(f"d.{c}") for c in docs.columns])
     rows = docs.groupBy("doc_id").count().where("count > 1")
     # Only rows that repeat an id can leave more than one of a kind.
     return kept if rows.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
-    found = near_duplicates(docs)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Of each group of near duplicates, keep the document with the smallest id; rows without an id stay."""
+    first = F.max(F.col("doc_id") == F.col("component_id")).alias("first")
+    dropped = near_duplicates(docs).groupBy("doc_id").agg(first).where("NOT first").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources meet their share of the words."""
-    copies = stored(mix(docs).where("copies > 0").select("doc_id", "copies"), "pipeline-copies")
+    """Repeat or leave out documents so that sources meet their share of the words.
+
+    Rows without an id are taken once.
+    """
+    copies = stored(mix(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("copies").alias("copies")), "pipeline-copies")
     return (
-        docs.join(copies, "doc_id")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        docs.join(copies, "doc_id", "left")
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.coalesce("copies", F.lit(1)))))
         .select(*docs.columns)
     )
 
