@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from crmlake.schemas import CATALOG_COLUMNS, CATALOG_STANDARD_TYPES, PROPERTY_DEFINITIONS
 from crmlake.session import work_dir
 from crmlake.sinks.files import CSV_READ_OPTIONS, read_csv, write_csv
-from crmlake.sources.tables import read_object_schemas, read_property_definitions
+from crmlake.sources.tables import read_object_schemas, read_property_definitions, read_table
 
 _DEF_TYPES = {f.name: f.dataType for f in PROPERTY_DEFINITIONS.fields}
 CATALOG_SCHEMA = T.StructType(
@@ -159,6 +159,42 @@ def catalog_options_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
+def definition_changes(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Definitions added, removed or given another label, type or set of options.
+
+    A definition is known by its object type and name; listed twice it counts
+    once. The order of options and repeated options make no difference.
+    """
+    option = lambda o: F.struct(*[o[c].alias(c) for c in ("value", "label", "display_order", "hidden")])
+    facts = F.struct("label", "type", F.array_sort(F.array_distinct(F.transform("options", option))).alias("options"))
+    listed = lambda defs, is_new: defs.select("object_type", F.col("name").alias("property_name"), facts.alias("facts"), F.lit(is_new).alias("is_new"))
+    both = listed(new, True).union(listed(old, False)).groupBy("object_type", "property_name").agg(
+        F.min(F.when(F.col("is_new"), F.col("facts"))).alias("new"), F.min(F.when(~F.col("is_new"), F.col("facts"))).alias("old")
+    )
+    in_both = F.col("new").isNotNull() & F.col("old").isNotNull()
+    differs = {c: in_both & ~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in ("label", "type", "options")}
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(differs["label"] | differs["type"] | differs["options"], "changed")
+    )
+    return both.select(
+        "object_type",
+        "property_name",
+        change.alias("change"),
+        *[c.alias(f"{name}_changed") for name, c in differs.items()],
+        F.col("old.label").alias("old_label"),
+        F.col("new.label").alias("new_label"),
+        F.col("old.type").alias("old_type"),
+        F.col("new.type").alias("new_type"),
+    ).where("change IS NOT NULL")
+
+
+def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schema changes between the previous listing of property definitions and the present one."""
+    return definition_changes(read_property_definitions(spark, data_dir), read_table(spark, data_dir, "property_definitions_prior"))
+
+
 # --- reference SQL ------------------------------------------------------------
 
 _SCOPE = """
@@ -205,3 +241,24 @@ CATALOG_OPTIONS_FLAT_SQL = "WITH" + _SCOPE + """
 SELECT DISTINCT object_type, name AS property_name, o.value AS option_value,
        o.label AS option_label, o.display_order AS display_order, o.hidden AS hidden
 FROM (SELECT object_type, name, unnest(options) AS o FROM scope)"""
+
+# Definitions that differ between the two listings.
+CATALOG_CHANGES_SQL = """
+WITH d AS (SELECT object_type, name, label, type, options, true AS is_new FROM property_definitions
+           UNION ALL SELECT object_type, name, label, type, options, false FROM property_definitions_prior),
+o AS (SELECT DISTINCT is_new, object_type, name,
+             concat_ws('|', coalesce(o.label, '~'), coalesce(o.value, '~'), coalesce(o.display_order, -1), coalesce(o.hidden::INT, 2)) AS k
+      FROM (SELECT is_new, object_type, name, unnest(options) AS o FROM d)),
+s AS (SELECT is_new, object_type, name, string_agg(k, chr(1) ORDER BY k) AS opts FROM o GROUP BY ALL),
+f AS (SELECT d.is_new, d.object_type, d.name, min(label) AS label, min(type) AS type, min(opts) AS opts
+      FROM d LEFT JOIN s USING (is_new, object_type, name) GROUP BY ALL),
+b AS (SELECT coalesce(n.object_type, p.object_type) AS object_type, coalesce(n.name, p.name) AS property_name,
+             CASE WHEN p.name IS NULL THEN 'added' WHEN n.name IS NULL THEN 'removed' ELSE 'changed' END AS change,
+             n.label AS nl, p.label AS pl, n.type AS nt, p.type AS pt, n.opts AS no, p.opts AS po
+      FROM (SELECT * FROM f WHERE is_new) n
+      FULL JOIN (SELECT * FROM f WHERE NOT is_new) p ON n.object_type = p.object_type AND n.name = p.name)
+SELECT object_type, property_name, change, change = 'changed' AND nl IS DISTINCT FROM pl AS label_changed,
+       change = 'changed' AND nt IS DISTINCT FROM pt AS type_changed,
+       change = 'changed' AND no IS DISTINCT FROM po AS options_changed,
+       pl AS old_label, nl AS new_label, pt AS old_type, nt AS new_type
+FROM b WHERE change <> 'changed' OR nl IS DISTINCT FROM pl OR nt IS DISTINCT FROM pt OR no IS DISTINCT FROM po"""

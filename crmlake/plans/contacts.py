@@ -79,10 +79,12 @@ def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     keeps the edge count linear in the number of contacts, where pairing all
     contacts of a popular key would be quadratic.
     """
-    cur = current_contacts(read_contact_pages(spark, data_dir), drop_archived=True).where(
-        F.col("id").isNotNull()
-    )
-    keys = cur.select(
+    return identity_clusters(current_contacts(read_contact_pages(spark, data_dir), drop_archived=True))
+
+
+def identity_clusters(current: DataFrame) -> DataFrame:
+    """``contact_id, cluster_id, cluster_size`` of contacts linked to others."""
+    keys = current.where(F.col("id").isNotNull()).select(
         "id",
         F.array_compact(
             F.array(

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crmlake.functions import parse_amount, parse_bool, parse_iso_timestamp, strip_ws
-from crmlake.operators.latest import newest_version_order, pick_per_key
+from crmlake.operators.latest import earliest_delivery_order, newest_version_order, pick_per_key
 from crmlake.operators.shape import property_key_counts
 from crmlake.plans import sqlparts as sql
-from crmlake.plans.common import ARRIVAL, contact_records, non_blank_id
+from crmlake.plans.common import ARRIVAL, contact_records, non_blank_id, with_deal_fields
 from crmlake.schemas import CONTACT_PROPERTIES, DEAL_PROPERTIES
 from crmlake.session import work_dir
 from crmlake.sources.tables import (
@@ -289,6 +289,35 @@ def typed_property_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.withColumn("parse_ok", ~(present & F.coalesce(failed, F.lit(False))))
 
 
+def target_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored deals that disagree with the delivered record of the same version.
+
+    ``problem`` is ``no_version`` for a stored row without a version,
+    ``unknown_version`` where that version was never delivered, and
+    ``values_differ`` where a merged value is another one.
+    """
+    delivered = read_deal_records(spark, data_dir).where(~F.col("archived") & F.col("updated_at").isNotNull())
+    fields = ["dealname", "amount", "pipeline"]
+    source = pick_per_key(
+        with_deal_fields(delivered, fields), ["id", "updated_at"], earliest_delivery_order(), ["archived", *fields], largest=False
+    ).withColumn("amount", parse_amount("amount"))
+    s, t = source.alias("s"), read_deals_current(spark, data_dir).alias("t")
+    same = F.lit(True)
+    for field in fields:
+        same = same & F.col(f"s.{field}").eqNullSafe(F.col(f"t.{field}"))
+    problem = (
+        F.when(F.col("t.updated_at").isNull(), "no_version")
+        .when(F.col("s.archived").isNull(), "unknown_version")
+        .when(~same, "values_differ")
+    )
+    pairs = [F.col(f"{side}.{f}").alias(f"{name}_{f}") for f in fields for side, name in (("t", "stored"), ("s", "source"))]
+    return (
+        t.join(s, (F.col("s.id") == F.col("t.id")) & (F.col("s.updated_at") == F.col("t.updated_at")), "left")
+        .select("t.id", "t.updated_at", problem.alias("problem"), *pairs)
+        .where("problem IS NOT NULL")
+    )
+
+
 # --- reference SQL ------------------------------------------------------------
 
 # Deliveries older than a version delivered in an earlier run.
@@ -439,3 +468,18 @@ SELECT *, NOT (value_text IS NOT NULL AND length({sql.strip('value_text')}) > 0
     OR (type IN ('date', 'datetime') AND value_time IS NULL)
     OR (type = 'bool' AND value_bool IS NULL))) AS parse_ok
 FROM t"""
+
+# Stored deals that disagree with the delivered record of their version.
+TARGET_AUDIT_SQL = f"""
+WITH s AS (SELECT id, updated_at, {sql.prop('dealname')} AS dealname, {sql.amount(sql.prop('amount'))} AS amount,
+                  {sql.prop('pipeline')} AS pipeline
+           FROM (SELECT *, row_number() OVER (PARTITION BY id, updated_at ORDER BY run_id, page_no, pos) AS rn
+                 FROM deal_records WHERE NOT archived) WHERE rn = 1),
+a AS (SELECT t.*, s.dealname AS sd, s.amount AS sa, s.pipeline AS sp,
+             CASE WHEN t.updated_at IS NULL THEN 'no_version' WHEN s.id IS NULL THEN 'unknown_version'
+                  WHEN t.dealname IS DISTINCT FROM s.dealname OR t.amount IS DISTINCT FROM s.amount
+                       OR t.pipeline IS DISTINCT FROM s.pipeline THEN 'values_differ' END AS problem
+      FROM deals_current t LEFT JOIN s ON s.id = t.id AND s.updated_at = t.updated_at)
+SELECT id, updated_at, problem, dealname AS stored_dealname, sd AS source_dealname, amount AS stored_amount,
+       sa AS source_amount, pipeline AS stored_pipeline, sp AS source_pipeline
+FROM a WHERE problem IS NOT NULL"""

@@ -71,3 +71,14 @@ def materialize(df: DataFrame) -> DataFrame:
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new working folder as Parquet and return the written table.
+
+    Spark plans joins with it from its real size, so a small lookup is
+    broadcast and a large one is not.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -19,6 +19,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "page_fetches": schemas.PAGE_FETCHES,
     "contact_pages": schemas.CONTACT_PAGES,
     "property_definitions": schemas.PROPERTY_DEFINITIONS,
+    "property_definitions_prior": schemas.PROPERTY_DEFINITIONS,
     "object_schemas": schemas.OBJECT_SCHEMAS,
     "deals_current": schemas.DEALS_CURRENT,
 }

@@ -16,6 +16,7 @@ TABLES = [
     "page_fetches",
     "contact_pages",
     "property_definitions",
+    "property_definitions_prior",
     "object_schemas",
     "deals_current",
 ]
