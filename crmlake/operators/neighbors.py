@@ -24,7 +24,7 @@ def with_neighbors(
     values: Sequence[str],
     prev: bool = True,
     next: bool = False,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int = 7 * 86_400,
 ) -> DataFrame:
     """Add the neighbouring rows' ``order`` and ``values`` columns.
 

@@ -74,21 +74,28 @@ def build_catalog(
     )
 
 
-def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog(spark: SparkSession, data_dir: str, standard_types: list[str] | None = None) -> DataFrame:
     """The property catalog rows of the tables in ``data_dir``."""
-    return build_catalog(read_property_definitions(spark, data_dir), read_object_schemas(spark, data_dir))
+    return build_catalog(read_property_definitions(spark, data_dir), read_object_schemas(spark, data_dir), standard_types)
 
 
-def property_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the property catalog as a CSV folder and read it back."""
+def property_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, standard_types: list[str] | None = None
+) -> DataFrame:
+    """Write the property catalog as a CSV folder and read it back.
+
+    ``standard_types`` are the object types listed beside the custom ones.
+    """
     out = output_dir or work_dir(spark, "property_catalog")
     path = os.path.join(out, "catalog_csv")
-    if not write_csv(catalog(spark, data_dir), path):
+    if not write_csv(catalog(spark, data_dir, standard_types), path):
         return spark.createDataFrame([], CATALOG_SCHEMA)
     return read_csv(spark, path, CATALOG_SCHEMA)
 
 
-def export_catalog_by_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_catalog_by_type(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, standard_types: list[str] | None = None
+) -> DataFrame:
     """Write one CSV folder per object type and read them back.
 
     The type is carried only by the folder name (``object_type=<type>``);
@@ -96,7 +103,7 @@ def export_catalog_by_type(spark: SparkSession, data_dir: str, output_dir: str |
     """
     out = output_dir or work_dir(spark, "export_catalog_by_type")
     path = os.path.join(out, "catalog_by_type")
-    if not write_csv(catalog(spark, data_dir), path, partition_by=["object_type"]):
+    if not write_csv(catalog(spark, data_dir, standard_types), path, partition_by=["object_type"]):
         return spark.createDataFrame([], CATALOG_SCHEMA)
     file_schema = T.StructType(
         [f for f in CATALOG_SCHEMA.fields if f.name != "object_type"]

@@ -28,15 +28,22 @@ def with_deal_fields(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     are read as instants when asked for as ``amount_value``, ``createdate_ts``
     or ``closedate_ts``.
     """
-    cols = []
-    for k in keys:
-        if k == "amount_value":
-            cols.append(parse_amount(deal_property("amount")).alias(k))
-        elif k.endswith("_ts"):
-            cols.append(parse_iso_timestamp(deal_property(k[:-3])).alias(k))
-        else:
-            cols.append(deal_property(k).alias(k))
-    return records.select("*", *cols)
+    return parse_deal_fields(with_raw_fields(records, keys), keys)
+
+
+def with_raw_fields(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of ``with_deal_fields`` as raw text, not yet parsed."""
+    source = lambda k: "amount" if k == "amount_value" else k.removesuffix("_ts")
+    return records.select("*", *[deal_property(source(k)).alias(k) for k in keys])
+
+
+def parse_deal_fields(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Parse the columns added by ``with_raw_fields``. Done after rows are
+    picked, this parses one value per deal or version, not one per delivery."""
+    parsed = {k: parse_iso_timestamp(F.col(k)) for k in keys if k.endswith("_ts")}
+    if "amount_value" in keys:
+        parsed["amount_value"] = parse_amount("amount_value")
+    return rows.withColumns(parsed) if parsed else rows
 
 
 def current_deals(records: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -47,10 +54,9 @@ def current_deals(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     whose chosen row is archived are dropped. Output: ``id``, ``archived``,
     ``updated_at`` and the requested deal ``fields`` (see ``with_deal_fields``).
     """
-    typed = with_deal_fields(records, fields)
     cols = ["archived", "updated_at", *fields]
-    latest = pick_per_key(typed, ["id"], newest_version_order(), cols)
-    return latest.where(~F.col("archived"))
+    latest = pick_per_key(with_raw_fields(records, fields), ["id"], newest_version_order(), cols)
+    return parse_deal_fields(latest.where(~F.col("archived")), fields)
 
 
 def deal_versions(records: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -60,11 +66,10 @@ def deal_versions(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     pos) order. Output: ``id``, ``updated_at``, ``archived``, the arrival
     columns of that delivery and the requested deal ``fields``.
     """
-    typed = with_deal_fields(records.where(F.col("updated_at").isNotNull()), fields)
+    raw = with_raw_fields(records.where(F.col("updated_at").isNotNull()), fields)
     cols = ["archived", *ARRIVAL, *fields]
-    return pick_per_key(
-        typed, ["id", "updated_at"], earliest_delivery_order(), cols, largest=False
-    )
+    first = pick_per_key(raw, ["id", "updated_at"], earliest_delivery_order(), cols, largest=False)
+    return parse_deal_fields(first, fields)
 
 
 def non_blank_id() -> Column:
@@ -72,10 +77,10 @@ def non_blank_id() -> Column:
     return F.col("id").isNotNull() & (F.length(strip_ws(F.col("id"))) > 0)
 
 
-def contact_records(pages: DataFrame) -> DataFrame:
+def contact_records(pages: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Every contact record of a usable contact page, with its raw properties
     as columns (see ``crmlake.sources.contact_pages.page_records``)."""
-    return with_contact_properties(page_records(pages))
+    return with_contact_properties(page_records(pages), keys)
 
 
 def current_contacts(pages: DataFrame, drop_archived: bool = False) -> DataFrame:

@@ -7,7 +7,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crmlake.functions import email_domain, email_key, phone_key, strip_ws
 from crmlake.operators.components import connected_components
@@ -21,20 +20,18 @@ from crmlake.sinks.files import publish_snapshot, read_csv, write_csv, write_jso
 from crmlake.sources.contact_pages import bad_pages
 from crmlake.sources.tables import read_contact_pages
 
-CONTACT_EXTRACT = T.StructType(
-    [f for f in CONTACTS_TABLE.fields if f.name != "archived"]
-)
-
-
-def extract_contacts(pages: DataFrame) -> DataFrame:
+def extract_contacts(pages: DataFrame, keys: list[str] = CONTACT_PROPERTIES) -> DataFrame:
     """Every non-archived contact record of the usable pages, repeats kept,
     with one raw text column per requested property."""
-    recs = contact_records(pages).where(~F.coalesce(F.col("archived"), F.lit(False)))
-    return recs.select(*CONTACT_EXTRACT.names)
+    recs = contact_records(pages, keys).where(~F.coalesce(F.col("archived"), F.lit(False)))
+    return recs.select("id", *keys, "created_at", "updated_at")
 
 
-def contacts_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def contacts_extract(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keys: list[str] = CONTACT_PROPERTIES
+) -> DataFrame:
     """Export non-archived contacts to a CSV folder and read it back.
+    ``keys`` are the properties wanted.
 
     Pages that cannot be used are reported next to the export. Nothing is
     written when no contact is found; the result is then empty.
@@ -44,9 +41,10 @@ def contacts_extract(spark: SparkSession, data_dir: str, output_dir: str | None
     # Written even when empty: checking first would parse every body again.
     write_json(bad_pages(pages), os.path.join(out, "bad_pages"), skip_empty=False)
     csv_path = os.path.join(out, "contacts_csv")
-    if not write_csv(extract_contacts(pages), csv_path):
-        return spark.createDataFrame([], CONTACT_EXTRACT)
-    return read_csv(spark, csv_path, CONTACT_EXTRACT)
+    found = extract_contacts(pages, keys)
+    if not write_csv(found, csv_path):
+        return spark.createDataFrame([], found.schema)
+    return read_csv(spark, csv_path, found.schema)
 
 
 def contacts_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from crmlake.schemas import (
     STAGING_PROPERTY_FIELDS,
 )
 from crmlake.session import work_dir
-from crmlake.sinks.files import append_staging, publish_snapshot, read_csv, write_csv, write_json
+from crmlake.sinks.files import append_staging, committed_snapshots, publish_snapshot, read_csv, write_csv, write_json
 from crmlake.sources.json_export import read_deals_json
 from crmlake.sources.tables import (
     deal_property,
@@ -98,19 +98,25 @@ def sync_deals(
     the staged rows with a null or blank id in a quarantine folder; reduce
     the other staged rows to one per id; merge them into ``target`` (newer
     version wins); publish the result as a new snapshot under
-    ``output_dir/final``. The records are read once.
+    ``output_dir/final``. The records are read once. A later load into the same
+    folder starts from the last snapshot there instead of ``target``, and reads
+    only its own staged rows.
     """
     load_seq = int(time.time() * 1000) if load_seq is None else load_seq
     staging_path = os.path.join(output_dir, "staging")
     append_staging(clean_deals(records, keep=tuple(ARRIVAL)), staging_path, load_seq)
-    staged = spark.read.parquet(staging_path)
+    staged = spark.read.parquet(staging_path).where(F.col("load_seq") == load_seq)
+    final_root = os.path.join(output_dir, "final")
+    earlier = [p for p in committed_snapshots(spark, final_root) if not p.endswith(f"v={load_seq}")]
+    if earlier:
+        target = spark.read.schema(DEALS_CURRENT).parquet(earlier[-1])
     # The quarantine reads only the id and arrival columns of the staged rows.
-    rejected = rejected_ids(staged.where(F.col("load_seq") == load_seq)).select(
+    rejected = rejected_ids(staged).select(
         "load_seq", *ARRIVAL, "id"
     )
     write_json(rejected, os.path.join(output_dir, "rejected", f"load_seq={load_seq}"), skip_empty=False)
     final = upsert(target.select(*DEALS_CURRENT.names), merge_source(staged), columns=MERGE_COLUMNS)
-    path = publish_snapshot(final, os.path.join(output_dir, "final"), load_seq)
+    path = publish_snapshot(final, final_root, load_seq)
     return spark.read.schema(DEALS_CURRENT).parquet(path)
 
 
@@ -170,10 +176,10 @@ def select_properties(records: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def deal_json_export(records: DataFrame) -> DataFrame:
+def deal_json_export(records: DataFrame, keys: list[str] = EXPORT_KEYS) -> DataFrame:
     """Non-archived deals as nested export documents: the envelope without
     its two timestamps, the property bag limited to the requested keys."""
-    active = select_properties(records.where(~F.col("archived")), EXPORT_KEYS)
+    active = select_properties(records.where(~F.col("archived")), keys)
     return active.select(
         "archived",
         "archived_at",
@@ -185,25 +191,27 @@ def deal_json_export(records: DataFrame) -> DataFrame:
     )
 
 
-def deal_csv_export(records: DataFrame) -> DataFrame:
+def deal_csv_export(records: DataFrame, keys: list[str] = EXPORT_KEYS) -> DataFrame:
     """Non-archived deals flattened: envelope columns, then one
     ``properties.<key>`` column per requested key."""
     active = records.where(~F.col("archived"))
-    flat = flatten_properties(active, EXPORT_KEYS, prefix="properties.", keep_map=False)
+    flat = flatten_properties(active, keys, prefix="properties.", keep_map=False)
     return flat.drop(*ARRIVAL)
 
 
-def deals_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def deals_extract(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keys: list[str] = EXPORT_KEYS
+) -> DataFrame:
     """Write the deal extract as a flattened CSV folder and a nested JSON
-    folder, and return the CSV read back.
+    folder, and return the CSV read back. ``keys`` are the properties wanted.
 
     Nothing is written when no deal qualifies; the result is then empty.
     Nested envelope fields are written to the CSV as JSON text.
     """
     out = output_dir or work_dir(spark, "deals_extract")
     records = read_deal_records(spark, data_dir)
-    flat = to_json_columns(deal_csv_export(records))
-    write_json(deal_json_export(records), os.path.join(out, "deals_json"))
+    flat = to_json_columns(deal_csv_export(records, keys))
+    write_json(deal_json_export(records, keys), os.path.join(out, "deals_json"))
     csv_path = os.path.join(out, "deals_csv")
     if not write_csv(flat, csv_path):
         return spark.createDataFrame([], flat.schema)

@@ -12,14 +12,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crmlake.functions import utc_month
 from crmlake.operators.latest import newest_version_order, pick_per_key
 from crmlake.operators.neighbors import with_neighbors
 from crmlake.plans import sqlparts as sql
-from crmlake.plans.common import deal_versions, with_deal_fields
+from crmlake.plans.common import deal_versions, parse_deal_fields, with_raw_fields
 from crmlake.session import work_dir
 from crmlake.sinks.files import publish_snapshot
 from crmlake.sources.tables import read_deal_records
@@ -157,29 +157,40 @@ def month_end_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     A deal counts at the end of month m when its version current at that
     instant (the newest with updated_at before the next month begins) is not
     archived. Months run from the first to the last month holding a version.
-    Each version is exploded over the month ends it spans, which are
-    bounded by the history's length, so no range join is needed; the
-    one-row month range is the only broadcast.
+    Each version is added in its first month and taken off in the month of the
+    next one, so sums over these changes replace a row per deal and month.
     """
     versions = deal_versions(
         read_deal_records(spark, data_dir), ["pipeline", "dealstage", "amount_value"]
     )
     paired = with_neighbors(versions, "id", "updated_at", [], prev=False, next=True)
-    span = versions.agg(F.max(utc_month("updated_at")).alias("last_month"))
-    first = utc_month("updated_at")
-    last = F.coalesce(
-        F.add_months(utc_month("next_updated_at"), -1), F.col("last_month")
+    begins, ends = utc_month("updated_at"), utc_month("next_updated_at")
+    step = lambda month, sign: F.struct(month.alias("month"), F.when(F.col("archived"), 0).otherwise(sign).alias("sign"))
+    changes = paired.select(
+        "pipeline", "dealstage", "amount_value", F.explode(F.array(step(begins, 1), step(ends, -1))).alias("step")
+    ).select("pipeline", "dealstage", "amount_value", "step.*")
+    monthly = changes.where("month IS NOT NULL").groupBy("pipeline", "dealstage", "month").agg(
+        F.sum("sign").alias("deals"),
+        F.sum(F.when(F.col("amount_value").isNotNull(), F.col("sign"))).alias("priced"),
+        F.sum(F.col("amount_value") * F.col("sign")).alias("amount"),
     )
-    spans = paired.crossJoin(F.broadcast(span)).where(~F.col("archived"))
-    months = spans.where(last >= first).select(
-        F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"),
+    # One row per pipeline, stage and month with a change is left from here on.
+    along = Window.partitionBy("pipeline", "dealstage").orderBy("month")
+    upto = along.rowsBetween(Window.unboundedPreceding, 0)
+    last = F.max("month").over(Window.partitionBy(F.lit(0)))
+    standing = monthly.select(
         "pipeline",
         "dealstage",
-        "amount_value",
+        "month",
+        F.coalesce(F.add_months(F.lead("month").over(along), -1), last).alias("until"),
+        *[F.sum(c).over(upto).alias(c) for c in ("deals", "priced", "amount")],
     )
-    return months.groupBy("month", "pipeline", "dealstage").agg(
-        F.count(F.lit(1)).alias("deals"),
-        F.sum("amount_value").cast("decimal(38,6)").alias("amount_total"),
+    return standing.where("deals > 0").select(
+        F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        "pipeline",
+        "dealstage",
+        "deals",
+        F.when(F.col("priced") > 0, F.col("amount")).cast("decimal(38,6)").alias("amount_total"),
     )
 
 
@@ -191,14 +202,14 @@ def deals_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT
     records = read_deal_records(spark, data_dir).where(
         F.col("updated_at") <= F.lit(as_of).cast("timestamp")
     )
-    typed = with_deal_fields(records, ["dealname", "dealstage", "pipeline", "amount_value"])
+    fields = ["dealname", "dealstage", "pipeline", "amount_value"]
     latest = pick_per_key(
-        typed,
+        with_raw_fields(records, fields),
         ["id"],
         newest_version_order(),
-        ["dealname", "dealstage", "pipeline", "amount_value", "archived", "updated_at"],
+        [*fields, "archived", "updated_at"],
     )
-    return latest.select(
+    return parse_deal_fields(latest, fields).select(
         "id", "dealname", "dealstage", "pipeline",
         F.col("amount_value").alias("amount"), "archived", "updated_at",
     )

@@ -26,7 +26,7 @@ from crmlake.operators.latest import pick_per_key
 from crmlake.plans import sqlparts as sql
 from crmlake.plans.common import non_blank_id
 from crmlake.schemas import CONTACTS_TABLE, DEALS_CURRENT
-from crmlake.session import work_dir
+from crmlake.session import work_dir, written
 from crmlake.sinks.files import committed_snapshots, publish_snapshot
 from crmlake.sources.contact_pages import bad_pages, page_records, with_contact_properties
 from crmlake.sources.tables import deal_property, read_deals_current
@@ -113,18 +113,22 @@ def deal_changes(candidates: DataFrame, base: DataFrame) -> DataFrame:
     )
 
 
-def read_changes(spark: SparkSession, root: str) -> DataFrame | None:
-    """The committed change folders under ``root`` with their batch id ``v``."""
-    paths = committed_snapshots(spark, root)
+def read_changes(spark: SparkSession, root: str, after: int = -1) -> DataFrame | None:
+    """The committed change folders under ``root`` with their batch id ``v``,
+    those later than batch ``after``."""
+    paths = [p for p in committed_snapshots(spark, root) if int(p.rpartition("=")[2]) > after]
     if not paths:
         return None
     return spark.read.option("basePath", root).parquet(*paths)
 
 
-def current_table(spark: SparkSession, base: DataFrame, root: str, key: str = "id") -> DataFrame:
-    """The base table with each key's row from its latest change laid over it."""
+def current_table(spark: SparkSession, base: DataFrame, root: str, key: str = "id", after: int = -1) -> DataFrame:
+    """The base table with each key's row from its latest change laid over it.
+
+    ``after`` is the last batch that the base already holds.
+    """
     columns = base.columns
-    changes = read_changes(spark, root)
+    changes = read_changes(spark, root, after)
     if changes is None:
         return base
     latest = pick_per_key(changes, [key], [F.col("v")], [c for c in columns if c != key])
@@ -137,8 +141,9 @@ def compact(
     """Write the current table (base plus latest changes) as a new base
     snapshot under ``output_root`` and return its path.
 
-    Readers of the new base need no change folders up to the stream's
-    latest batch; the stream itself keeps its state and carries on.
+    Readers of the new base pass the stream's latest batch as ``after`` to
+    ``current_table`` and so skip the change folders that the base holds; the
+    stream itself keeps its state and carries on.
     """
     return publish_snapshot(current_table(spark, base, changes_root), output_root, version)
 
@@ -166,7 +171,8 @@ def upsert_deal_stream(
     base = base.select(*DEALS_CURRENT.names)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        publish_snapshot(deal_changes(batch, base), changes_root, batch_id)
+        # Used twice in the merge; written first, so that the stream's stages run once.
+        publish_snapshot(deal_changes(written(batch, "upsert_batch"), base), changes_root, batch_id)
 
     _run_available(deal_candidates(stream), handle, checkpoint)
     return current_table(spark, base, changes_root)

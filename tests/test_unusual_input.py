@@ -4,9 +4,10 @@ import json
 from datetime import datetime
 
 from crmlake.functions import parse_amount, parse_iso_timestamp
-from crmlake.plans import deals, quality
+from crmlake.plans import catalog, contacts, deals, quality
 from crmlake.sinks.files import read_csv, write_csv
 from crmlake.sources.contact_pages import bad_pages, page_records
+from crmlake.sources.tables import read_deal_records, read_deals_current
 
 
 def test_only_incomplete_json_makes_a_page_bad(spark):
@@ -52,3 +53,20 @@ def test_quarantine_and_changes_are_written(spark, sf0001, scratch):
     synced = deals.deals_sync(spark, sf0001, scratch + "/sync")
     assert changes.count() > 0
     assert sorted(map(str, applied.collect())) == sorted(map(str, synced.select(*applied.columns).collect()))
+
+
+def test_extracts_take_other_properties_and_types(spark, sf0001):
+    deals_ = deals.deals_extract(spark, sf0001, keys=["dealname", "no_such_key"])
+    assert [c for c in deals_.columns if c.startswith("properties.")] == ["properties.dealname", "properties.no_such_key"]
+    assert contacts.contacts_extract(spark, sf0001, keys=["email"]).columns == ["id", "email", "created_at", "updated_at"]
+    types = {r[0] for r in catalog.property_catalog(spark, sf0001, standard_types=["contacts"]).select("object_type").distinct().collect()}
+    assert "contacts" in types and "deals" not in types
+
+
+def test_a_second_load_starts_from_the_first(spark, sf0001, scratch):
+    records, target = read_deal_records(spark, sf0001), read_deals_current(spark, sf0001)
+    whole = deals.sync_deals(spark, records, target, scratch + "/whole", 1)
+    deals.sync_deals(spark, records.where("run_id % 2 = 0"), target, scratch + "/parts", 1)
+    parts = deals.sync_deals(spark, records.where("run_id % 2 = 1"), target, scratch + "/parts", 2)
+    versions = lambda df: {(r.id, r.updated_at) for r in df.collect()}
+    assert versions(parts) == versions(whole)
