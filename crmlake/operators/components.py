@@ -1,13 +1,13 @@
 """Connected components of an undirected graph, as iterated DataFrame joins.
 
 Implements the alternating large-star / small-star rounds of Kiveris et al.,
-"Connected Components in MapReduce and Beyond" (SoCC 2014). Each round is a
-pair of aggregations and joins over the edge list, so a node of very high
-degree (one company linked to many deals) is combined map-side instead of
-being gathered in one task; adaptive execution splits what remains skewed.
-The edge list is checkpointed after every star step, which keeps the plan
-from growing and lets a lost executor's work be recomputed from the last
-step instead of from the start.
+"Connected Components in MapReduce and Beyond" (SoCC 2014). Edges are kept once,
+from the larger node to the smaller. Each round is a pair of aggregations and
+joins over them, so a node of very high degree (one company linked to many
+deals) is combined map-side instead of being gathered in one task; adaptive
+execution splits what remains skewed. The edges are written once a round, which
+keeps the plan from growing and lets a lost executor's work start from the last
+round; the round before is then deleted.
 """
 
 from __future__ import annotations
@@ -15,74 +15,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmlake.session import materialize
+from crmlake.session import RoundTables, written
 
 
-def _canonical(edges: DataFrame) -> DataFrame:
-    """Edges (u, v) with u != v, each stored in both directions once."""
-    e = edges.where(F.col("u") != F.col("v"))
-    return e.select("u", "v").union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+def _downward(edges: DataFrame) -> DataFrame:
+    """Each edge between different nodes once, with ``u`` larger than ``v``."""
+    return (
+        edges.where(F.col("u") != F.col("v"))
+        .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+        .distinct()
+    )
 
 
-def _node_stats(e: DataFrame) -> DataFrame:
-    """Per node: its smallest neighbour and how many neighbours are smaller
-    and larger. One aggregation serves both the convergence test and the
-    next large-star step."""
-    return e.groupBy("u").agg(
-        F.min("v").alias("mn"),
-        F.sum((F.col("v") < F.col("u")).cast("int")).alias("lo"),
-        F.sum((F.col("v") > F.col("u")).cast("int")).alias("hi"),
-    )
+def _smallest(edges: DataFrame) -> DataFrame:
+    """The smallest neighbour ``m`` of every node that has a smaller one."""
+    return edges.groupBy("u").agg(F.min("v").alias("m"))
 
 
-def _large_star(e: DataFrame, stats: DataFrame) -> DataFrame:
-    # m(u): the smallest label among u and its neighbours; each larger
-    # neighbour v of u is re-linked to m(u).
-    m = stats.select("u", F.least(F.col("mn"), F.col("u")).alias("m"))
-    out = e.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return _canonical(out)
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to its smallest one, or to itself if it has no smaller."""
+    below = _smallest(edges).withColumnRenamed("u", "v")
+    return edges.join(below, "v", "left").select("u", F.coalesce("m", "v").alias("v")).distinct()
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    # For each u, its neighbours not larger than u and u itself are linked
-    # to the smallest of them.
-    low = e.where(F.col("v") <= F.col("u"))
-    m = low.groupBy("u").agg(F.min("v").alias("m"))
-    relink = low.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    own = m.select(F.col("u"), F.col("m").alias("v"))
-    return _canonical(relink.union(own))
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    met = edges.join(_smallest(edges), "u")
+    return _downward(met.select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v")))
 
 
-def _is_star_forest(stats: DataFrame) -> bool:
+def _are_stars(edges: DataFrame) -> bool:
     """True when every component is a star around its smallest node.
 
     That holds when no node has two smaller neighbours, and no node has both
     a smaller and a larger neighbour.
     """
-    return stats.where((F.col("lo") >= 2) | ((F.col("lo") >= 1) & (F.col("hi") >= 1))).isEmpty()
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).union(
+        edges.select("v", F.lit(0), F.lit(1))
+    )
+    counts = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return counts.where("smaller > 1 OR (smaller = 1 AND larger = 1)").isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges(u, v)`` with the smallest node of its component.
 
     Node labels must be comparable (strings compare as text). Output:
     ``node``, ``component``. Nodes only linked to themselves form their own
     component.
     """
-    edges = materialize(edges.select("u", "v"))
-    nodes = edges.select(F.col("u").alias("node")).union(edges.select(F.col("v").alias("node"))).distinct()
-    e = materialize(_canonical(edges))
-    for _ in range(max_rounds + 1):
-        stats = materialize(_node_stats(e))
-        if _is_star_forest(stats):
-            break
-        # Each star step reads its input more than once; materialising it
-        # keeps a step from recomputing the previous one.
-        e = materialize(_small_star(materialize(_large_star(e, stats))))
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    labels = e.where(F.col("v") < F.col("u")).groupBy("u").agg(F.min("v").alias("component"))
-    return (
-        nodes.join(labels.withColumnRenamed("u", "node"), "node", "left")
-        .select("node", F.coalesce(F.col("component"), F.col("node")).alias("component"))
-    )
+    edges = written(edges.select("u", "v"), "component_edges")
+    rounds = RoundTables("component_rounds")
+    stars = rounds.write(_small_star(_large_star(_downward(edges))))
+    while not _are_stars(stars):
+        stars = rounds.write(_small_star(_large_star(stars)))
+    nodes = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    labels = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

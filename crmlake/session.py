@@ -58,6 +58,28 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(root, "crmlake", job, uuid.uuid4().hex)
 
 
+class RoundTables:
+    """The written table of an iterative job's latest round.
+
+    Every round goes to a new folder. Once that is complete, the folder of the
+    round before is deleted, so the shared folder holds one round at a time.
+    """
+
+    def __init__(self, job: str):
+        self._job = job
+        self._folder: str | None = None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write the next round, which may read the last one, and return it as written."""
+        spark = df.sparkSession
+        before, self._folder = self._folder, work_dir(spark, self._job)
+        df.write.parquet(self._folder)
+        if before:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return spark.read.schema(df.schema).parquet(self._folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and return a DataFrame reading it.
 

@@ -1,6 +1,7 @@
 """Operators against brute-force versions on small rows the tests build."""
 
 import datetime as dt
+import os
 import random
 from statistics import median
 
@@ -12,6 +13,7 @@ from crmlake.operators.neighbors import with_neighbors
 from crmlake.operators.quantiles import exact_median
 from crmlake.operators.shape import conform, flatten_properties, flatten_struct_columns
 from crmlake.schemas import DEAL_STAGING
+from crmlake.session import checkpoint_root
 
 BASE = dt.datetime(2024, 1, 1)
 
@@ -106,6 +108,15 @@ def test_connected_components_matches_union_find(spark):
     assert got == want
 
 
+def test_connected_components_keeps_one_round(spark):
+    edges = spark.range(40).selectExpr("id AS u", "id + 1 AS v")
+    rounds = os.path.join(checkpoint_root(spark).removeprefix("file:"), "crmlake", "component_rounds")
+    before = set(os.listdir(rounds)) if os.path.isdir(rounds) else set()
+    assert connected_components(edges).where("component = 0").count() == 41
+    assert len(set(os.listdir(rounds)) - before) == 1
+    assert connected_components(edges.where("u < 0")).count() == 0
+
+
 def test_conform_layout_edge_cases(spark):
     names = DEAL_STAGING.names
     empty = spark.createDataFrame([], "id string")
