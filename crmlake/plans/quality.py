@@ -14,7 +14,7 @@ from crmlake.operators.shape import property_key_counts
 from crmlake.plans import sqlparts as sql
 from crmlake.plans.common import ARRIVAL, contact_records, non_blank_id, with_deal_fields
 from crmlake.schemas import CONTACT_PROPERTIES, DEAL_PROPERTIES
-from crmlake.session import work_dir
+from crmlake.session import work_dir, written
 from crmlake.sources.tables import (
     deal_property,
     read_contact_pages,
@@ -141,8 +141,8 @@ def invalid_enum_values(spark: SparkSession, data_dir: str, output_dir: str | No
     """Deal property values that are not allowed options of their enumeration.
 
     Enumerations become one row per property name with its allowed values;
-    record entries meet them in one join on the name, which Spark broadcasts
-    when the catalog side is small, or splits when a key is hot.
+    record entries meet them in one join on the name. The catalog side is
+    written first, so that Spark knows its size and broadcasts it if small.
     """
     defs = read_property_definitions(spark, data_dir).where(
         (F.col("object_type") == "deals")
@@ -154,7 +154,7 @@ def invalid_enum_values(spark: SparkSession, data_dir: str, output_dir: str | No
     ).withColumnRenamed("name", "property_name")
     rows = read_deal_records(spark, data_dir).where(~F.col("archived"))
     entries = _entries(rows).where(F.col("value").isNotNull())
-    checked = entries.join(allowed, "property_name")
+    checked = entries.join(written(allowed, "allowed_values"), "property_name")
     invalid = checked.where(~F.array_contains("allowed", F.col("value"))).select(
         *ARRIVAL, "id", "property_name", "value"
     )
@@ -265,10 +265,10 @@ def typed_property_values(spark: SparkSession, data_dir: str) -> DataFrame:
         read_property_definitions(spark, data_dir)
         .where(F.col("object_type") == "deals")
         .groupBy(F.col("name").alias("property_name"))
-        .agg(F.first("type").alias("type"))
+        .agg(F.min("type").alias("type"))
     )
     rows = read_deal_records(spark, data_dir).where(~F.col("archived"))
-    entries = _entries(rows).join(defs, "property_name")
+    entries = _entries(rows).join(written(defs, "property_types"), "property_name")
     t, v = F.col("type"), F.col("value")
     number = F.when(t == "number", parse_amount(v))
     time = F.when(t.isin("date", "datetime"), parse_iso_timestamp(v))

@@ -12,7 +12,7 @@ from crmlake.operators.latest import pick_per_key
 from crmlake.operators.quantiles import exact_median
 from crmlake.plans import sqlparts as sql
 from crmlake.plans.common import current_deals
-from crmlake.session import work_dir
+from crmlake.session import work_dir, written
 from crmlake.sinks.files import publish_snapshot
 from crmlake.sources.tables import read_deal_records, read_property_definitions
 
@@ -70,14 +70,15 @@ def amount_outlier_flags(spark: SparkSession, data_dir: str, threshold: float =
     cur = _current(spark, data_dir, ["pipeline", "amount_value"]).where(
         F.col("amount_value").isNotNull()
     ).select("id", "pipeline", F.col("amount_value").alias("amount"))
-    med = exact_median(cur, ["pipeline"], "amount", "median_amount")
+    # Written first, so that Spark knows how small the medians are.
+    med = written(exact_median(cur, ["pipeline"], "amount", "median_amount"), "pipeline_medians")
     with_med = cur.join(med, cur["pipeline"].eqNullSafe(med["pipeline"])).select(
         cur["id"], cur["pipeline"], cur["amount"], med["median_amount"]
     )
     dev = with_med.withColumn(
         "abs_dev", F.abs(F.col("amount").cast("double") - F.col("median_amount"))
     )
-    mad = exact_median(dev, ["pipeline"], "abs_dev", "mad")
+    mad = written(exact_median(dev, ["pipeline"], "abs_dev", "mad"), "pipeline_deviations")
     scored = dev.join(mad, dev["pipeline"].eqNullSafe(mad["pipeline"])).select(
         dev["id"], dev["pipeline"], dev["amount"], dev["median_amount"], mad["mad"], dev["abs_dev"]
     )
@@ -189,7 +190,7 @@ def build_report_ready(records: DataFrame, definitions: DataFrame) -> DataFrame:
         records,
         ["dealname", "pipeline", "dealstage", "dealtype", "amount_value", "createdate_ts", "closedate_ts"],
     )
-    labels = option_labels(definitions, "deals", list(LABELLED))
+    labels = written(option_labels(definitions, "deals", list(LABELLED)), "option_labels")
     out = cur
     for prop, label_col in LABELLED.items():
         lk = labels.where(F.col("name") == prop).select(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.operators.latest import pick_per_key
-from crmlake.session import materialize
+from crmlake.session import materialize, written
 from crmlake.sources.contact_pages import parse_pages
 from crmlake.sources.tables import read_contact_pages, read_deal_records, read_page_fetches
 
@@ -95,7 +95,7 @@ def run_gaps(records: DataFrame, fetches: DataFrame, landed: DataFrame | None =
 def partial_deal_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each run read before its first gap; whole runs without a gap."""
     records = read_deal_records(spark, data_dir)
-    gaps = run_gaps(records, read_page_fetches(spark, data_dir))
+    gaps = written(run_gaps(records, read_page_fetches(spark, data_dir)), "run_gaps")
     kept = records.join(gaps.select("run_id", "first_gap_page"), "run_id", "left").where(
         F.col("first_gap_page").isNull() | (F.col("page_no") < F.col("first_gap_page"))
     )
