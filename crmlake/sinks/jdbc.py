@@ -5,13 +5,17 @@ appends them to a staging table in parallel batches, and a single MERGE
 statement applies them in one database transaction. Spark's JDBC writer
 commits per task, so a retried task can append a batch twice; the staged
 rows are therefore reduced to one per key inside the MERGE's source query.
+Every load marks its rows with an id of its own and merges only those, so rows
+that a failed load left behind never meet those of a later one.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crmlake.operators.shape import to_json_columns
 
@@ -40,19 +44,25 @@ def stage_append(
 def merge_statement(
     target: str,
     staging: str,
+    load_id: str,
     key: str = "id",
     version: str = "updated_at",
     columns: Sequence[str] = ("dealname", "amount", "pipeline"),
     action_column: str = "action",
 ) -> str:
-    """The MERGE that applies a staged change set to the target table."""
+    """The MERGE that applies one load's staged change set to the target table.
+
+    ``load_id`` consists of letters and digits.
+    """
+    if not load_id.isalnum():
+        raise ValueError("load_id must consist of letters and digits")
     cols = [*columns, version]
     set_list = ", ".join(f"tgt.{c} = src.{c}" for c in cols)
     insert_cols = ", ".join([key, *cols])
     insert_vals = ", ".join(f"src.{c}" for c in [key, *cols])
     return (
         f"MERGE INTO {target} AS tgt "
-        f"USING (SELECT DISTINCT {key}, {action_column}, {', '.join(cols)} FROM {staging}) AS src "
+        f"USING (SELECT DISTINCT {key}, {action_column}, {', '.join(cols)} FROM {staging} WHERE load_id = '{load_id}') AS src "
         f"ON tgt.{key} = src.{key} "
         f"WHEN MATCHED AND src.{action_column} = 'update' "
         f"AND tgt.{version} IS NOT NULL AND src.{version} > tgt.{version} "
@@ -73,22 +83,24 @@ def apply_change_set(
     """Stage a change set and apply it to the target in one transaction.
 
     ``connect`` returns a DB-API or JDBC connection owned by the caller; the
-    MERGE and the clearing of the staging table run on it and are committed
-    together.
+    MERGE and the clearing of the load's staged rows run on it and are committed
+    together. The staging table has a text column ``load_id``.
     """
-    stage_append(changes, url, staging, properties, batch_size)
+    load_id = uuid.uuid4().hex
+    stage_append(changes.withColumn("load_id", F.lit(load_id)), url, staging, properties, batch_size)
+    statements = [merge_statement(target, staging, load_id), f"DELETE FROM {staging} WHERE load_id = '{load_id}'"]
     conn = connect()
     try:
         if hasattr(conn, "setAutoCommit"):
             conn.setAutoCommit(False)
             stmt = conn.createStatement()
-            stmt.executeUpdate(merge_statement(target, staging))
-            stmt.executeUpdate(f"DELETE FROM {staging}")
+            for statement in statements:
+                stmt.executeUpdate(statement)
             conn.commit()
         else:
             cur = conn.cursor()
-            cur.execute(merge_statement(target, staging))
-            cur.execute(f"DELETE FROM {staging}")
+            for statement in statements:
+                cur.execute(statement)
             conn.commit()
     except Exception:
         conn.rollback()

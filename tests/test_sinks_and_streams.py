@@ -112,9 +112,10 @@ def test_compacted_base_equals_current_table(spark, sf0001, scratch):
 def test_merge_statement_guards_versions():
     from crmlake.sinks.jdbc import merge_statement
 
-    sql = merge_statement("final_deals", "staged_changes")
+    sql = merge_statement("final_deals", "staged_changes", "load7")
     assert "MERGE INTO final_deals AS tgt" in sql
-    assert "FROM staged_changes" in sql and "SELECT DISTINCT id, action" in sql
+    assert sql.endswith(";") and "FROM staged_changes WHERE load_id = 'load7')" in sql
+    assert "SELECT DISTINCT id, action" in sql
     assert "tgt.updated_at IS NOT NULL AND src.updated_at > tgt.updated_at" in sql
     assert "WHEN NOT MATCHED THEN INSERT (id, dealname, amount, pipeline, updated_at)" in sql
     assert "tgt.dealname = src.dealname" in sql and "tgt.updated_at = src.updated_at" in sql
