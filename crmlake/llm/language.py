@@ -103,7 +103,8 @@ class LanguageModel:
 
     def predict(self, words: list[str]) -> tuple[str, float]:
         """The language of a text given by its words, and its share of the evidence per word."""
-        if not words or not self.languages:
+        # Words may be made of signs such as a superscript two, which is no letter.
+        if not self.languages or not any(c.isalpha() for w in words for c in w):
             return UNDETERMINED, 0.0
         if len(self.seen) > _REMEMBERED:
             self._forget()

@@ -14,9 +14,9 @@ from crmlake.llm.vectors import build_index, nearest_neighbours, usable
 
 def test_languages_by_words_then_letters(spark):
     model = LanguageModel.learn([("the cat and the house", "en"), ("der hund und das haus", "de")])
-    docs = spark.createDataFrame([(1, "The house", "x"), (2, "Hunde", "x"), (3, None, "x"), (4, "12 !", "x"), (5, "", "x")], "doc_id long, text string, lang_pred string")
+    docs = spark.createDataFrame([(1, "The house", "x"), (2, "Hunde", "x"), (3, None, "x"), (4, "12 !", "x"), (5, "", "x"), (6, "²", "x")], "doc_id long, text string, lang_pred string")
     got = {r.doc_id: r for r in identify_languages(docs, model).collect()}
-    assert [got[i].lang_pred for i in range(1, 6)] == ["en", "de", "und", "und", "und"]
+    assert [got[i].lang_pred for i in range(1, 7)] == ["en", "de", "und", "und", "und", "und"]
     assert all(0 <= r.lang_score <= 1 for r in got.values())
 
 
