@@ -1,51 +1,115 @@
-"""Removal of passages that repeat across documents, by three-line windows.
-
-Every run of three consecutive lines is a window; windows overlap, so a longer
-repeated passage is a chain of repeated windows. A window that occurs more
-than once in the corpus stays where it occurs first (by document id, then
-position) and is a repeat everywhere else. The lines that a document's repeats
-cover are merged and removed, except those that also belong to the first
-occurrence of a repeated window, so every passage survives somewhere.
+"""Removal of passages that repeat across documents, by windows of three parts.
+
+A part is a line, or a sentence of a line that holds several, so a passage is
+found wherever its lines break. Every run of three consecutive parts is a
+window; windows overlap, so a longer repeated passage is a chain of repeated
+windows. A window that occurs more than once in the corpus stays where it
+occurs first (by document id, then position) and is a repeat everywhere else.
+The parts that a document's repeats cover are merged and removed, except those
+that also belong to the first occurrence of a repeated window, so every passage
+survives somewhere.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crmlake.llm.common import read_documents, stored
+from crmlake.llm.tokens import in_portions
 
 _KEY = ["id", "tag"]
+WINDOW = 3
+_BLANKS = " \t\r\x0b\x0c"
+# A sentence ends at a mark with 20 characters free of marks before it, so
+# abbreviations and initials end none. Only these characters decide, hence a
+# passage has the same sentences in every document.
+_MARKS = ".!?…。！？।"
+_PART_END = re.compile(rf"\n|(?:[.!?…।](?<=[^{_MARKS}\n]{{20}}.)[.!?…\"'”’»)\]]*(?=[ \t])|[。！？](?<=[^{_MARKS}\n]{{20}}.)[」』”’）]*)[ \t]*")
+
+
+def _parts(text: str) -> list[str]:
+    """The text cut after every line and sentence; joined, the parts are the text."""
+    ends = [0, *(m.end() for m in _PART_END.finditer(text)), len(text)]
+    return [text[a:b] for a, b in zip(ends, ends[1:])]
+
+
+def _filled(parts: list[str]) -> tuple[list[int], list[str]]:
+    """Numbers and bare texts of the parts that aren't blank."""
+    bare = [(i, b) for i, p in enumerate(parts) if (b := p.strip("\n" + _BLANKS))]
+    return [i for i, _ in bare], [b for _, b in bare]
+
+
+def _window_texts(text: str | None) -> list[str]:
+    _, bare = _filled(_parts(text or ""))
+    return ["\n".join(bare[i : i + WINDOW]) for i in range(len(bare) - WINDOW + 1)]
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """One row per window: the document's key, two hashes, and its lines' numbers."""
-    lines = docs.select(
-        *_KEY,
-        F.filter(
-            F.transform(F.split("text", "\n", -1), lambda line, i: F.struct(F.trim(F.translate(line, "\t\r\x0b\x0c", "    ")).alias("line"), i.alias("i"))),
-            lambda x: x["line"] != "",
-        ).alias("lines"),
-    ).withColumn("n", F.size("lines"))
-    following = [F.slice("lines", k, F.greatest(F.col("n") - 2, F.lit(0))) for k in (1, 2, 3)]
-    zipped = lines.select(*_KEY, F.explode(F.arrays_zip(*(c.alias(f"l{k}") for k, c in enumerate(following)))).alias("w"))
-    parts = [F.col(f"w.l{k}") for k in range(3)]
-    words = [p["line"] for p in parts]
-    return zipped.select(
-        *_KEY,
-        F.xxhash64(*words).alias("h1"),
-        F.xxhash64(F.lit(1), *reversed(words)).alias("h2"),
-        F.array(*(p["i"] for p in parts)).alias("at"),
-    )
+    """One row per window: the document's key, two hashes, and the window's number."""
+    names = [*_KEY, "h1", "h2", "at"]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for texts in in_portions(t.as_py() for t in batch.column(2)):
+                found = [[xxhash.xxh3_128_digest(w) for w in _window_texts(t)] for t in texts]
+                counts = [len(f) for f in found]
+                source = pa.array(np.repeat(np.arange(start, start + len(texts)), counts))
+                hashes = np.frombuffer(b"".join(h for f in found for h in f), dtype="<i8").reshape(-1, 2)
+                at = np.concatenate([np.arange(n, dtype=np.int32) for n in counts])
+                start += len(texts)
+                keys = [batch.column(k).take(source) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*keys, pa.array(hashes[:, 0].copy()), pa.array(hashes[:, 1].copy()), pa.array(at)], names=names)
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.select(*_KEY, "text").mapInArrow(rows, f"id {kind}, tag bigint, h1 bigint, h2 bigint, at int")
+
+
+def _covered(windows: Iterable[int]) -> set[int]:
+    return {i for at in windows for i in range(at, at + WINDOW)}
+
+
+def _without(text: str, later: list[int], first: list[int]) -> tuple[str, list[int]]:
+    """The text without its repeats, and the numbers of the lines that are gone whole.
+
+    A line that loses only some sentences keeps the others and its line end.
+    """
+    parts = _parts(text)
+    places, _ = _filled(parts)
+    gone = {places[i] for i in _covered(later) - _covered(first)}
+    line_of, line = [], 0
+    for p in parts:
+        line_of.append(line)
+        line += p.endswith("\n")
+    kept, removed = [], []
+    for line, group in groupby(range(len(parts)), line_of.__getitem__):
+        of = list(group)
+        left = [parts[i] for i in of if i not in gone]
+        if len(left) == len(of) or "".join(left).strip("\n" + _BLANKS):
+            rest = "".join(left).removesuffix("\n")
+            kept.append(rest if of[-1] not in gone else rest.rstrip(_BLANKS))
+        else:
+            removed.append(line)
+    return "\n".join(kept), removed
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with ``text_col`` cleaned, plus ``removed_lines``, the numbers removed.
+    """``docs`` with ``text_col`` cleaned, plus ``removed_lines``, the numbers of lines removed whole.
 
-    Lines are compared without surrounding blanks, and blank lines are skipped
-    when windows are formed. Texts with fewer than three lines stay as they
-    are, as does null. Rows that repeat an id and its text are one document
-    and are cleaned alike. The added column replaces one of the same name.
+    Lines and sentences are compared without surrounding blanks, and blank
+    lines are skipped when windows are formed. Texts with fewer than three
+    parts stay as they are, as does null. Rows that repeat an id and its text
+    are one document and are cleaned alike. The added column replaces one of
+    the same name.
     """
     keyed = docs.drop("removed_lines").withColumns({"_id": F.col(id_col), "_tag": F.xxhash64(F.col(text_col))})
     windows = _windows(keyed.select(F.col("_id").alias("id"), F.col("_tag").alias("tag"), F.col(text_col).cast("string").alias("text")))
@@ -61,22 +125,33 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         windows.join(repeated, ["h1", "h2"])
         .groupBy(*_KEY)
         .agg(
-            F.flatten(F.collect_list(F.when(~here, F.col("at")))).alias("later"),
-            F.flatten(F.collect_list(F.when(here, F.col("at")))).alias("first"),
+            F.collect_list(F.when(~here, F.col("at"))).alias("_later"),
+            F.collect_list(F.when(here, F.col("at"))).alias("_first"),
         )
-        .select(*_KEY, F.array_sort(F.array_except("later", "first")).alias("removed_lines"))
-        .where(F.size("removed_lines") > 0)
-    )
-    gone = stored(covered, "repeated-lines")
-    kept = F.array_join(
-        F.filter(F.split(F.col(text_col), "\n", -1), lambda line, i: ~F.array_contains("removed_lines", i)), "\n"
-    )
-    return (
-        keyed.join(gone, F.col("_id").eqNullSafe(F.col("id")) & F.col("_tag").eqNullSafe(F.col("tag")), "left")
-        .withColumn(text_col, F.when(F.col("removed_lines").isNull(), F.col(text_col)).otherwise(kept))
-        .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
-        .select(*[c for c in docs.columns if c != "removed_lines"], "removed_lines")
+        .where(F.size("_later") > 0)
     )
+    gone = stored(covered, "repeated-parts")
+    joined = keyed.join(gone, F.col("_id").eqNullSafe(F.col("id")) & F.col("_tag").eqNullSafe(F.col("tag")), "left")
+    return _cleaned(joined.select(*[F.col(f"`{c}`") for c in keyed.columns if c not in ("_id", "_tag")], "_later", "_first"), text_col)
+
+
+def _cleaned(docs: DataFrame, text_col: str) -> DataFrame:
+    """Take the last two columns, a document's repeats, out of its text."""
+    kept = docs.columns[:-2]
+    place = kept.index(text_col)
+    names = [*kept, "removed_lines"]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *columns, later, first = batch.columns
+            texts, removed = columns[place].to_pylist(), [[]] * len(batch)
+            for i in np.flatnonzero(later.is_valid()):
+                texts[i], removed[i] = _without(texts[i], later[i].as_py(), first[i].as_py())
+            columns[place] = pa.array(texts, columns[place].type)
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.list_(pa.int32()))], names=names)
+
+    fields = [docs.schema[c] for c in kept]
+    return docs.mapInArrow(rows, T.StructType([*fields, T.StructField("removed_lines", T.ArrayType(T.IntegerType()))]))
 
 
 def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:

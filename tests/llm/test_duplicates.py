@@ -70,6 +70,13 @@ def test_repeated_lines_go_but_their_first_copy_stays(spark):
     assert got == {(1, "start"), (2, "\nend"), (3, "one\ntwo"), (4, None), (5, "same\nsame\nsame\n"), (None, f"x\n{passage}")}
 
 
+def test_repeats_inside_lines_go(spark):
+    passage = "The river runs down to the sea. Boats wait there until the tide! Mr. J. R. Smith counts all of them."
+    rows = [(1, f"It starts with some words of its own. {passage}\nend"), (2, f"Another text has a beginning too. {passage} More follows here.\nlast"), (3, "By Mr. J. R. Smith"), (4, f"x\n{passage}")]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in drop_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {1: (rows[0][1], []), 2: ("Another text has a beginning too. More follows here.\nlast", []), 3: (rows[2][1], []), 4: ("x", [1])}
+
+
 def test_empty_table(spark):
     none = frame(spark, [])
     assert near_duplicates(none).count() == exact_duplicates(none).count() == drop_repeated_lines(none).count() == 0
