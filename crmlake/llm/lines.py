@@ -3,7 +3,7 @@
 A part is a line, or a sentence of a line that holds several, so a passage is
 found wherever its lines break. Every run of three consecutive parts is a
 window; windows overlap, so a longer repeated passage is a chain of repeated
-windows. A window that occurs more than once in the corpus stays where it
+windows. A text of one or two parts is a single window. A window that occurs more than once in the corpus stays where it
 occurs first (by document id, then position) and is a repeat everywhere else.
 The parts that a document's repeats cover are merged and removed, except those
 that also belong to the first occurrence of a repeated window, so every passage
@@ -50,7 +50,7 @@ def _filled(parts: list[str]) -> tuple[list[int], list[str]]:
 
 def _window_texts(text: str | None) -> list[str]:
     _, bare = _filled(_parts(text or ""))
-    return ["\n".join(bare[i : i + WINDOW]) for i in range(len(bare) - WINDOW + 1)]
+    return ["\n".join(bare[i : i + WINDOW]) for i in range(max(1, len(bare) - WINDOW + 1))] if bare else []
 
 
 def _windows(docs: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def _without(text: str, later: list[int], first: list[int]) -> tuple[str, list[i
     """
     parts = _parts(text)
     places, _ = _filled(parts)
-    gone = {places[i] for i in _covered(later) - _covered(first)}
+    gone = {places[i] for i in _covered(later) - _covered(first) if i < len(places)}
     line_of, line = [], 0
     for p in parts:
         line_of.append(line)
@@ -106,10 +106,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with ``text_col`` cleaned, plus ``removed_lines``, the numbers of lines removed whole.
 
     Lines and sentences are compared without surrounding blanks, and blank
-    lines are skipped when windows are formed. Texts with fewer than three
-    parts stay as they are, as does null. Rows that repeat an id and its text
-    are one document and are cleaned alike. The added column replaces one of
-    the same name.
+    lines are skipped when windows are formed. A text of one or two parts goes
+    if an earlier text has just these parts. Null and blank texts stay as they
+    are. Rows that repeat an id and its text are one document and are cleaned
+    alike. The added column replaces one of the same name.
     """
     keyed = docs.drop("removed_lines").withColumns({"_id": F.col(id_col), "_tag": F.xxhash64(F.col(text_col))})
     windows = _windows(keyed.select(F.col("_id").alias("id"), F.col("_tag").alias("tag"), F.col(text_col).cast("string").alias("text")))

@@ -77,6 +77,12 @@ def test_repeats_inside_lines_go(spark):
     assert got == {1: (rows[0][1], []), 2: ("Another text has a beginning too. More follows here.\nlast", []), 3: (rows[2][1], []), 4: ("x", [1])}
 
 
+def test_copies_of_short_texts_go(spark):
+    rows = [(1, "one line"), (2, " one line\n"), (3, "one line\nand two"), (4, "one line\n\nand two"), (5, "one line\nand two\nand three"), (6, " \n"), (7, " \n")]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(frame(spark, rows)).collect()}
+    assert got == dict(rows) | {2: "", 4: ""}
+
+
 def test_empty_table(spark):
     none = frame(spark, [])
     assert near_duplicates(none).count() == exact_duplicates(none).count() == drop_repeated_lines(none).count() == 0
