@@ -3,11 +3,11 @@
 A part is a line, or a sentence of a line that holds several, so a passage is
 found wherever its lines break. Every run of three consecutive parts is a
 window; windows overlap, so a longer repeated passage is a chain of repeated
-windows. A text of one or two parts is a single window. A window that occurs more than once in the corpus stays where it
-occurs first (by document id, then position) and is a repeat everywhere else.
-The parts that a document's repeats cover are merged and removed, except those
-that also belong to the first occurrence of a repeated window, so every passage
-survives somewhere.
+windows. A text of one or two parts is a single window. A window that occurs more than once in the corpus is a repeat everywhere but
+where it occurs first (by document id, then position). All parts covered by
+repeats of earlier documents are removed. Of a window that repeats inside its
+first document, the first occurrence stays whole. So every part survives at its
+earliest place, and later documents never change what an earlier one keeps.
 """
 
 from __future__ import annotations
@@ -78,14 +78,15 @@ def _covered(windows: Iterable[int]) -> set[int]:
     return {i for at in windows for i in range(at, at + WINDOW)}
 
 
-def _without(text: str, later: list[int], first: list[int]) -> tuple[str, list[int]]:
+def _without(text: str, known: list[int], again: list[int], first: list[int]) -> tuple[str, list[int]]:
     """The text without its repeats, and the numbers of the lines that are gone whole.
 
-    A line that loses only some sentences keeps the others and its line end.
+    ``known`` are windows of earlier documents, ``again`` those that this text
+    repeats itself, and ``first`` where it has the latter first. A line that loses only some sentences keeps the others and its line end.
     """
     parts = _parts(text)
     places, _ = _filled(parts)
-    gone = {places[i] for i in _covered(later) - _covered(first) if i < len(places)}
+    gone = {places[i] for i in _covered(known) | (_covered(again) - _covered(first)) if i < len(places)}
     line_of, line = [], 0
     for p in parts:
         line_of.append(line)
@@ -120,33 +121,35 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .drop("n"),
         "repeated-windows",
     )
-    here = F.struct("id", "tag", "at").eqNullSafe(F.col("first"))
+    here = F.struct(*_KEY).eqNullSafe(F.struct("first.id", "first.tag"))
+    again = here & (F.col("at") != F.col("first.at"))
     covered = (
         windows.join(repeated, ["h1", "h2"])
+        .where(~here | again)
         .groupBy(*_KEY)
         .agg(
-            F.collect_list(F.when(~here, F.col("at"))).alias("_later"),
-            F.collect_list(F.when(here, F.col("at"))).alias("_first"),
+            F.collect_list(F.when(~here, F.col("at"))).alias("_known"),
+            F.collect_list(F.when(again, F.col("at"))).alias("_again"),
+            F.collect_set(F.when(again, F.col("first.at"))).alias("_first"),
         )
-        .where(F.size("_later") > 0)
     )
     gone = stored(covered, "repeated-parts")
     joined = keyed.join(gone, F.col("_id").eqNullSafe(F.col("id")) & F.col("_tag").eqNullSafe(F.col("tag")), "left")
-    return _cleaned(joined.select(*[F.col(f"`{c}`") for c in keyed.columns if c not in ("_id", "_tag")], "_later", "_first"), text_col)
+    return _cleaned(joined.select(*[F.col(f"`{c}`") for c in keyed.columns if c not in ("_id", "_tag")], "_known", "_again", "_first"), text_col)
 
 
 def _cleaned(docs: DataFrame, text_col: str) -> DataFrame:
-    """Take the last two columns, a document's repeats, out of its text."""
-    kept = docs.columns[:-2]
+    """Take the repeats that the last three columns name out of each text."""
+    kept = docs.columns[:-3]
     place = kept.index(text_col)
     names = [*kept, "removed_lines"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *columns, later, first = batch.columns
+            *columns, known, again, first = batch.columns
             texts, removed = columns[place].to_pylist(), [[]] * len(batch)
-            for i in np.flatnonzero(later.is_valid()):
-                texts[i], removed[i] = _without(texts[i], later[i].as_py(), first[i].as_py())
+            for i in np.flatnonzero(known.is_valid()):
+                texts[i], removed[i] = _without(texts[i], known[i].as_py(), again[i].as_py(), first[i].as_py())
             columns[place] = pa.array(texts, columns[place].type)
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.list_(pa.int32()))], names=names)
 

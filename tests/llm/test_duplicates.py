@@ -83,6 +83,13 @@ def test_copies_of_short_texts_go(spark):
     assert got == dict(rows) | {2: "", 4: ""}
 
 
+def test_later_copies_protect_no_repeats(spark):
+    passage = "one\ntwo\nthree\nfour"
+    rows = [(1, passage), (2, f"a\nb\n{passage}\nc\nd"), (3, f"a\nb\n{passage}\nc\nd"), (4, f"{passage}\nx\n{passage}\ny"), (5, "p\nq\nr\ns\np\nq\nr\nt"), (6, "p\nq\nr\ns\np\nq\nr\nt")]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {1: passage, 2: "a\nb\nc\nd", 3: "", 4: "x\ny", 5: "p\nq\nr\ns\nt", 6: ""}
+
+
 def test_empty_table(spark):
     none = frame(spark, [])
     assert near_duplicates(none).count() == exact_duplicates(none).count() == drop_repeated_lines(none).count() == 0
