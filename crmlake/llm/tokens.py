@@ -3,7 +3,8 @@
 A tokenizer first splits a text into pieces that it then encodes one by one.
 Words repeat, so each worker keeps the ids of the words it has met and encodes
 only new ones. A text is split only where the tokenizer itself always splits,
-hence the ids are the same as those of the whole text.
+hence the ids are the same as those of the whole text. Texts that hold a special
+token such as <|endoftext|> are left to the tokenizer as they are.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Words are encoded on their own, after lower-casing, where none is special.
         self.tokenizer.encode_special_tokens = True
         self.pattern = _WITH_BLANKS if self._ids(["\n"])[0] else _WORDS
         # How the vocabulary spells a blank and each plain letter.
@@ -69,8 +72,20 @@ class Encoder:
                 others.append(w)
         yield from zip(others, self._ids(others))
 
+    def _with_special(self, texts: list[str]) -> list[bytes]:
+        self.tokenizer.encode_special_tokens = False
+        try:
+            return self._ids(texts)
+        finally:
+            self.tokenizer.encode_special_tokens = True
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """All ids of each text; null has none."""
+        special = [i for i, t in enumerate(texts) if t and any(s in t for s in self.special)]
+        if special:
+            whole = dict(zip(special, self._with_special([texts[i] for i in special])))
+            others = iter(self.encode([t for i, t in enumerate(texts) if i not in whole]))
+            return [whole[i] if i in whole else next(others) for i in range(len(texts))]
         if self.one_case:
             texts = [t.lower() if t and "Σ" not in t else t for t in texts]
         pieces = [self.pattern.findall(t or "") for t in texts]

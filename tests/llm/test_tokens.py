@@ -20,11 +20,11 @@ def path(name):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_the_tokenizer(name):
-    parts = ["a", "The", "é", " ", "  ", "\n", "\x1c", "　", "'s", "42", "!", ".", "́", "İ", "Σ", "</w>", "日本", "\x01", "'", "²"]
+    parts = ["a", "The", "é", " ", "  ", "\n", "\x1c", "　", "'s", "42", "!", ".", "́", "İ", "Σ", "</w>", "日本", "\x01", "'", "²", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"]
     rng = random.Random(2)
     texts = TEXTS[1:] + ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5000)]
+    texts += [t.replace("<|endoftext|>", "").replace("<|startoftext|>", "") for t in texts]
     plain = Tokenizer.from_file(path(name))
-    plain.encode_special_tokens = True
     want = [np.array(e.ids, dtype="<u4").tobytes() for e in plain.encode_batch(texts, add_special_tokens=False)]
     assert Encoder(path(name)).encode(texts) == want
 
@@ -43,7 +43,6 @@ def test_sequences_hold_every_token_once(spark):
     docs = spark.createDataFrame(list(enumerate(TEXTS)) + [(1, "")], "doc_id long, text string")
     rows = in_sequences(numbered_pieces(docs, path("byte_bpe_50k.json"))).collect()
     plain = Tokenizer.from_file(path("byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     for i, text in enumerate(TEXTS):
         pieces = sorted((r.piece, r.start, bytes(r.ids)) for r in rows if r.doc_id == i)
         want = np.array(plain.encode(text or "", add_special_tokens=False).ids + [2], dtype="<u4").tobytes()
