@@ -40,6 +40,15 @@ def test_toxicity_finds_unseen_texts(spark):
     assert 0 <= ToxicityModel().score("anything") <= 1
 
 
+def test_clean_texts_are_scored_by_their_own_language():
+    model = ToxicityModel()
+    model.languages = LanguageModel.learn([("the cat and the house", "en"), ("der hund und das haus", "de")])
+    model.cuts = {"en": -1.0, "de": 4.0}
+    model.logit = lambda words: {"house": -7.0, "haus": -5.0, "hund": -2.0}[words[0]]
+    english, german, same_distance = map(model.score, ["house", "haus", "hund"])
+    assert german < english and abs(english - same_distance) < 1e-12
+
+
 def test_secrets_and_random_strings(spark):
     # All credentials here are made up for the test.
     rng = random.Random(6)
