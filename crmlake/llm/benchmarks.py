@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crmlake.llm.common import read_documents
+from crmlake.llm.common import numbered, read_documents
 from crmlake.llm.tokens import in_portions
 from crmlake.session import RoundTables
 
@@ -294,15 +294,14 @@ def _without(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
 
 def remove_benchmark_text(docs: DataFrame, items: DataFrame, text_col: str = "text", whole_documents: bool = False, **options) -> DataFrame:
     """``docs`` without passages of the benchmark, or without the documents that hold any."""
-    # Numbered names can't clash with the columns that the search adds.
-    names = [f"column_{i}" for i in range(len(docs.columns))]
-    text = names[docs.columns.index(text_col)]
-    found = find_benchmark_text(docs.toDF(*names), items, text, **options)
+    own = numbered(docs)
+    text = own.columns[docs.columns.index(text_col)]
+    found = find_benchmark_text(own, items, text, **options)
     if whole_documents:
         found = found.where("n_hit = 0")
     else:
         found = found.withColumn(text, _without(text, "hit_spans.start", "hit_spans.end"))
-    return found.select(*names).toDF(*docs.columns)
+    return found.select(*own.columns).toDF(*docs.columns)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

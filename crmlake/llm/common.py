@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crmlake.session import work_dir
+from crmlake.session import written as stored
 
 DOCUMENTS = T.StructType(
     [
@@ -29,16 +29,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENTS).parquet(os.path.join(data_dir, "documents.parquet"))
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` into the shared checkpoint folder and return the written table.
-
-    What follows starts from the files, so a lost executor costs no more than
-    the tasks it was running, and every reader sees the same rows.
-    """
-    spark = df.sparkSession
-    path = work_dir(spark, job)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with its columns named ``column_0``, ``column_1``, ..., which can't clash with what an operator adds."""
+    return docs.toDF(*[f"column_{i}" for i in range(len(docs.columns))])
 
 
 def id_bucket(column: str, buckets: int):
