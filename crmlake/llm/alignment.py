@@ -29,6 +29,9 @@ from pyspark.sql import types as T
 from crmlake.llm.common import read_documents, stored
 from crmlake.llm.tokens import encoder, in_portions
 
+# Characters aligned at once; one longer text is aligned alone.
+_CHARS_AT_ONCE = 1_000_000
+
 
 class TokenBytes:
     """The bytes that each id of a vocabulary stands for."""
@@ -190,7 +193,7 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, text_col: str = "tex
         portion = TaskContext.get().partitionId() << 32
         for batch in batches:
             at = 0
-            for texts in in_portions(t.as_py() for t in batch.column(place)):
+            for texts in in_portions((t.as_py() for t in batch.column(place)), _CHARS_AT_ONCE):
                 aligned = Alignment(pair, texts)
                 sizes, linked, times = aligned.pairs()
                 cuts = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
