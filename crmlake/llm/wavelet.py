@@ -30,11 +30,6 @@ _BLOCK = 64  # bytes of a plane per entry of its count directory
 _HEAD = struct.Struct("<QB")
 
 
-def _by_bit(bit: np.ndarray) -> np.ndarray:
-    """Positions of zeros, then of ones."""
-    return np.concatenate([np.flatnonzero(~bit), np.flatnonzero(bit)])
-
-
 class WaveletMatrix:
     """Random access, counting and search over one packed sequence of ids."""
 
@@ -55,7 +50,7 @@ class WaveletMatrix:
         for level in range(levels):
             bit = (now & now.dtype.type(1 << (levels - 1 - level))) != 0
             planes[level] = np.packbits(bit)
-            now = now.take(_by_bit(bit))
+            now = np.concatenate([np.compress(~bit, now), np.compress(bit, now)])
         return cls(len(ids), planes)
 
     def to_bytes(self) -> bytes:
@@ -126,7 +121,8 @@ class WaveletMatrix:
             bit = np.unpackbits(self.planes[level], count=self.length).view(bool)
             now[int(self.zeros[level]) :] |= now.dtype.type(1 << (len(self.planes) - 1 - level))
             above = np.empty_like(now)
-            above[_by_bit(bit)] = now
+            np.place(above, ~bit, now[: int(self.zeros[level])])
+            np.place(above, bit, now[int(self.zeros[level]) :])
             now = above
         return now
 
@@ -139,18 +135,17 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, path: str, id_col:
     """
     names = ["part", "shard", "doc_ids", "lengths", "tokens"]
     kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
-    end = end_id.to_bytes(4, "little")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_path).encode
+        encode = encoder(tokenizer_path).encode_all
         part, shard = TaskContext.get().partitionId(), 0
         for batch in batches:
             at = 0
             for texts in in_portions(t.as_py() for t in batch.column(1)):
-                encoded = [ids + end for ids in encode(texts)]
-                packed = WaveletMatrix.build(np.frombuffer(b"".join(encoded), dtype="<u4")).to_bytes()
+                tokens, counts = encode(texts)
+                packed = WaveletMatrix.build(np.insert(tokens, np.cumsum(counts), end_id)).to_bytes()
                 ids = batch.column(0).slice(at, len(texts)).to_pylist()
-                row = (part, shard, ids, [len(e) // 4 for e in encoded], packed)
+                row = (part, shard, ids, counts + 1, packed)
                 yield pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)], names=names)
                 at += len(texts)
                 shard += 1
