@@ -12,11 +12,12 @@ Everything is a column expression, so rows never leave their task.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmlake.llm.common import read_documents, stored
+from crmlake.llm.common import numbered, read_documents, stored
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
@@ -31,32 +32,75 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-.
 LEARN_FROM = 20_000
 # Mean log-likelihood ratio per character pair from which a string is random.
 THRESHOLD = 0.5
+# Items of an array that are gathered before they join the others.
+CHUNK = 300
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _along(items: Column, carry: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Go along an array: ``step`` turns what is carried and an item into what to carry on and an output of type ``kind``.
+
+    Outputs are gathered in chunks, so that the time grows in proportion to the array.
+    """
+
+    def chunk(carried: Column, part: Column) -> Column:
+        def one(done: Column, item: Column) -> Column:
+            following, output = step(done["carry"], item)
+            return F.struct(following.alias("carry"), F.concat(done["out"], F.array(output)).alias("out"))
+
+        return F.aggregate(part, F.struct(carried.alias("carry"), F.array().cast(f"array<{kind}>").alias("out")), one)
+
+    numbers = lambda x: F.sequence(F.lit(0), F.floor(F.size(x) / CHUNK).cast("int"))
+    return F.aggregate(
+        _let(items, lambda x: F.transform(numbers(x), lambda i: F.slice(x, i * CHUNK + 1, F.lit(CHUNK)))),
+        F.struct(carry.alias("carry"), F.array().cast(f"array<array<{kind}>>").alias("parts")),
+        lambda done, part: _let(
+            chunk(done["carry"], part),
+            lambda new: F.struct(new["carry"].alias("carry"), F.concat(done["parts"], F.array(new["out"])).alias("parts")),
+        ),
+        lambda done: F.flatten(done["parts"]),
+    )
 
 
 def _matches(text: Column, pattern: str) -> Column:
     """All matches of a pattern, with their places: ``start, end`` in characters, and ``found``."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
-    placed = F.aggregate(
-        F.arrays_zip(found.alias("found"), F.slice(gaps, 1, F.size(found)).alias("gap")),
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda done, m: F.struct(
-            (done["at"] + F.length(m["gap"]) + F.length(m["found"])).alias("at"),
-            F.concat(
-                done["spans"],
-                F.array(
-                    F.struct(
-                        (done["at"] + F.length(m["gap"])).alias("start"),
-                        (done["at"] + F.length(m["gap"]) + F.length(m["found"])).alias("end"),
-                        m["found"].alias("found"),
-                    )
-                ),
-            ).alias("spans"),
-        ),
-        lambda done: done["spans"],
+    both = _let(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        # There is one more gap than there are matches.
+        lambda found: F.slice(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found")), F.lit(1), F.size(found)),
     )
-    return F.when(F.rlike(text, F.lit(pattern)), placed).otherwise(none)
+
+    def place(at: Column, m: Column) -> tuple[Column, Column]:
+        start = at + F.length(m["gap"])
+        end = start + F.length(m["found"])
+        return end, F.struct(start.alias("start"), end.alias("end"), m["found"].alias("found"))
+
+    kind = "struct<start:int,end:int,found:string>"
+    return F.when(F.rlike(text, F.lit(pattern)), _along(both, F.lit(0), place, kind)).otherwise(F.array().cast(f"array<{kind}>"))
+
+
+def _apart(spans: Column, known: Column) -> Column:
+    """The ``spans`` that overlap none of the ``known`` ones."""
+    mark = lambda of, is_known: F.transform(
+        of, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), m["found"].alias("found"), F.lit(is_known).alias("known"))
+    )
+    kind = "struct<start:int,end:int,found:string,known:boolean>"
+    drop = lambda m, hit: F.when(m["known"] | ~hit, m)
+
+    def forwards(furthest: Column, m: Column) -> tuple[Column, Column]:
+        return F.when(m["known"], F.greatest(furthest, m["end"])).otherwise(furthest), drop(m, m["start"] < furthest)
+
+    def backwards(next_start: Column, m: Column) -> tuple[Column, Column]:
+        return F.when(m["known"], m["start"]).otherwise(next_start), drop(m, next_start < m["end"])
+
+    both = F.array_sort(F.concat(mark(spans, False), mark(known, True)))
+    both = F.array_compact(_along(both, F.lit(0), forwards, kind))
+    both = F.array_compact(_along(F.reverse(both), F.lit(2**31 - 1), backwards, kind))
+    return F.when(F.size(spans) > 0, F.filter(F.reverse(both), lambda m: ~m["known"])).otherwise(F.array().cast(f"array<{kind}>"))
 
 
 def known_secrets(text: Column) -> dict[str, Column]:
@@ -88,6 +132,11 @@ def labelled_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
+def _pairs(value: Column) -> Column:
+    """All pairs of adjacent characters."""
+    return _let(F.split(value, ""), lambda c: F.zip_with(F.slice(c, F.lit(1), F.size(c) - 1), F.slice(c, F.lit(2), F.size(c) - 1), lambda a, b: F.concat(a, b)))
+
+
 def learn_characters(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every pair of adjacent characters, row by row of ``ALPHABET``.
 
@@ -97,7 +146,7 @@ def learn_characters(samples: DataFrame) -> list[float]:
     pairs = (
         samples.where(F.length("value") > 1)
         .distinct()
-        .select("random", F.explode(F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring(F.col("value"), i, F.lit(2)))).alias("pair"))
+        .select("random", F.explode(_pairs(F.col("value"))).alias("pair"))
         .groupBy("random", "pair")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -120,19 +169,18 @@ def _transitions(counts: list[list[float]], weight: float = 2.0) -> list[list[fl
 
 def randomness(value: Column, ratios: Column) -> Column:
     """Mean log-likelihood ratio per pair of characters; above zero means random."""
-    place = lambda i: F.instr(F.lit(ALPHABET), F.substring(value, i, F.lit(1)))
+    place = lambda pair, i: F.instr(F.lit(ALPHABET), F.substring(pair, i, 1)) - 1
     total = F.aggregate(
-        F.sequence(F.lit(1), F.length(value) - 1),
+        _pairs(value),
         F.lit(0.0),
-        lambda sum_, i: sum_ + F.coalesce(F.get(ratios, (place(i) - 1) * len(ALPHABET) + place(i + 1) - 1), F.lit(0.0)),
+        lambda sum_, pair: sum_ + F.coalesce(F.get(ratios, place(pair, 1) * len(ALPHABET) + place(pair, 2)), F.lit(0.0)),
     )
     return total / (F.length(value) - 1)
 
 
-def _of_kind(order: int) -> Column:
-    kind = KINDS[order]
+def _of_kind(spans: Column, order: int) -> Column:
     return F.transform(
-        f"_{kind}", lambda m: F.struct(m["start"].alias("start"), F.lit(order).alias("kind_order"), m["end"].alias("end"), F.lit(kind).alias("kind"))
+        spans, lambda m: F.struct(m["start"].alias("start"), F.lit(order).alias("kind_order"), m["end"].alias("end"), F.lit(KINDS[order]).alias("kind"))
     )
 
 
@@ -142,20 +190,15 @@ def find_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text", t
     A null text is empty. Random strings are reported where no known form
     overlaps them. The added column replaces another of this name.
     """
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     kept = docs.drop("secrets")
-    found = kept.withColumns({**{f"_{k}": v for k, v in known_secrets(text).items()}, "_random": _matches(text, CANDIDATE)})
+    own = numbered(kept)
+    text = F.coalesce(F.col(own.columns[kept.columns.index(text_col)]).cast("string"), F.lit(""))
+    found = own.withColumns({**known_secrets(text), "random": _matches(text, CANDIDATE)})
     table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
-    known = F.concat("_assign", "_access", "_hex")
-    found = found.withColumn(
-        "_random",
-        F.filter(
-            "_random",
-            lambda m: ~F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])) & (randomness(m["found"], table) >= threshold),
-        ),
-    )
-    spans = [_of_kind(at) for at in range(len(KINDS))]
-    return found.select(*kept.columns, F.array_sort(F.concat(*spans)).alias("secrets"))
+    apart = _apart(F.col("random"), F.concat("assign", "access", "hex"))
+    found = found.withColumn("random", F.filter(apart, lambda m: randomness(m["found"], table) >= threshold))
+    spans = [_of_kind(F.col(kind), at) for at, kind in enumerate(KINDS)]
+    return found.select(*own.columns, F.array_sort(F.concat(*spans)).alias("secrets")).toDF(*kept.columns, "secrets")
 
 
 def document_secrets(spark: SparkSession, data_dir: str, learn_from: int = LEARN_FROM) -> DataFrame:
