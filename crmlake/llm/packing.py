@@ -170,7 +170,9 @@ def pack(pieces: DataFrame, item_col: str = "item", length_col: str = "length",
         return pd.DataFrame(out, columns=["item", "sequence_id", "offset"])
 
     placed = (
-        part.withColumn("grp", F.pmod(F.xxhash64("item"), F.lit(groups)))
+        part.withColumn("grp", F.pmod(F.xxhash64("item"), F.lit(groups)).cast("int"))
+        # One task for each group: small as they are, they take long to search.
+        .repartitionById(groups, "grp")
         .groupBy("grp")
         .applyInPandas(packed, "item bigint, sequence_id bigint, offset bigint")
     )
