@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crmlake.llm.common import read_documents, stored
+from crmlake.llm.common import numbered, read_documents, stored
 from crmlake.llm.tokens import in_portions
 
 _KEY = ["id", "tag"]
@@ -112,8 +112,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     are. Rows that repeat an id and its text are one document and are cleaned
     alike. The added column replaces one of the same name.
     """
-    keyed = docs.drop("removed_lines").withColumns({"_id": F.col(id_col), "_tag": F.xxhash64(F.col(text_col))})
-    windows = _windows(keyed.select(F.col("_id").alias("id"), F.col("_tag").alias("tag"), F.col(text_col).cast("string").alias("text")))
+    kept = docs.drop("removed_lines")
+    own = numbered(kept)
+    id_, text = (F.col(own.columns[kept.columns.index(c)]) for c in (id_col, text_col))
+    keyed = own.select("*", id_.alias("id"), F.xxhash64(text).alias("tag"))
+    windows = _windows(keyed.select(*_KEY, text.cast("string").alias("text")))
     repeated = stored(
         windows.groupBy("h1", "h2")
         .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "tag", "at")).alias("first"))
@@ -133,9 +136,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             F.collect_set(F.when(again, F.col("first.at"))).alias("_first"),
         )
     )
-    gone = stored(covered, "repeated-parts")
-    joined = keyed.join(gone, F.col("_id").eqNullSafe(F.col("id")) & F.col("_tag").eqNullSafe(F.col("tag")), "left")
-    return _cleaned(joined.select(*[F.col(f"`{c}`") for c in keyed.columns if c not in ("_id", "_tag")], "_known", "_again", "_first"), text_col)
+    gone = stored(covered, "repeated-parts").alias("g")
+    same = F.col("k.id").eqNullSafe(F.col("g.id")) & F.col("k.tag").eqNullSafe(F.col("g.tag"))
+    joined = keyed.alias("k").join(gone, same, "left").select(*own.columns, "_known", "_again", "_first")
+    return _cleaned(joined, own.columns[kept.columns.index(text_col)]).toDF(*kept.columns, "removed_lines")
 
 
 def _cleaned(docs: DataFrame, text_col: str) -> DataFrame:

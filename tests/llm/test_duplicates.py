@@ -93,3 +93,9 @@ def test_later_copies_protect_no_repeats(spark):
 def test_empty_table(spark):
     none = frame(spark, [])
     assert near_duplicates(none).count() == exact_duplicates(none).count() == drop_repeated_lines(none).count() == 0
+
+
+def test_columns_of_any_name_survive_line_clean_up(spark):
+    docs = spark.createDataFrame([(i, "one\ntwo\nthree", "t", 5, "k") for i in (1, 2)], "id long, text string, tag string, _id int, at string")
+    got = drop_repeated_lines(docs, id_col="id").collect()
+    assert sorted(tuple(r)[:5] for r in got) == [(1, "one\ntwo\nthree", "t", 5, "k"), (2, "", "t", 5, "k")]
