@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crmlake.llm.common import WORD, read_documents, stored
+from crmlake.session import RoundTables
 
 LIMIT = 3
 SALTS = 256
@@ -68,7 +69,8 @@ def balanced_rates(sizes: DataFrame, targets: DataFrame, limit: int = LIMIT, tol
     """
     scale = F.col("words") / F.greatest(F.col("n"), F.lit(1))
     counted = sizes.groupBy("source").agg(F.sum("documents").alias("n"), F.min("size").alias("least"))
-    state = stored(
+    rounds = RoundTables("mix-state")
+    state = rounds.write(
         targets.alias("t")
         .join(counted.alias("c"), _same(F.col("t.source"), F.col("c.source")))
         .select(
@@ -80,8 +82,7 @@ def balanced_rates(sizes: DataFrame, targets: DataFrame, limit: int = LIMIT, tol
             (50 * scale / F.col("least")).alias("high"),
             (F.col("target") >= F.col("words") * limit * (1 - 1e-12)).alias("full"),
             F.lit(False).alias("met"),
-        ),
-        "mix-state",
+        )
     )
 
     def rated(at: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def balanced_rates(sizes: DataFrame, targets: DataFrame, limit: int = LIMIT, tol
         newton = F.col("tilt") - F.try_divide(F.col("gap"), F.col("slope"))
         inside = (newton > low) & (newton < high)
         met = F.col("full") | (F.abs("gap") <= tolerance * F.col("target"))
-        state = stored(
+        state = rounds.write(
             sums.select(
                 "source",
                 "target",
@@ -110,11 +111,12 @@ def balanced_rates(sizes: DataFrame, targets: DataFrame, limit: int = LIMIT, tol
                 high.alias("high"),
                 "full",
                 met.alias("met"),
-            ),
-            "mix-state",
+            )
         )
         if state.where("NOT met").isEmpty():
             break
+    else:
+        raise RuntimeError(f"no rates meet the targets within {steps} steps")
     return rated(state).select("source", "size", "documents", "target", "rate")
 
 
