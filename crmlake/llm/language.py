@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +21,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crmlake.llm.common import id_bucket, read_documents
+from crmlake.llm.common import id_bucket, read_documents, stored
+from crmlake.llm.tokens import in_portions
 
 UNDETERMINED = "und"
 LONGEST_PIECE = 5
 # Documents per language that the model learns from, on average.
 LEARN_FROM = 1_500
+# Characters of the longest text that the model learns from.
+LEARN_UPTO = 100_000
 # Most frequent words and letter sequences kept per language.
 KEPT = 60_000
 _WORDS = re.compile(r"[^\W\d_]+")
 _REMEMBERED = 500_000
+_CHARS_AT_ONCE = 1_000_000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -45,12 +50,40 @@ def _pieces(word: str, length: int) -> list[str]:
     return [word[i : i + length] for i in range(len(word) - length + 1)]
 
 
+class KnownWords:
+    """Rows of numbers, worked out once for each distinct word that a worker meets."""
+
+    def __init__(self, features: Callable[[list[str]], np.ndarray]):
+        self.features = features
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[str, int] = {}
+        self.table = self.features([])
+
+    def look_up(self, texts: list[list[str]]) -> np.ndarray:
+        """The row in ``table`` of every word of all texts."""
+        words = set().union(*texts)
+        new = words.difference(self.place)
+        if len(self.place) + len(new) > _REMEMBERED and self.place:
+            self._forget()
+            new = words
+        if new:
+            start, added = len(self.place), self.features(list(new))
+            if start + len(new) > len(self.table):
+                room = np.zeros((start + len(new), added.shape[1]), dtype=added.dtype)
+                self.table = np.concatenate([self.table[:start], added, room])
+            self.table[start : start + len(new)] = added
+            self.place.update(zip(new, range(start, start + len(new))))
+        return np.fromiter(map(self.place.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
+
+
 class LanguageModel:
     """Log frequencies of words and letter sequences per language."""
 
     def __init__(self, languages: list[str], words: dict[str, int], pieces: dict[str, int], table: np.ndarray, unknown: np.ndarray):
         self.languages, self.words, self.pieces, self.table, self.unknown = languages, words, pieces, table, unknown
-        self._forget()
+        self.known = KnownWords(self.features)
 
     def __reduce__(self):
         return LanguageModel, (self.languages, self.words, self.pieces, self.table, self.unknown)
@@ -84,51 +117,77 @@ class LanguageModel:
             # A language that lacks what another knows gets its own floor.
             for row in rows:
                 np.copyto(row, unknown[length], where=np.isnan(row))
-        table = np.array(rows, dtype=np.float32).reshape(-1, len(languages))
+        table = np.array(rows, dtype=np.float32).reshape(len(rows), len(languages))
         return cls(languages, index[0], index[1], table, unknown)
 
-    def _forget(self) -> None:
-        self.seen: dict[str, int] = {}
-        self.scores = np.zeros((1024, len(self.languages)), dtype=np.float32)
-
-    def _score(self, word: str) -> np.ndarray:
+    def _parts(self, word: str) -> tuple[list[int], int, int]:
+        """Table rows that speak for a word, its number of parts and their length; 0 is the whole word."""
         if (row := self.words.get(word)) is not None:
-            return self.table[row]
+            return [row], 1, 0
         for length in range(min(LONGEST_PIECE, len(word) + 2), 0, -1):
             rows = [self.pieces.get(p) for p in _pieces(word, length)]
             known = [r for r in rows if r is not None]
             if known:
-                return (self.table[known].sum(axis=0) + (len(rows) - len(known)) * self.unknown[length]) / len(rows)
-        return self.unknown[1]
-
-    def predict(self, words: list[str]) -> tuple[str, float]:
-        """The language of a text given by its words, and its share of the evidence per word."""
+                return known, len(rows), length
+        return [], 1, 1
+
+    def features(self, words: list[str]) -> np.ndarray:
+        """Per word its score in each language, and whether it has a letter."""
+        found = np.zeros((len(words), len(self.languages) + 1), dtype=np.float32)
+        if not words or not self.languages:
+            return found
+        rows, total, length = zip(*map(self._parts, words))
+        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+        total = np.array(total)
+        parts = self.table[np.fromiter(chain.from_iterable(rows), np.int64, int(sizes.sum()))]
+        scores = (total - sizes)[:, None] * self.unknown[list(length)]
+        some = sizes > 0
+        if some.any():
+            scores[some] += np.add.reduceat(parts, (np.cumsum(sizes) - sizes)[some], axis=0)
+        found[:, :-1] = scores / total[:, None]
         # Words may be made of signs such as a superscript two, which is no letter.
-        if not self.languages or not any(c.isalpha() for w in words for c in w):
-            return UNDETERMINED, 0.0
-        if len(self.seen) > _REMEMBERED:
-            self._forget()
-        for word in set(words).difference(self.seen):
-            at = len(self.seen)
-            if at == len(self.scores):
-                self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-            self.scores[at] = self._score(word)
-            self.seen[word] = at
-        mean = self.scores[list(map(self.seen.__getitem__, words))].mean(axis=0, dtype=np.float64)
-        share = np.exp(mean - mean.max())
-        best = int(share.argmax())
-        return self.languages[best], float(share[best] / share.sum())
-
-
-def learn_languages(docs: DataFrame, label_col: str = "lang", text_col: str = "text", id_col: str = "doc_id", learn_from: int = LEARN_FROM) -> LanguageModel:
+        found[:, -1] = [w.isalpha() or any(map(str.isalpha, w)) for w in words]
+        return found
+
+    def judge(self, rows: np.ndarray, sizes: np.ndarray) -> tuple[list[str], np.ndarray]:
+        """Language of each text and its share of the evidence, from the features of all words in order."""
+        langs, shares = np.full(len(sizes), UNDETERMINED, dtype=object), np.zeros(len(sizes))
+        some = np.flatnonzero(sizes)
+        if len(some) and self.languages:
+            sums = np.add.reduceat(rows.astype(np.float64), (np.cumsum(sizes) - sizes)[some], axis=0)
+            some, sums = some[sums[:, -1] > 0], sums[sums[:, -1] > 0]
+            mean = sums[:, :-1] / sizes[some][:, None]
+            share = np.exp(mean - mean.max(axis=1, keepdims=True))
+            best = share.argmax(axis=1)
+            langs[some] = np.array(self.languages, dtype=object)[best]
+            shares[some] = 1 / share.sum(axis=1)
+        return langs.tolist(), shares
+
+    def predict(self, texts: list[list[str]]) -> tuple[list[str], np.ndarray]:
+        """The language of each text, given by its words, and its share of the evidence per word."""
+        places = self.known.look_up(texts)
+        return self.judge(self.known.table[places], np.array([len(t) for t in texts], dtype=np.int64))
+
+
+def learn_languages(
+    docs: DataFrame,
+    label_col: str = "lang",
+    text_col: str = "text",
+    id_col: str = "doc_id",
+    learn_from: int = LEARN_FROM,
+    learn_upto: int = LEARN_UPTO,
+) -> LanguageModel:
     """Fit a model on about ``learn_from`` rows of each label; null labels are skipped.
 
     Rows are chosen by a hash of their id, so the same table gives the same model.
+    Texts over ``learn_upto`` characters aren't learned from, which bounds what
+    reaches the driver.
     """
-    labelled = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(
+    labelled = docs.where(F.col(label_col).isNotNull() & (F.length(text_col) <= learn_upto)).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("label")
     )
-    counts = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    # Written first, so that Spark knows how small it is and leaves the texts where they are.
+    counts = stored(labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")), "language-counts")
     place = F.pmod(F.xxhash64("id", F.lit("language")), F.lit(1 << 30)) / (1 << 30)
     chosen = labelled.join(counts, "label").where(place < learn_from / F.col("n"))
     return LanguageModel.learn(sorted((r.text, r.label) for r in chosen.select("text", "label").toLocalIterator()))
@@ -146,12 +205,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     names = [*kept.columns, "lang_pred", "lang_score"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        predict = shared.value.predict
         for batch in batches:
-            found = [predict(words_of(t.as_py())) for t in batch.column(place)]
-            langs, scores = zip(*found) if found else ((), ())
-            added = [pa.array(langs, pa.string()), pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=names)
+            at = 0
+            for texts in in_portions((t.as_py() for t in batch.column(place)), _CHARS_AT_ONCE):
+                langs, scores = shared.value.predict([words_of(t) for t in texts])
+                added = [pa.array(langs, pa.string()), pa.array(scores, pa.float64())]
+                yield pa.RecordBatch.from_arrays([*batch.slice(at, len(texts)).columns, *added], names=names)
+                at += len(texts)
 
     schema = T.StructType([*kept.schema, T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())])
     return kept.mapInArrow(rows, schema)

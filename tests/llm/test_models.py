@@ -5,10 +5,10 @@ import re
 
 import numpy as np
 
-from crmlake.llm.credentials import find_secrets, learn_characters
-from crmlake.llm.language import LanguageModel, identify_languages
+from crmlake.llm.credentials import ASSIGN, CANDIDATE, find_secrets, learn_characters
+from crmlake.llm.language import LanguageModel, identify_languages, words_of
 from crmlake.llm.mixing import mix
-from crmlake.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
+from crmlake.llm.toxicity import WIDTHS, ToxicityModel, _rows_of, learn_toxicity, score_toxicity
 from crmlake.llm.vectors import build_index, nearest_neighbours, usable
 
 
@@ -37,15 +37,55 @@ def test_toxicity_finds_unseen_texts(spark):
     got = {r.id: r.toxicity for r in score_toxicity(docs, model).collect()}
     right = sum((got[i] >= 0.7) == bool(label) for i, _, label in rows[900:])
     assert right >= 0.95 * 300 and got[-1] < 0.7 and got[-1] == got[-2]
-    assert 0 <= ToxicityModel().score("anything") <= 1
+    assert all(0 <= x <= 1 for x in ToxicityModel().score(["anything", None]))
+
+
+def test_texts_are_scored_word_by_word():
+    """Batched scores equal those of one text and one window at a time."""
+    rng = random.Random(8)
+    samples = [("the cat and the house", "en"), ("der hund und das haus", "de")]
+    model = ToxicityModel()
+    model.languages = language = LanguageModel.learn(samples)
+    model.bias = np.float32(0)
+    texts = ["", "one", "two words", "² ²", "12 !"] + [" ".join(rng.choices(["the", "hund", "catz", "xq", "haus", "é²"], k=rng.randint(1, 40))) for _ in range(60)]
+    texts.append("the house " * 150_000 + "hund")
+    logits, langs = model.judge([words_of(t) for t in texts])
+    shared, scores = language.predict([words_of(t) for t in texts])
+    assert langs == shared
+    for text, logit, lang, score in zip(texts, logits, langs, scores):
+        words = words_of(text)
+        # Repeats add no new windows.
+        rows = model.embedding[np.array([_rows_of(w) for w in words[-50:]], dtype=int).reshape(-1, 3)].mean(axis=1)
+        best = []
+        for width, filters in zip(WIDTHS, model.filters):
+            padded = np.concatenate([rows, np.zeros((max(0, width - len(rows)), rows.shape[1]))])
+            windows = [sum(padded[i + k] @ filters[k] for k in range(width)) for i in range(len(padded) - width + 1)]
+            best.append(np.maximum(np.max(windows, axis=0), 0))
+        assert abs(np.concatenate(best) @ model.out - logit) < 1e-4
+        counted = np.zeros(2)
+        for word in words:
+            if word in language.words:
+                counted += language.table[language.words[word]]
+                continue
+            for length in range(min(5, len(word) + 2), 0, -1):
+                pieces = list(word) if length == 1 else [f" {word} "[i : i + length] for i in range(len(word) + 3 - length)]
+                if any(p in language.pieces for p in pieces):
+                    break
+            counted += np.mean([language.table[language.pieces[p]] if p in language.pieces else language.unknown[length] for p in pieces], axis=0)
+        if not any(map(str.isalpha, text)):
+            assert (lang, score) == ("und", 0)
+        else:
+            share = np.exp(counted / len(words))
+            assert lang == language.languages[share.argmax()] and abs(share.max() / share.sum() - score) < 1e-4
 
 
 def test_clean_texts_are_scored_by_their_own_language():
     model = ToxicityModel()
     model.languages = LanguageModel.learn([("the cat and the house", "en"), ("der hund und das haus", "de")])
     model.cuts = {"en": -1.0, "de": 4.0}
-    model.logit = lambda words: {"house": -7.0, "haus": -5.0, "hund": -2.0}[words[0]]
-    english, german, same_distance = map(model.score, ["house", "haus", "hund"])
+    judge, outputs = model.judge, {"house": -7.0, "haus": -5.0, "hund": -2.0}
+    model.judge = lambda texts: (np.array([outputs[words[0]] for words in texts]), judge(texts)[1])
+    english, german, same_distance = model.score(["house", "haus", "hund"])
     assert german < english and abs(english - same_distance) < 1e-12
 
 
@@ -69,6 +109,28 @@ def test_secrets_and_random_strings(spark):
     assert len(got) == 4 and all(not r.secrets for r in got if r.doc_id != 1)
 
 
+def test_known_secrets_equal_those_of_the_re_module(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(10)
+    parts = ["token", "Secret", "API_key", "apikey", '"', "'", ": ", "=", " = ", "AKIA", "ABCD1234", "deadbeef", "0123456789ab", "é", "\n", " ", ".", "-", "zz", "x" * 17, "Q7" * 9]
+    texts = [None, ""] + ["".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(400)]
+    texts.append("".join(rng.choices(["ab12" * 6, "AKIA" + "Z9" * 8, "token=abcdef", "Q7w" * 8, "日本"], k=1)[0] + " " for _ in range(100_000)))
+    docs = spark.createDataFrame([(i, t, "own", 7) for i, t in enumerate(texts)], "doc_id long, body string, _assign string, random int")
+    # Every pair of characters speaks for a random string here, so all candidates are reported.
+    got = find_secrets(docs, [1.0] * 69**2, "body").collect()
+    assert len(got) == len(texts) and {(r._assign, r.random) for r in got} == {("own", 7)}
+    for r in got:
+        text = texts[r.doc_id] or ""
+        want = [(m.start(), 0, m.end()) for m in re.finditer(ASSIGN, text) if len(m[2]) >= 6]
+        want += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        want += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        covered = np.zeros(len(text) + 1, dtype=int)
+        for start, _, end in want:
+            covered[start:end] = 1
+        want += [(m.start(), 3, m.end()) for m in re.finditer(CANDIDATE, text) if not covered[m.start() : m.end()].any()]
+        assert [(s.start, s.kind_order, s.end) for s in r.secrets] == sorted(want)
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(7)
     rows = [(i, "w " * min(900, int(rng.expovariate(0.02)) + 1), rng.choice(["a", "b", "b", "b", None])) for i in range(600)]
