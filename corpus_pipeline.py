@@ -18,6 +18,7 @@ from crmlake.llm.language import UNDETERMINED, identify_languages, learn_languag
 from crmlake.llm.mixing import mix
 from crmlake.llm.packing import in_sequences, numbered_pieces
 from crmlake.llm.simhash import near_duplicates
+from crmlake.session import RoundTables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,11 +51,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Rows without an id are taken once.
     """
     copies = stored(mix(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("copies").alias("copies")), "pipeline-copies")
-    return (
-        docs.join(copies, "doc_id", "left")
-        .withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.coalesce("copies", F.lit(1)))))
-        .select(*docs.columns)
-    )
+    taken = docs.alias("d").join(copies.alias("m"), F.col("d.doc_id") == F.col("m.doc_id"), "left")
+    return taken.select(F.explode(F.array_repeat(F.struct("d.*"), F.coalesce("m.copies", F.lit(1)))).alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,8 +70,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table, each to the written result of the one before."""
+    """Apply all stages to the ``documents`` table, each to the written result of the one before.
+
+    What a stage has written is deleted once the next one is complete.
+    """
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
+    rounds = RoundTables("pipeline")
+    for _, stage in STAGES:
+        docs = rounds.write(stage(spark, docs, sf_dir))
     return docs
