@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from crmlake.schemas import CATALOG_COLUMNS, CATALOG_STANDARD_TYPES, PROPERTY_DEFINITIONS
 from crmlake.session import work_dir
-from crmlake.sinks.files import CSV_READ_OPTIONS, read_csv, write_csv
+from crmlake.sinks.files import read_csv, write_csv
 from crmlake.sources.tables import read_object_schemas, read_property_definitions, read_table
 
 _DEF_TYPES = {f.name: f.dataType for f in PROPERTY_DEFINITIONS.fields}
@@ -109,13 +109,7 @@ def export_catalog_by_type(
         [f for f in CATALOG_SCHEMA.fields if f.name != "object_type"]
         + [T.StructField("object_type", T.StringType())]
     )
-    back = (
-        spark.read.schema(file_schema)
-        .options(**CSV_READ_OPTIONS)
-        .option("basePath", path)
-        .csv(path)
-    )
-    return back.select(*CATALOG_COLUMNS)
+    return read_csv(spark, path, file_schema).select(*CATALOG_COLUMNS)
 
 
 def catalog_shape(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -267,9 +267,7 @@ def last_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-archived records delivered per object type, repeats counted."""
     deals = read_deal_records(spark, data_dir).where(~F.col("archived"))
-    contacts = contact_records(read_contact_pages(spark, data_dir)).where(
-        ~F.coalesce(F.col("archived"), F.lit(False))
-    )
+    contacts = contact_records(read_contact_pages(spark, data_dir)).where(~F.col("archived"))
     d = deals.agg(F.count(F.lit(1)).alias("records")).select(F.lit("deals").alias("object_type"), "records")
     c = contacts.agg(F.count(F.lit(1)).alias("records")).select(
         F.lit("contacts").alias("object_type"), "records"
@@ -289,7 +287,7 @@ def deal_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_discovered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal records with one text column per property key found in the data.
+    """Deal records with one text column ``properties.<key>`` per property key found in the data.
 
     The key list is discovered first (one aggregation; only the distinct
     keys reach the driver), then the records are flattened in one projection.
@@ -297,7 +295,7 @@ def flatten_discovered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_deal_records(spark, data_dir)
     keys = discover_keys(records)
     base = records.select(*ARRIVAL, "id", "archived", "created_at", "updated_at", "properties")
-    return flatten_properties(base, keys, prefix="", keep_map=False)
+    return flatten_properties(base, keys, prefix="properties.", keep_map=False)
 
 
 # --- reference SQL ------------------------------------------------------------
@@ -378,7 +376,7 @@ COUNT_RECORDS_SQL = (
 SELECT 'deals' AS object_type, CAST(count(*) AS BIGINT) AS records
 FROM deal_records WHERE NOT archived
 UNION ALL
-SELECT 'contacts', CAST(count(*) AS BIGINT) FROM crec WHERE archived IS DISTINCT FROM true"""
+SELECT 'contacts', CAST(count(*) AS BIGINT) FROM crec WHERE NOT archived"""
 )
 
 # UTC dates of creation and version of every delivered record.

@@ -79,8 +79,11 @@ def write_csv(
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder written by ``write_csv`` with a declared schema."""
-    read = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    """Read a CSV folder written by ``write_csv`` with a declared schema.
+
+    Columns that only folder names carry come last in ``schema``.
+    """
+    read = spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("basePath", path).csv(path)
     return _for_texts(read, lambda c: F.substring(c, 2, 1_000_000_000))
 
 

@@ -274,7 +274,7 @@ def test_last_record_is_last_in_arrival_order(spark, sf001):
 def test_flatten_discovered_keys_has_a_column_per_key(spark, sf001):
     out = deals.flatten_discovered_keys(spark, sf001)
     keys = run_sql("SELECT DISTINCT unnest(map_keys(properties)) AS k FROM deal_records", sf001)["k"]
-    assert set(keys) <= set(out.columns)
+    assert {f"properties.{k}" for k in keys} <= set(out.columns)
     assert out.count() == read_deal_records(spark, sf001).count()
 
 
