@@ -1,5 +1,6 @@
 """Structured Streaming jobs: incremental upserts and stream monitors."""
 
+from crmlake.streaming.alerts import streaming_hot_deals, streaming_stuck_deals, stuck_deals
 from crmlake.streaming.monitors import (
     hourly_request_metrics,
     streaming_dedup_deliveries,
@@ -27,6 +28,9 @@ __all__ = [
     "read_table_stream",
     "streaming_contacts_upsert",
     "streaming_dedup_deliveries",
+    "streaming_hot_deals",
     "streaming_request_metrics",
+    "streaming_stuck_deals",
+    "stuck_deals",
     "upsert_deal_stream",
 ]
