@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crmlake.functions import parse_amount, parse_bool, parse_iso_timestamp, strip_ws
+from crmlake.operators.dependencies import minimal_dependencies
 from crmlake.operators.latest import earliest_delivery_order, newest_version_order, pick_per_key
 from crmlake.operators.shape import property_key_counts
 from crmlake.plans import sqlparts as sql
-from crmlake.plans.common import ARRIVAL, contact_records, non_blank_id, with_deal_fields
-from crmlake.schemas import CONTACT_PROPERTIES, DEAL_PROPERTIES
+from crmlake.plans.common import ARRIVAL, contact_records, current_deals, non_blank_id, with_deal_fields
+from crmlake.schemas import CONTACT_PROPERTIES, DEAL_PROPERTIES, STAGING_PROPERTY_FIELDS
 from crmlake.session import work_dir, written
 from crmlake.sources.tables import (
     deal_property,
@@ -318,6 +319,19 @@ def target_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def property_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal properties that determine others among the current deals.
+
+    One row per dependent property and smallest set of properties that decides
+    it, to tell which columns belong in a table of their own. A dependency
+    without evidence only says that the set is a key.
+    """
+    keys = [f.name for f in STAGING_PROPERTY_FIELDS]
+    found = minimal_dependencies(current_deals(read_deal_records(spark, data_dir), keys), keys)
+    rows = [(",".join(sorted(d.determinants)), d.dependent, d.combinations, d.evidence) for d in found]
+    return spark.createDataFrame(rows, "determinants string, dependent string, combinations bigint, evidence bigint")
+
+
 # --- reference SQL ------------------------------------------------------------
 
 # Deliveries older than a version delivered in an earlier run.
