@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.functions import strip_ws, utc_date
+from crmlake.operators.linkage import probable_pairs
 from crmlake.plans import sqlparts as sql
 from crmlake.plans.associations import association_links
 from crmlake.plans.common import current_contacts, current_deals
@@ -51,6 +52,24 @@ def contact_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return golden_records(written(current, "golden_contacts"))
 
 
+def fuzzy_contact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of persons that are probably one, entered twice with typing errors.
+
+    Names, email, phone and company are judged together; case and surrounding
+    white space don't matter, and an empty field says nothing.
+    """
+    return matching_people(contact_golden_records(spark, data_dir))
+
+
+def matching_people(people: DataFrame) -> DataFrame:
+    """``person_a < person_b`` of golden records that are probably one person."""
+    fields = ["firstname", "lastname", "email", "phone", "company"]
+    text = lambda f: F.nullif(F.lower(strip_ws(f)), F.lit("")).alias(f)
+    known = people.where("person_id IS NOT NULL").select(F.col("person_id").alias("id"), *[text(f) for f in fields])
+    found = probable_pairs(known, fields, halved=["email", "phone"])
+    return found.select(F.col("a").alias("person_a"), F.col("b").alias("person_b"), F.col("probability").alias("match_probability"))
+
+
 def contact_links(records: DataFrame) -> DataFrame:
     """Distinct ``deal_id, contact_id`` associations."""
     links = association_links(records).where(F.col("node_type") == "contact")
