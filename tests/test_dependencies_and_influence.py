@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from crmlake.operators import dependencies
 from crmlake.operators.dependencies import minimal_dependencies
 from crmlake.operators.influence import member_influence
 from crmlake.plans.associations import account_influence
@@ -51,6 +52,23 @@ def test_dependencies_equal_brute_force(spark, seed):
     assert as_rows(found) == every_dependency(rows, columns)
 
 
+def test_dependencies_count_larger_sets_without_copying_rows(spark, monkeypatch):
+    """Sets with a column that spreads the rows are counted where its equal values lie."""
+    rng = random.Random(9)
+    columns = ["a", "b", "c", "d"]
+    rows = [{c: rng.choice([None, *map(str, range(n))]) for c, n in zip(columns, (90, 60, 40, 30))} for _ in range(300)]
+    copied = []
+    monkeypatch.setattr(dependencies, "_count_sets", lambda *args: copied.append(args))
+    monkeypatch.setattr(dependencies, "ROWS_PER_TASK", 100)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        df = spark.createDataFrame([tuple(r.values()) for r in rows], ", ".join(f"{c} string" for c in columns))
+        assert as_rows(minimal_dependencies(df, columns)) == every_dependency(rows, columns)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert not copied
+
+
 def test_dependencies_of_few_rows(spark):
     one = spark.createDataFrame([("a", None)], "a string, b string")
     assert as_rows(minimal_dependencies(one, ["a", "b"])) == {("", "a", 1, 0), ("", "b", 1, 0)}
