@@ -5,7 +5,7 @@ word that none knows falls back to its letter sequences: the longest length at
 which any language knows one of them is used, down to single letters. A text
 belongs to the language with the best mean score over all its words.
 
-Counts come from a bounded sample of labelled texts; texts are scored whole.
+Spark counts the words of all labelled texts; texts are scored whole.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,14 +26,11 @@ from crmlake.llm.tokens import in_portions
 
 UNDETERMINED = "und"
 LONGEST_PIECE = 5
-# Documents per language that the model learns from, on average.
-LEARN_FROM = 1_500
-# Characters of the longest text that the model learns from.
-LEARN_UPTO = 100_000
 # Most frequent words and letter sequences kept per language.
 KEPT = 60_000
 _WORDS = re.compile(r"[^\W\d_]+")
 _REMEMBERED = 500_000
+_COUNTED_AT_ONCE = 200_000
 _CHARS_AT_ONCE = 1_000_000
 
 
@@ -91,34 +88,48 @@ class LanguageModel:
     @classmethod
     def learn(cls, samples: list[tuple[str, str]], kept: int = KEPT) -> LanguageModel:
         """Fit on pairs of text and language."""
-        languages = sorted({lang for _, lang in samples})
-        counts = {lang: Counter() for lang in languages}
+        counts = {lang: Counter() for _, lang in samples}
         for text, lang in samples:
             counts[lang].update(words_of(text))
-        index: list[dict[str, int]] = [{}, {}]
-        rows: list[np.ndarray] = []
-        unknown = np.zeros((LONGEST_PIECE + 1, len(languages)), dtype=np.float32)
-        for length in range(LONGEST_PIECE + 1):  # 0 stands for whole words
-            into = index[min(length, 1)]
-            for at, lang in enumerate(languages):
+        totals: dict[tuple[str, int], int] = {}
+        frequent: dict[tuple[str, int], list[tuple[str, int]]] = {}
+        for lang in counts:
+            for length in range(LONGEST_PIECE + 1):  # 0 stands for whole words
                 found = counts[lang]
                 if length:
                     found = Counter()
                     for word, n in counts[lang].items():
                         for piece in _pieces(word, length):
                             found[piece] += n
-                total = sum(found.values()) + 1
+                totals[lang, length] = sum(found.values())
+                frequent[lang, length] = sorted(found.items(), key=lambda x: (-x[1], x[0]))[:kept]
+        return cls.from_counts(totals, frequent)
+
+    @classmethod
+    def from_counts(cls, totals: dict[tuple[str, int], int], frequent: dict[tuple[str, int], list[tuple[str, int]]]) -> LanguageModel:
+        """Fit on the counts of words (length 0) and letter sequences, by language and length.
+
+        ``totals`` count all of them, ``frequent`` lists those to keep, most frequent first.
+        """
+        languages = sorted({lang for lang, _ in totals})
+        index: list[dict[str, int]] = [{}, {}]
+        unknown = np.zeros((LONGEST_PIECE + 1, len(languages)), dtype=np.float32)
+        tables = []
+        for length in range(LONGEST_PIECE + 1):
+            into, first = index[min(length, 1)], sum(map(len, tables))
+            size, found = first, []
+            for at, lang in enumerate(languages):
+                total = totals.get((lang, length), 0) + 1
                 unknown[length, at] = np.log(0.1 / total)
-                for key, n in sorted(found.items(), key=lambda x: (-x[1], x[0]))[:kept]:
-                    if key not in into:
-                        into[key] = len(rows)
-                        rows.append(np.full(len(languages), np.nan, dtype=np.float32))
-                    rows[into[key]][at] = np.log(n / total)
+                kept = frequent.get((lang, length), [])
+                places = [into.setdefault(key, size + i) for i, (key, _) in enumerate(kept)]
+                size = max([size, *(p + 1 for p in places)])
+                found.append((np.array(places, dtype=np.int64) - first, np.log(np.array([n for _, n in kept]) / total)))
             # A language that lacks what another knows gets its own floor.
-            for row in rows:
-                np.copyto(row, unknown[length], where=np.isnan(row))
-        table = np.array(rows, dtype=np.float32).reshape(len(rows), len(languages))
-        return cls(languages, index[0], index[1], table, unknown)
+            tables.append(np.tile(unknown[length], (size - first, 1)))
+            for at, (places, logs) in enumerate(found):
+                tables[-1][places, at] = logs
+        return cls(languages, index[0], index[1], np.concatenate(tables), unknown)
 
     def _parts(self, word: str) -> tuple[list[int], int, int]:
         """Table rows that speak for a word, its number of parts and their length; 0 is the whole word."""
@@ -169,28 +180,57 @@ class LanguageModel:
         return self.judge(self.known.table[places], np.array([len(t) for t in texts], dtype=np.int64))
 
 
-def learn_languages(
-    docs: DataFrame,
-    label_col: str = "lang",
-    text_col: str = "text",
-    id_col: str = "doc_id",
-    learn_from: int = LEARN_FROM,
-    learn_upto: int = LEARN_UPTO,
-) -> LanguageModel:
-    """Fit a model on about ``learn_from`` rows of each label; null labels are skipped.
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """``label, word, n``: how often each word occurs in all ``texts(label, text)`` of a label."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, Counter] = {}
+
+        def counted() -> pa.RecordBatch:
+            found = [(label, word, n) for label, words in counts.items() for word, n in words.items()]
+            counts.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names=["label", "word", "n"])
+
+        types = (pa.string(), pa.string(), pa.int64())
+        for batch in batches:
+            for label, text in zip(*batch.columns):
+                counts.setdefault(label.as_py(), Counter()).update(words_of(text.as_py()))
+            if sum(map(len, counts.values())) > _COUNTED_AT_ONCE:
+                yield counted()
+        if any(counts.values()):
+            yield counted()
+
+    parts = texts.select("label", "text").mapInArrow(rows, "label string, word string, n long")
+    return parts.groupBy("label", "word").agg(F.sum("n").alias("n"))
+
+
+def learn_languages(docs: DataFrame, label_col: str = "lang", text_col: str = "text", kept: int = KEPT) -> LanguageModel:
+    """Fit a model on all rows with a label and a text.
 
-    Rows are chosen by a hash of their id, so the same table gives the same model.
-    Texts over ``learn_upto`` characters aren't learned from, which bounds what
-    reaches the driver.
+    Only counts leave the texts' tasks; the ``kept`` most frequent words and letter
+    sequences of each length and language reach the driver.
     """
-    labelled = docs.where(F.col(label_col).isNotNull() & (F.length(text_col) <= learn_upto)).select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("label")
+    labelled = docs.select(F.col(label_col).cast("string").alias("label"), F.col(text_col).alias("text")).dropna()
+    words = stored(_word_counts(labelled), "language-words")
+    marked = F.when(F.col("length") == 1, F.col("word")).otherwise(F.concat(F.lit(" "), "word", F.lit(" ")))
+    pieces = (
+        words.select("label", "word", "n", F.explode(F.sequence(F.lit(1), F.lit(LONGEST_PIECE))).alias("length"))
+        .withColumn("word", marked)
+        .where(F.length("word") >= F.col("length"))
+        .select("*", F.explode(F.sequence(F.lit(1), F.length("word") - F.col("length") + 1)).alias("at"))
+        .groupBy("label", "length", F.substring("word", F.col("at"), F.col("length")).alias("key"))
+        .agg(F.sum("n").alias("n"))
     )
-    # Written first, so that Spark knows how small it is and leaves the texts where they are.
-    counts = stored(labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")), "language-counts")
-    place = F.pmod(F.xxhash64("id", F.lit("language")), F.lit(1 << 30)) / (1 << 30)
-    chosen = labelled.join(counts, "label").where(place < learn_from / F.col("n"))
-    return LanguageModel.learn(sorted((r.text, r.label) for r in chosen.select("text", "label").toLocalIterator()))
+    counts = stored(words.select("label", F.lit(0).alias("length"), F.col("word").alias("key"), "n").unionByName(pieces), "language-counts")
+    totals = {(r.label, r.length): r.n for r in counts.groupBy("label", "length").agg(F.sum("n").alias("n")).collect()}
+    place = F.row_number().over(Window.partitionBy("label", "length").orderBy(F.desc("n"), "key"))
+    chosen = counts.withColumn("place", place).where(F.col("place") <= kept).select("label", "length", "key", "n").toArrow()
+    frequent: dict[tuple[str, int], list[tuple[str, int]]] = {}
+    for label, length, key, n in zip(*[column.to_pylist() for column in chosen.columns]):
+        frequent.setdefault((label, length), []).append((key, n))
+    for found in frequent.values():
+        found.sort(key=lambda x: (-x[1], x[0]))
+    return LanguageModel.from_counts(totals, frequent)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

@@ -3,16 +3,20 @@
 Words are embedded by hashing: a word's vector is the mean of the rows of the
 whole word, its first letters and its last letters, so unseen forms of a known
 stem are recognised. Filters of several widths slide over the whole text, each
-keeps its largest response, and a logistic layer turns these into a score. The
-network is trained in numpy on a bounded sample of labelled texts.
+keeps its largest response, and a logistic layer turns these into a score.
 
-Scores are calibrated by language, recognised from the text: on texts kept out
+The network is trained on all labelled texts but a fifth. One task finds a common
+start on a first part, balanced by label. From there, tasks train on a share of
+all texts each, and their changes are averaged.
+
+Scores are calibrated by language, recognised from the text: on the fifth kept out
 of the fit, each language gets the cut that separates the labels best, and
 scores are shifted so that every cut falls on the same value.
 """
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections.abc import Iterator
 
@@ -23,12 +27,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crmlake.llm.common import read_documents, stored
-from crmlake.llm.language import LEARN_UPTO, KnownWords, LanguageModel, learn_languages, learning_rows, words_of
+from crmlake.llm.language import KnownWords, LanguageModel, learn_languages, learning_rows, words_of
 from crmlake.llm.tokens import in_portions
 
 CUT = 0.7
-# Texts of each label that the network is fitted on, at most about so many.
-LEARN_FROM = 2_500
+# Most frequent words and letter sequences by which a language is recognised.
+KEPT_WORDS = 10_000
+# Texts of each label in the part that gives the common start, about.
+START_FROM = 2_000
+# Tasks that train at once, at most, and the texts that make another one worthwhile.
+TRAINERS = 32
+TEXTS_EACH = 2_000
+# Cuts are set to this part of the network's output.
+STEPS = 1_000
 BUCKETS = 1 << 15
 DIMENSIONS = 12
 FILTERS = 8
@@ -57,17 +68,29 @@ class ToxicityModel:
         self.cut = 0.0
         self.languages = LanguageModel.learn([])
         self.known: KnownWords | None = None
+        # Squared gradients so far, by which Adagrad slows down.
+        self.seen = [np.full_like(p, 1e-3) for p in self.weights()]
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"known": None}
 
     # Training
 
+    def weights(self) -> list[np.ndarray]:
+        """All that training changes."""
+        return [self.embedding, *self.filters, self.out, np.atleast_1d(self.bias)]
+
+    def move(self, changes: list[np.ndarray]) -> None:
+        """Add to all weights."""
+        *rest, bias = changes
+        for weight, change in zip(self.weights(), rest):
+            weight += change
+        self.bias = np.float32(self.bias + bias[0])
+
     def fit(self, texts: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS, rate: float = 0.1, seed: int = 5) -> None:
         """Adagrad on the logistic loss; each text is an array of embedding rows, three per word."""
         rng = np.random.default_rng(seed)
-        seen = [np.full_like(p, 1e-3) for p in (self.embedding, *self.filters, self.out)]
-        seen_bias = 1e-3
+        *seen, seen_bias = self.seen
         for _ in range(epochs):
             for at in rng.permutation(len(texts)):
                 rows, label = texts[at], labels[at]
@@ -86,10 +109,10 @@ class ToxicityModel:
                     continue
                 back = error * self.out * (pooled > 0)
                 grad = error * pooled
-                seen[-1] += grad**2
+                seen[-1][:] += grad**2
                 self.out -= rate * grad / np.sqrt(seen[-1])
                 seen_bias += error**2
-                self.bias -= np.float32(rate * error / np.sqrt(seen_bias))
+                self.bias -= np.float32(rate * error / np.sqrt(seen_bias[0]))
                 for level, (width, filters) in enumerate(zip(WIDTHS, self.filters)):
                     part = back[level * FILTERS : (level + 1) * FILTERS]
                     for k in range(width):
@@ -160,56 +183,100 @@ class ToxicityModel:
         shifted = logits - [self.cuts.get(lang, self.cut) for lang in langs] + np.log(CUT / (1 - CUT))
         return 1 / (1 + np.exp(-np.clip(shifted, -30, 30)))
 
-    def calibrate(self, texts: list[str], labels: np.ndarray, least: int = 20) -> None:
-        """Set the cut of each language, and one for languages with under ``least`` toxic texts."""
-        logits, langs = self.judge([words_of(t) for t in texts])
-        self.cut = _best_cut(logits, labels)
-        for lang in set(langs):
-            of = np.array(langs) == lang
-            if labels[of].sum() >= least and (labels[of] == 0).sum() >= least:
-                self.cuts[lang] = _best_cut(logits[of], labels[of])
+    def calibrate(self, counts: dict[tuple[str, int], np.ndarray], least: int = 20) -> None:
+        """Set the cut of each language, and one for languages with under ``least`` toxic or other texts.
 
+        ``counts`` holds, by language and output in ``STEPS``, the texts of label 0 and 1.
+        """
+        self.cut = _best_cut([(step, n) for (_, step), n in counts.items()])
+        for lang in {lang for lang, _ in counts}:
+            of = [(step, n) for (other, step), n in counts.items() if other == lang]
+            if min(sum(n for _, n in of)) >= least:
+                self.cuts[lang] = _best_cut(of)
 
-def _best_cut(logits: np.ndarray, labels: np.ndarray) -> float:
+
+def _best_cut(counts: list[tuple[int, np.ndarray]]) -> float:
     """The middle of the gap that separates the labels with the fewest errors."""
-    if not labels.any() or labels.all():
+    steps, at = np.unique([step for step, _ in counts], return_inverse=True)
+    found = np.zeros((len(steps), 2), dtype=np.int64)
+    np.add.at(found, at, [n for _, n in counts])
+    if not found.sum(axis=0).all():
         return 0.0
-    order = np.argsort(logits, kind="stable")
-    values, positive = logits[order], labels[order] > 0
-    missed = np.r_[0, positive.cumsum()]
-    wrong = np.r_[(~positive).sum(), (~positive).sum() - (~positive).cumsum()]
-    best = np.flatnonzero(missed + wrong == (missed + wrong).min())
-    edges = np.r_[values[0] - 1, (values[1:] + values[:-1]) / 2, values[-1] + 1]
-    return float(edges[best[len(best) // 2]])
+    wrong = np.r_[0, found[:, 1].cumsum()] + found[:, 0].sum() - np.r_[0, found[:, 0].cumsum()]
+    best = np.flatnonzero(wrong == wrong.min())
+    edges = np.r_[steps[0] - 1, (steps[1:] + steps[:-1]) / 2, steps[-1] + 1]
+    return float(edges[best[len(best) // 2]]) / STEPS
+
+
+def _train(texts: DataFrame, model: ToxicityModel, epochs: int) -> Iterator[tuple[list[np.ndarray], list[np.ndarray]]]:
+    """Per partition of ``texts(text, label)``, how training on all of them changes weights and ``seen``."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A copy, since workers are used again.
+        own = pickle.loads(pickle.dumps(shared.value))
+        before = [w.copy() for w in own.weights()], [s.copy() for s in own.seen]
+        lessons = ((t.as_py(), y.as_py()) for batch in batches for t, y in zip(*batch.columns))
+        for part in in_portions(lessons, _CHARS_AT_ONCE * 10, lambda x: len(x[0])):
+            coded = [(np.array([_rows_of(w) for w in words]), y) for t, y in part if (words := words_of(t))]
+            own.fit([x for x, _ in coded], np.array([y for _, y in coded], dtype=np.float32), epochs)
+        changes = tuple([a - b for a, b in zip(*pair)] for pair in zip((own.weights(), own.seen), before))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(changes)], pa.binary())], names=["changes"])
+
+    for row in texts.select("text", "label").mapInArrow(rows, "changes binary").toLocalIterator():
+        yield pickle.loads(row.changes)
+
+
+def _outputs(texts: DataFrame, model: ToxicityModel) -> dict[tuple[str, int], np.ndarray]:
+    """By language and output in ``STEPS``, the number of ``texts(text, label)`` of label 0 and 1."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in in_portions((t.as_py() for t in batch.column(0)), _CHARS_AT_ONCE):
+                logits, langs = shared.value.judge([words_of(t) for t in part])
+                steps = np.rint(np.clip(logits, -30, 30) * STEPS).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(steps)], names=["lang", "step"])
+
+    counts: dict[tuple[str, int], np.ndarray] = {}
+    for label in (0, 1):
+        judged = texts.where(F.col("label") == label).select("text").mapInArrow(rows, "lang string, step long")
+        for r in judged.groupBy("lang", "step").count().toLocalIterator():
+            counts.setdefault((r.lang, r.step), np.zeros(2, dtype=np.int64))[label] = r["count"]
+    return counts
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, learn_from: int = LEARN_FROM, learn_upto: int = LEARN_UPTO) -> DataFrame:
-    """``id, text, label`` of about ``learn_from`` documents of each label, chosen by a hash of their id.
+def learn_toxicity(known: DataFrame, languages: LanguageModel | None = None) -> ToxicityModel:
+    """Learn from every row of ``known`` with a ``text`` and a ``label`` (1: toxic, 0: not).
 
-    ``docs`` holds ``id, text``, ``labels`` holds ``id, label`` (1: toxic). Texts over
-    ``learn_upto`` characters are left out. Ids are chosen first, so that only the
-    chosen texts move.
+    Rows are dealt out by a hash of all columns, so the same table gives the same model.
     """
-    known = docs.where(F.length("text") <= learn_upto).select("id").join(labels.where("label IN (0, 1)"), "id")
-    known = known.select("id", F.col("label").cast("int").alias("label"))
-    counts = stored(known.groupBy("label").agg(F.count(F.lit(1)).alias("n")), "label-counts")
-    place = F.pmod(F.xxhash64("id", F.lit("toxicity")), F.lit(1 << 30)) / (1 << 30)
-    chosen = stored(known.join(counts, "label").where(place < learn_from / F.col("n")).select("id", "label").distinct(), "labelled-sample")
-    return docs.join(chosen, "id").select("id", "text", "label")
-
-
-def learn_toxicity(sample: DataFrame, languages: LanguageModel | None = None) -> ToxicityModel:
-    """Fit on all rows of a bounded ``sample`` of ``text, label`` (1: toxic); nulls are skipped. A fifth sets the cuts."""
-    chosen = sample.where("text IS NOT NULL AND label IN (0, 1)").select("text", "label")
-    sample = sorted((zlib.crc32(r.text.encode()), r.text, r.label) for r in chosen.toLocalIterator())
     model = ToxicityModel()
     model.languages = languages or model.languages
-    fit = [(np.array([_rows_of(w) for w in words]), y) for at, (_, t, y) in enumerate(sample) if at % 5 and (words := words_of(t))]
-    if fit:
-        model.fit([x for x, _ in fit], np.array([y for _, y in fit], dtype=np.float32))
-    kept = [(t, y) for at, (_, t, y) in enumerate(sample) if not at % 5]
-    if kept:
-        model.calibrate([t for t, _ in kept], np.array([y for _, y in kept]))
+    place = F.xxhash64(*[F.col(c) for c in known.columns])
+    lessons = known.where("text IS NOT NULL AND label IN (0, 1)").select("text", F.col("label").cast("int").alias("label"), place.alias("place"))
+    lessons = stored(lessons, "toxicity-lessons")
+    fit = lessons.where(F.pmod("place", F.lit(5)) != 0)
+    sizes = {r.label: r["count"] for r in fit.groupBy("label").count().collect()}
+    if not sizes:
+        return model
+    chance = F.pmod(F.xxhash64("place"), F.lit(1 << 30)) / (1 << 30)
+    share = F.when(F.col("label") == 1, START_FROM / sizes.get(1, 1)).otherwise(START_FROM / sizes.get(0, 1))
+    for weights, seen in _train(fit.where(chance < share).repartition(1).sortWithinPartitions("place", "text", "label"), model, EPOCHS):
+        model.move(weights)
+        model.seen = [a + b for a, b in zip(model.seen, seen)]
+    if max(sizes.values()) > START_FROM:
+        tasks = min(TRAINERS, -(-sum(sizes.values()) // TEXTS_EACH))
+        total = [np.zeros_like(w) for w in model.weights()]
+        movers = [np.zeros_like(w) for w in total]
+        for weights, _ in _train(fit.repartition(tasks, "place").sortWithinPartitions("place", "text", "label"), model, 1):
+            for sums, n, change in zip(total, movers, weights):
+                sums += change
+                n += change != 0
+        # Words that few tasks met count in full.
+        model.move([sums / np.maximum(n, 1) for sums, n in zip(total, movers)])
+    model.seen = []
+    model.calibrate(_outputs(lessons.where(F.pmod("place", F.lit(5)) == 0), model))
     return model
 
 
@@ -238,7 +305,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
     learn = learning_rows(3, 1)
     known = docs.where(learn)
-    languages = learn_languages(known, learn_from=600)
-    model = learn_toxicity(labelled_sample(known.select(F.col("doc_id").alias("id"), "text"), labels), languages)
+    model = learn_toxicity(known.select(F.col("doc_id").alias("id"), "text").join(labels, "id"), learn_languages(known, kept=KEPT_WORDS))
     scored = score_toxicity(docs.select("doc_id", (~learn).alias("held_out"), "text"), model)
     return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= CUT).cast("int").alias("predicted"))

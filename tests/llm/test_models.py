@@ -5,8 +5,9 @@ import re
 
 import numpy as np
 
+from crmlake.llm import toxicity
 from crmlake.llm.credentials import ASSIGN, CANDIDATE, find_secrets, learn_characters
-from crmlake.llm.language import LanguageModel, identify_languages, words_of
+from crmlake.llm.language import LanguageModel, identify_languages, learn_languages, words_of
 from crmlake.llm.mixing import mix
 from crmlake.llm.toxicity import WIDTHS, ToxicityModel, _rows_of, learn_toxicity, score_toxicity
 from crmlake.llm.vectors import build_index, nearest_neighbours, usable
@@ -20,6 +21,31 @@ def test_languages_by_words_then_letters(spark):
     assert all(0 <= r.lang_score <= 1 for r in got.values())
 
 
+def test_languages_are_learned_from_every_text(spark):
+    rng = random.Random(3)
+    rows = [(" ".join(rng.choices(["the", "cat", "é²x", "House"], k=5)), "en") for _ in range(1600)]
+    rows += [("der hund " * 15_000 + "haus", "de"), ("das", "de"), (None, "de"), ("lost", None)]
+    got = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    want = LanguageModel.learn([r for r in rows if None not in r])
+    assert got.languages == want.languages and np.allclose(got.unknown, want.unknown)
+    for found, wanted in ((got.words, want.words), (got.pieces, want.pieces)):
+        assert found.keys() == wanted.keys()
+        assert all(np.allclose(got.table[at], want.table[wanted[key]]) for key, at in found.items())
+
+
+def test_toxicity_is_learned_from_every_text(spark, monkeypatch):
+    # Insults made up for the test; each is so rare that a part of the texts would miss most.
+    monkeypatch.setattr(toxicity, "START_FROM", 100)
+    monkeypatch.setattr(toxicity, "TEXTS_EACH", 1_000)
+    rng = random.Random(4)
+    insults = ["".join(rng.choices("bcdfgklmnprst", k=9)) for _ in range(60)]
+    neutral = ["".join(rng.choices("aeiou", k=7)) for _ in range(200)]
+    rows = [(i, " ".join(rng.choices(neutral, k=12) + [insults[i // 2 % 60]] * (i % 2)), i % 2) for i in range(3000)]
+    model = learn_toxicity(spark.createDataFrame(rows, "id long, text string, label int"))
+    assert np.mean(model.score(insults) >= 0.7) >= 0.95
+    assert np.mean(model.score(neutral) < 0.7) >= 0.95
+
+
 def test_toxicity_finds_unseen_texts(spark):
     # Insults made up for the test, hidden among neutral words.
     rng = random.Random(5)
