@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from crmlake.operators import dependencies
+from crmlake.operators import dependencies, influence
 from crmlake.operators.dependencies import minimal_dependencies
 from crmlake.operators.influence import member_influence
 from crmlake.plans.associations import account_influence
@@ -115,6 +115,32 @@ def test_influence_solves_the_equations(spark):
         assert row.score == pytest.approx(want[row.member], rel=1e-7, abs=0 if want[row.member] else 1e-300)
 
 
+def test_influence_rounds_leave_links_in_their_blocks(spark, monkeypatch):
+    """Rounds read only the last scores anew, and deal out values, never links."""
+    rng = random.Random(6)
+    links = {(f"d{rng.randrange(80)}", f"m{rng.randrange(50)}") for _ in range(200)}
+    start = {"d1": 0.25, "d2": 0.75} | {next(iter(sorted(links)))[0]: 1.0}
+    monkeypatch.setattr(influence, "LINKS_PER_BLOCK", 40, raising=False)
+    plans, write = [], influence.RoundTables.write
+
+    def watched(self, df):
+        plans.append((df.inputFiles(), df._jdf.queryExecution().executedPlan().toString()))
+        return write(self, df)
+
+    monkeypatch.setattr(influence.RoundTables, "write", watched)
+    got = member_influence(
+        spark.createDataFrame(sorted(links), "owner string, member string"),
+        spark.createDataFrame(list(start.items()), "owner string, start double"),
+    ).collect()
+    want = solved(links, {k: v for k, v in start.items() if any(k == d for d, _ in links)})
+    assert {r.member: r.score for r in got} == pytest.approx({m: want[m] for _, m in links}, rel=1e-7)
+    assert len(plans) > 5
+    for files, plan in plans[1:]:
+        assert files and all("influence_rounds" in f for f in files)
+        # Scores to members, values to owners, values and scores back to members.
+        assert plan.count("ENSURE_REQUIREMENTS") <= 3
+
+
 def test_influence_without_links_or_start(spark):
     links = spark.createDataFrame([("a", "b"), ("a", "c")], "owner string, member string")
     none = spark.createDataFrame([], "owner string, start double")
