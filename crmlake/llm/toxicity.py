@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crmlake.llm.common import read_documents, stored
+from crmlake.llm.common import likely_matches, read_documents, stored
 from crmlake.llm.language import KnownWords, LanguageModel, learn_languages, learning_rows, words_of
 from crmlake.llm.tokens import in_portions
 
@@ -305,6 +305,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
     learn = learning_rows(3, 1)
     known = docs.where(learn)
-    model = learn_toxicity(known.select(F.col("doc_id").alias("id"), "text").join(labels, "id"), learn_languages(known, kept=KEPT_WORDS))
+    texts = likely_matches(known.select(F.col("doc_id").alias("id"), "text"), labels, "id")
+    model = learn_toxicity(texts.join(labels, "id"), learn_languages(known, kept=KEPT_WORDS))
     scored = score_toxicity(docs.select("doc_id", (~learn).alias("held_out"), "text"), model)
     return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= CUT).cast("int").alias("predicted"))

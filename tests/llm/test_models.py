@@ -6,6 +6,7 @@ import re
 import numpy as np
 
 from crmlake.llm import toxicity
+from crmlake.llm.common import likely_matches
 from crmlake.llm.credentials import ASSIGN, CANDIDATE, find_secrets, learn_characters
 from crmlake.llm.language import LanguageModel, identify_languages, learn_languages, words_of
 from crmlake.llm.mixing import mix
@@ -46,6 +47,16 @@ def test_toxicity_is_learned_from_every_text(spark, monkeypatch):
     assert np.mean(model.score(neutral) < 0.7) >= 0.95
 
 
+def test_texts_without_a_label_stay_out_of_the_join(spark):
+    rng = random.Random(7)
+    ids = [rng.randrange(-(2**63), 2**63) for _ in range(5000)] + [0, 1, -1]
+    labelled = set(ids[::10]) | {1}
+    texts = spark.createDataFrame([(i, f"text {i}") for i in [*ids, ids[0], None]], "id long, text string")
+    got = likely_matches(texts, spark.createDataFrame([(i,) for i in [*labelled, ids[0], 77]], "id long"), "id").collect()
+    assert sorted(r.id for r in got if r.id in labelled) == sorted(i for i in [*ids, ids[0]] if i in labelled)
+    assert all(r.text == f"text {r.id}" for r in got) and len(got) <= len(labelled) + 20
+
+
 def test_toxicity_finds_unseen_texts(spark):
     # Insults made up for the test, hidden among neutral words.
     rng = random.Random(5)
